@@ -38,6 +38,7 @@ def build_session(master: str = "local[*]", app: str = "netlens",
 def apply_job_settings(spark: SparkSession) -> None:
     """Set the SQL settings the jobs depend on, on an existing session."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
