@@ -220,9 +220,17 @@ def render_template(template: str, labels_text: Column) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
-def evaluate_rule(rule: Rule, src: SampleSource) -> DataFrame:
+def rule_states(rule: Rule, src: SampleSource, carry: DataFrame | None = None) -> DataFrame:
+    """Hold states of one rule's condition series (labels without alert labels)."""
+    return TS.hold_for(rule.condition(src), rule.hold_s, src.ticks, carry=carry)
+
+
+def evaluate_rule(rule: Rule, src: SampleSource, carry: DataFrame | None = None) -> DataFrame:
     """Condition, hold states and annotations for one rule."""
-    states = TS.hold_for(rule.condition(src), rule.hold_s, src.ticks)
+    return annotate(rule, rule_states(rule, src, carry))
+
+
+def annotate(rule: Rule, states: DataFrame) -> DataFrame:
     return states.select(
         "eval_ts", F.lit(rule.alertname).alias("alertname"),
         with_pairs(F.col("labels"), {"alertname": rule.alertname, "severity": rule.severity}).alias("labels"),

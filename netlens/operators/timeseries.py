@@ -52,7 +52,7 @@ class Ticks:
         return F.floor(d / self.step_us).cast("long")
 
     def ts(self, idx: Column) -> Column:
-        return F.timestamp_micros(F.lit(self.start_us) + idx * F.lit(self.step_us))
+        return F.timestamp_micros(F.lit(self.start_us) + idx.cast("long") * F.lit(self.step_us))
 
     def explode(self, first_us: Column, end_us: Column) -> Column:
         """Tick indexes t with first_us <= t < end_us, clipped to the range."""
@@ -139,30 +139,63 @@ def instant_rate(samples: DataFrame, ticks: Ticks = Ticks(), range_s: int = 300)
     return e.select(ticks.ts(F.col("k")).alias("eval_ts"), *SERIES, F.col("_rate").alias("value"))
 
 
-def hold_for(cond: DataFrame, hold_s: int, ticks: Ticks = Ticks(), key: str = "labels") -> DataFrame:
+def hold_for(cond: DataFrame, hold_s: int, ticks: Ticks = Ticks(), key: str = "labels",
+             carry: DataFrame | None = None) -> DataFrame:
     """Pending / firing / resolved states of a condition series over ticks.
 
-    Gaps and islands: a run is a stretch of consecutive ticks; firing once
-    t - active_at >= hold; the first tick after a fired run is 'resolved'.
+    Gaps and islands: a run is a stretch of consecutive ticks (tick index
+    minus row number is constant); firing once t - active_at >= hold; the
+    first tick after a fired run is 'resolved'.  ``carry`` (key, active_at)
+    holds runs still open at the tick before ``ticks.start``, so evaluation
+    can continue across calls (micro-batches) with the same result.
     """
+    runs = _runs(cond, ticks, key, carry)
+    hold_us = hold_s * 1_000_000
+    k_us = F.lit(ticks.start_us) + F.col("_k") * F.lit(ticks.step_us)
+    elapsed = k_us - F.col("_active_us")
+    active = (runs.withColumn("active_at", F.timestamp_micros("_active_us"))
+              .withColumn("state", F.when(elapsed >= hold_us, F.lit("firing")).otherwise(F.lit("pending")))
+              .withColumn("resolved_at", F.lit(None).cast("timestamp")))
+    last_us = F.lit(ticks.start_us) + F.col("_last") * F.lit(ticks.step_us)
+    fired = last_us - F.col("_active_us") >= hold_us
+    ends = (runs.where((F.col("_k") == F.col("_last")) & fired & (F.col("_last") + 1 < ticks.count))
+            .select(key, ticks.ts(F.col("_last") + 1).alias("eval_ts"), F.lit(None).cast("double").alias("value"),
+                    F.lit("resolved").alias("state"), F.timestamp_micros("_active_us").alias("active_at"),
+                    ticks.ts(F.col("_last") + 1).alias("resolved_at")))
+    cols = ["eval_ts", key, "value", "state", "active_at", "resolved_at"]
+    out = active.select(*cols).unionByName(ends.select(*cols))
+    if carry is not None:
+        prev_us = F.lit(ticks.start_us - ticks.step_us)
+        c = carry.select(key, F.unix_micros("active_at").alias("_active_us"))
+        broken = c.join(cond.where(F.col("eval_ts") == ticks.ts(F.lit(0))).select(key), key, "left_anti")
+        broken = broken.where(prev_us - F.col("_active_us") >= hold_us).select(
+            key, ticks.ts(F.lit(0)).alias("eval_ts"), F.lit(None).cast("double").alias("value"),
+            F.lit("resolved").alias("state"), F.timestamp_micros("_active_us").alias("active_at"),
+            ticks.ts(F.lit(0)).alias("resolved_at"))
+        out = out.unionByName(broken.select(*cols))
+    return out
+
+
+def _runs(cond: DataFrame, ticks: Ticks, key: str, carry: DataFrame | None) -> DataFrame:
     k = ((F.unix_micros("eval_ts") - F.lit(ticks.start_us)) / F.lit(ticks.step_us)).cast("long")
     c = cond.withColumn("_k", k)
     w = Window.partitionBy(key).orderBy("_k")
     c = c.withColumn("_run", F.col("_k") - F.row_number().over(w))
     wr = Window.partitionBy(key, "_run")
-    c = (c.withColumn("_first", F.min("_k").over(wr)).withColumn("_last", F.max("_k").over(wr)))
-    hold_ticks_us = hold_s * 1_000_000
-    elapsed = (F.col("_k") - F.col("_first")) * F.lit(ticks.step_us)
-    active = (c.withColumn("active_at", ticks.ts(F.col("_first")))
-              .withColumn("state", F.when(elapsed >= hold_ticks_us, F.lit("firing")).otherwise(F.lit("pending")))
-              .withColumn("resolved_at", F.lit(None).cast("timestamp")))
-    fired = (F.col("_last") - F.col("_first")) * F.lit(ticks.step_us) >= hold_ticks_us
-    ends = (c.where((F.col("_k") == F.col("_last")) & fired & (F.col("_last") + 1 < ticks.count))
-            .select(key, ticks.ts(F.col("_last") + 1).alias("eval_ts"), F.lit(None).cast("double").alias("value"),
-                    F.lit("resolved").alias("state"), ticks.ts(F.col("_first")).alias("active_at"),
-                    ticks.ts(F.col("_last") + 1).alias("resolved_at")))
-    cols = ["eval_ts", key, "value", "state", "active_at", "resolved_at"]
-    return active.select(*cols).unionByName(ends.select(*cols))
+    c = c.withColumn("_first", F.min("_k").over(wr)).withColumn("_last", F.max("_k").over(wr))
+    first_us = F.lit(ticks.start_us) + F.col("_first") * F.lit(ticks.step_us)
+    if carry is None:
+        return c.withColumn("_active_us", first_us)
+    cc = carry.select(F.col(key).alias("_ck"), F.unix_micros("active_at").alias("_carry_us"))
+    j = c.join(cc, (c[key] == cc["_ck"]) & (c["_first"] == 0), "left")
+    return j.withColumn("_active_us", F.coalesce(F.col("_carry_us"), first_us)).drop("_ck", "_carry_us")
+
+
+def open_runs(states: DataFrame, ticks: Ticks, key: str = "labels") -> DataFrame:
+    """Runs still active at the last tick: the carry for the next range."""
+    last = ticks.ts(F.lit(ticks.count - 1))
+    return states.where((F.col("eval_ts") == last) & F.col("state").isin("pending", "firing")) \
+        .select(key, "active_at")
 
 
 def ieee_divide(a: Column, b: Column) -> Column:

@@ -378,3 +378,80 @@ def apply_overrides(catalog: DataFrame, overrides=DEFAULT_OVERRIDES) -> DataFram
 def override_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with metric overrides applied."""
     return apply_overrides(src.read_catalog(spark, data_dir))
+
+
+SAMPLE_TYPE = "array<struct<metric:string,value:double,lname:string,lvalue:string>>"
+
+
+def _sample(metric: Column, value: Column, lname=None, lvalue=None) -> Column:
+    return F.struct(metric.alias("metric"), value.cast("double").alias("value"),
+                    (F.lit(None).cast("string") if lname is None else lname).alias("lname"),
+                    (F.lit(None).cast("string") if lvalue is None else lvalue).alias("lvalue"))
+
+
+def _one(sample: Column, when: Column | None = None) -> Column:
+    arr = F.array(sample).cast(SAMPLE_TYPE)
+    return arr if when is None else F.when(when, arr).otherwise(F.array().cast(SAMPLE_TYPE))
+
+
+def decode_samples(w: Walks, labelled: DataFrame) -> DataFrame:
+    """Dispatch every matched, labelled varbind to the samples of its metric type."""
+    m = w.with_catalog(labelled, ["scale", "offset", "regex_extracts"])
+    name = F.col("metric")
+    t = F.col("metric_type")
+
+    def scaled(v):
+        return N.apply_scale(v, F.col("scale"), F.col("offset"))
+    num = N.numeric_value()
+    has_label = F.exists(F.col("label_list"), lambda l: l["name"] == name)
+    info_name = F.when(has_label, F.lit(None).cast("string")).otherwise(name)
+    regex = _regex_rows(w)
+    states = _state_rows(w)
+    bits = _bit_rows(w)
+    text = S.utf8_text(F.col("bytes_value"))
+    pattern_secs = None
+    for c in w.catalog:
+        if c["type"] == "ParseDateAndTime" and c.get("datetime_pattern"):
+            cond = (F.col("module") == c["module"]) & (name == c["name"])
+            ts = F.unix_seconds(F.try_to_timestamp(text, F.lit(S.strftime_to_spark(c["datetime_pattern"]))))
+            pattern_secs = F.when(cond, ts) if pattern_secs is None else pattern_secs.when(cond, ts)
+    dt = N.date_and_time_seconds(F.col("bytes_value"))
+    ntp = N.ntp_seconds(F.col("bytes_value"))
+    has_regex = F.coalesce(F.size("regex_extracts"), F.lit(0)) > 0
+    empty = F.array().cast(SAMPLE_TYPE)
+    rx = (F.transform(F.filter(regex, lambda x: x["v"].isNotNull()), lambda x: _sample(x["m"], x["v"]))
+          if regex is not None else empty)
+    st = (F.transform(states, lambda x: _sample(name, x["v"], name, x["s"])) if states is not None else empty)
+    bt = (F.transform(bits, lambda x: _sample(name, x["v"], name, x["f"])) if bits is not None else empty)
+    out = (F.when(t.isin("counter", "gauge", "Float", "Double"), _one(_sample(name, scaled(num)), num.isNotNull()))
+           .when(t.isin("DisplayString", "OctetString", "PhysAddress48") & has_regex, F.coalesce(rx, empty))
+           .when(t.isin("DisplayString", "OctetString", "PhysAddress48"),
+                 _one(_sample(name, F.lit(1.0), info_name, N.string_label_value(t))))
+           .when(t == "EnumAsInfo", _one(_sample(F.concat(name, F.lit("_info")), F.lit(1.0), info_name,
+                                                 F.coalesce(_enum_text(w), F.col("int_value").cast("string")))))
+           .when(t == "EnumAsStateSet", F.when(F.col("int_value").isNotNull(), F.coalesce(st, empty)).otherwise(empty))
+           .when(t == "Bits", F.when(F.col("bytes_value").isNotNull(), F.coalesce(bt, empty)).otherwise(empty))
+           .when(t == "DateAndTime", _one(_sample(name, scaled(dt)), dt.isNotNull()))
+           .when(t == "NTPTimeStamp", _one(_sample(name, scaled(ntp)), ntp.isNotNull()))
+           .when(t == "ParseDateAndTime",
+                 _one(_sample(name, scaled(pattern_secs if pattern_secs is not None else F.lit(None))),
+                      (pattern_secs if pattern_secs is not None else F.lit(None)).isNotNull()))
+           .otherwise(empty))
+    e = m.select(*OUT_KEY, "label_list", F.explode(out).alias("s"))
+    add = N.set_label(F.col("label_list"), F.col("s.lname"), F.col("s.lvalue"), F.array().cast("array<bigint>"))
+    return e.select(*OUT_KEY, F.col("s.metric").alias("metric"), F.col("s.value").alias("value"),
+                    F.when(F.col("s.lname").isNotNull(), add).otherwise(F.col("label_list")).alias("label_list"))
+
+
+def decode_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scrape's varbinds decoded into labelled samples.
+
+    Selection, static and dynamic index filters, metric matching, index and
+    lookup labels, type-specific values, then target identity labels.
+    """
+    w = Walks(spark, data_dir)
+    sel = N.dynamic_filter(N.static_filter(w.selected(), w.modules), w.modules)
+    labelled = N.lookup_labels(N.index_labels(w.matched(selected=sel), w.catalog), sel, w.catalog)
+    samples = decode_samples(w, labelled)
+    out = target_labels(samples, src.read_targets(spark, data_dir))
+    return out.select(*OUT_KEY, "metric", N.labels_text(F.col("label_list")).alias("labels"), "value")
