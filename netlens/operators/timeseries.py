@@ -123,15 +123,15 @@ def instant_rate(samples: DataFrame, ticks: Ticks = Ticks(), range_s: int = 300)
 
     After a counter reset the increase is the last value itself.
     """
-    s = samples.where(F.col("value").isNotNull())
-    w = Window.partitionBy(*SERIES).orderBy("ts", "value")
+    s = _one_per_ts(samples.where(F.col("value").isNotNull()))
+    w = Window.partitionBy(*SERIES).orderBy("ts")
     us = F.unix_micros("ts")
     prev_us = F.unix_micros(F.lag("ts").over(w))
     prev_v = F.lag("value").over(w)
     nxt = F.unix_micros(F.lead("ts").over(w))
     r = F.lit(range_s * 1_000_000)
     inc = F.when(F.col("value") < prev_v, F.col("value")).otherwise(F.col("value") - prev_v)
-    rate = inc / ((us - prev_us) / F.lit(1e6))
+    rate = ieee_divide(inc, (us - prev_us) / F.lit(1e6))
     until = F.least(F.coalesce(nxt, prev_us + r), prev_us + r)
     e = (s.withColumn("_rate", rate).withColumn("_until", until).withColumn("_has_prev", prev_us.isNotNull())
          .where(F.col("_has_prev"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from netlens.functions import snmp as S
 from netlens.operators import snmp as N
+from netlens.operators import timeseries as TS
 from netlens.session import apply_job_settings
 from netlens.sources import snmp as src
 
@@ -327,7 +328,7 @@ def interface_traffic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     prev_t = F.lag("scrape_ts").over(win)
     inc = F.when(F.col("value") < prev_v, F.col("value")).otherwise(F.col("value") - prev_v)
     secs = (F.unix_micros("scrape_ts") - F.unix_micros(prev_t)) / F.lit(1e6)
-    r = n.withColumn("rate", inc / secs).where(F.col("rate").isNotNull())
+    r = n.withColumn("rate", TS.ieee_divide(inc, secs)).where(F.col("rate").isNotNull())
     return (r.groupBy("target", "if_index", "scrape_ts")
             .agg(F.max(F.when(F.col("metric") == "ifHCInOctets", F.col("rate"))).alias("in_bytes_per_s"),
                  F.max(F.when(F.col("metric") == "ifHCOutOctets", F.col("rate"))).alias("out_bytes_per_s")))
