@@ -74,7 +74,7 @@ def arcs_text(arcs: Column) -> Column:
 
 def oid_arcs(oid: Column) -> Column:
     """Dotted OID text to an array of bigint arcs (no leading dot)."""
-    return F.transform(F.split(F.regexp_replace(oid, r"^\.", ""), r"\."), lambda a: a.cast("bigint"))
+    return F.split(F.regexp_replace(oid, r"^\.", ""), r"\.").try_cast("array<bigint>")
 
 
 def float_text(x: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions import snmp as S
+from netlens.functions import snmp_sql as Q
 
 SCRAPE = ["target", "module", "scrape_ts"]
 KEY = SCRAPE + ["oid"]
@@ -40,11 +41,6 @@ def catalog_config(catalog: DataFrame) -> list[dict]:
     return [r.asDict(recursive=True) for r in catalog.dropDuplicates(["module", "name"]).collect()]
 
 
-def _under(oid: Column, prefix: str) -> Column:
-    """``oid`` equals ``prefix`` or lies under it on a whole-arc boundary."""
-    return (oid == prefix) | oid.startswith(prefix + ".")
-
-
 def _by_module(cases: dict[str, Column], default: Column) -> Column:
     expr = None
     for module, cond in cases.items():
@@ -66,16 +62,25 @@ def latest_replies(varbinds: DataFrame) -> DataFrame:
 
 
 def in_module_tree(modules: dict) -> Column:
-    """True when the OID is walked (subtree) or fetched (exact) by the scrape's module."""
-    cases = {}
-    for m, cfg in modules.items():
-        cond = F.lit(False)
-        for w in cfg["walk"]:
-            cond = cond | _under(F.col("oid"), w)
-        if cfg["get"]:
-            cond = cond | F.col("oid").isin(cfg["get"])
-        cases[m] = cond
-    return _by_module(cases, F.lit(False))
+    """True when the OID is walked (subtree) or fetched (exact) by the scrape's module.
+
+    Walk prefixes and get OIDs become literal key sets probed with the
+    OID's prefixes at the configured arc lengths.
+    """
+    walks = sorted({f"{m}|{w}" for m, cfg in modules.items() for w in cfg["walk"]})
+    gets = sorted({f"{m}|{g}" for m, cfg in modules.items() for g in cfg["get"]})
+    lengths = sorted({len(w.split(".")) for cfg in modules.values() for w in cfg["walk"]})
+    nargs = arc_count(F.col("oid"))
+    cond = F.lit(False)
+    if gets:
+        cond = cond | F.array_contains(F.array(*[F.lit(g) for g in gets]),
+                                       F.concat_ws("|", F.col("module"), F.col("oid")))
+    if walks:
+        walk_set = F.array(*[F.lit(w) for w in walks])
+        for n in lengths:
+            key = F.concat_ws("|", F.col("module"), _prefix(F.col("oid"), n))
+            cond = cond | ((nargs >= n) & F.array_contains(walk_set, key))
+    return cond
 
 
 def select_module_oids(varbinds: DataFrame, modules: dict) -> DataFrame:
@@ -150,136 +155,149 @@ def dynamic_filter(selected: DataFrame, modules: dict) -> DataFrame:
     return others.unionByName(kept_targets).drop("fid", "idx")
 
 
+# ---------------------------------------------------------------- catalogue table
+
+SPEC_TYPE = ("array<struct<labelname:string,type:string,fixed_size:int,implied:boolean,"
+             "enum_values:array<struct<code:int,text:string>>>>")
+LOOKUP_TYPE = "array<struct<labels:array<string>,labelname:string,oid:string,type:string>>"
+ENUM_TYPE = "array<struct<code:int,text:string>>"
+REGEX_TYPE = "array<struct<suffix:string,regex:string,value:string>>"
+CATALOG_SCHEMA = (f"module string, metric string, metric_type string, cat_oid string, indexes {SPEC_TYPE}, "
+                  f"lookups {LOOKUP_TYPE}, enum_values {ENUM_TYPE}, regex_extracts {REGEX_TYPE}, "
+                  "spark_pattern string, scale double, offset double, prev_col_oid string, simple_index boolean")
+
+INT_INDEX_TYPES = ("gauge", "counter", "Integer", "Integer32")
+
+
+def catalog_table(spark, catalog: list[dict]) -> DataFrame:
+    """The catalogue as a small table keyed by (module, metric), ready to broadcast."""
+    rows = []
+    for c in catalog:
+        arcs = c["oid"].split(".")
+        prev = ".".join(arcs[:-1] + [str(int(arcs[-1]) - 1)])
+        pattern = S.strftime_to_spark(c["datetime_pattern"]) if c.get("datetime_pattern") else None
+        rows.append((c["module"], c["name"], c["type"], c["oid"],
+                     [dict(labelname=i["labelname"], type=i["type"], fixed_size=i.get("fixed_size"),
+                           implied=i.get("implied"), enum_values=i.get("enum_values")) for i in c.get("indexes") or []],
+                     [dict(labels=l.get("labels") or [], labelname=l["labelname"], oid=l["oid"], type=l["type"])
+                      for l in c.get("lookups") or []],
+                     c.get("enum_values"), c.get("regex_extracts"), pattern, c.get("scale"), c.get("offset"), prev,
+                     all(i["type"] in INT_INDEX_TYPES for i in c.get("indexes") or [])))
+    return spark.createDataFrame(rows, CATALOG_SCHEMA)
+
+
 # ---------------------------------------------------------------- matching
 
+def _prefix(oid: Column, n: int) -> Column:
+    """The first n arcs of a dotted OID."""
+    return F.substring_index(oid, ".", n)
+
+
+def arc_count(oid: Column) -> Column:
+    return F.length(oid) - F.length(F.translate(oid, ".", "")) + 1
+
+
 def match_metrics(selected: DataFrame, catalog: list[dict]) -> DataFrame:
     """Shortest catalogue OID of the same module that equals or prefixes each OID.
 
-    Adds metric, metric_type and index_arcs (remaining arcs as bigints);
-    unmatched varbinds are dropped.
+    The catalogue becomes one literal map keyed by module and OID; each
+    varbind probes it with its prefixes at the catalogue's arc lengths,
+    shortest first.  Adds metric, metric_type and index_arcs (remaining
+    arcs as bigints); unmatched varbinds are dropped.
     """
-    by_mod: dict[str, list[dict]] = {}
+    entries = []
     for c in catalog:
-        by_mod.setdefault(c["module"], []).append(c)
-    name_cases, len_cases, type_cases = {}, {}, {}
-    for m, entries in by_mod.items():
-        entries = sorted(entries, key=lambda c: (len(c["oid"].split(".")), c["oid"]))
-        name = arcs = typ = None
-        for c in entries:
-            cond = _under(F.col("oid"), c["oid"])
-            n = len(c["oid"].split("."))
-            name = F.when(cond, F.lit(c["name"])) if name is None else name.when(cond, F.lit(c["name"]))
-            arcs = F.when(cond, F.lit(n)) if arcs is None else arcs.when(cond, F.lit(n))
-            typ = F.when(cond, F.lit(c["type"])) if typ is None else typ.when(cond, F.lit(c["type"]))
-        name_cases[m], len_cases[m], type_cases[m] = name, arcs, typ
+        entries += [F.lit(f"{c['module']}|{c['oid']}"),
+                    F.struct(F.lit(c["name"]).alias("m"), F.lit(c["type"]).alias("t"),
+                             F.lit(len(c["oid"].split("."))).alias("n"))]
+    if not entries:
+        return selected.withColumn("metric", F.lit(None).cast("string")).where("false")
+    lookup = F.create_map(*entries)
+    lengths = sorted({len(c["oid"].split(".")) for c in catalog})
+    nargs = arc_count(F.col("oid"))
+    hit = None
+    for n in lengths:
+        probe = F.when(nargs >= n, F.try_element_at(lookup, F.concat_ws("|", F.col("module"), _prefix(F.col("oid"), n))))
+        hit = probe if hit is None else F.coalesce(hit, probe)
     all_arcs = S.oid_arcs(F.col("oid"))
-    plen = _by_module(len_cases, F.lit(None))
-    return (selected
-            .withColumn("metric", _by_module(name_cases, F.lit(None).cast("string")))
-            .where(F.col("metric").isNotNull())
-            .withColumn("metric_type", _by_module(type_cases, F.lit(None).cast("string")))
-            .withColumn("_plen", plen)
-            .withColumn("index_arcs", F.slice(all_arcs, F.col("_plen") + 1, F.size(all_arcs)))
-            .drop("_plen"))
+    return (selected.withColumn("_hit", hit).where(F.col("_hit").isNotNull())
+            .withColumn("metric", F.col("_hit.m")).withColumn("metric_type", F.col("_hit.t"))
+            .withColumn("index_arcs", F.slice(all_arcs, F.col("_hit.n") + 1, F.size(all_arcs)))
+            .drop("_hit"))
 
 
-# ---------------------------------------------------------------- index labels
+def with_catalog(matched: DataFrame, catalog_df: DataFrame) -> DataFrame:
+    """Attach each metric's layouts, lookups, enums and scaling (broadcast config join)."""
+    return matched.join(F.broadcast(catalog_df.drop("metric_type")), ["module", "metric"], "left")
 
-def _take(arcs: Column, start: Column, n: Column) -> Column:
-    """n arcs from 0-based ``start``, missing ones as 0."""
-    return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1),
-                                     lambda j: F.coalesce(F.get(arcs, start + j), F.lit(0).cast("bigint")))) \
-        .otherwise(F.array().cast("array<bigint>"))
 
+# ---------------------------------------------------------------- index labels
 
-def _index_value(arcs: Column, off: Column, spec: dict) -> tuple[Column, Column]:
-    """(label text, consumed arcs) for one index spec at offset ``off``."""
-    typ = spec["type"]
-    zero = F.lit(0).cast("bigint")
-    if typ in ("gauge", "counter", "Integer", "Integer32"):
-        a = _take(arcs, off, F.lit(1))
-        return F.get(a, 0).cast("string"), a
-    if typ == "EnumAsInfo":
-        a = _take(arcs, off, F.lit(1))
-        enum = {e["code"]: e["text"] for e in (spec.get("enum_values") or [])}
-        text = F.get(a, 0).cast("string")
-        for code, name in enum.items():
-            text = F.when(F.get(a, 0) == code, F.lit(name)).otherwise(text)
-        return text, a
-    if typ == "PhysAddress48":
-        a = _take(arcs, off, F.lit(6))
-        return S.arcs_mac(a), a
-    if typ == "InetAddressIPv4":
-        a = _take(arcs, off, F.lit(4))
-        return S.arcs_ipv4(a), a
-    if typ == "InetAddressIPv6":
-        a = _take(arcs, off, F.lit(16))
-        return S.arcs_ipv6(a), a
-    if typ in ("OctetString", "DisplayString"):
-        render = S.arcs_octet if typ == "OctetString" else S.arcs_text
-        if spec.get("implied"):
-            a = _take(arcs, off, F.greatest(F.size(arcs) - off, F.lit(0)))
-            return render(a), a
-        if spec.get("fixed_size"):
-            a = _take(arcs, off, F.lit(int(spec["fixed_size"])))
-            return render(a), a
-        length = F.coalesce(F.get(arcs, off), zero)
-        a = _take(arcs, off, (length + 1).cast("int"))
-        content = F.slice(a, 2, F.greatest(F.size(a) - 1, F.lit(0)))
-        return render(content), a
-    if typ in ("InetAddress", "InetAddressMissingSize", "LldpPortId"):
-        code = F.coalesce(F.get(arcs, off), zero)
-        head = 1 if typ == "InetAddressMissingSize" else 2
-        v4 = _take(arcs, off, F.lit(head + 4))
-        v6 = _take(arcs, off, F.lit(head + 16))
-        if typ == "InetAddressMissingSize":
-            other = _take(arcs, off, F.greatest(F.size(arcs) - off, F.lit(0)))
-        else:
-            length = F.coalesce(F.get(arcs, off + 1), zero)
-            other = _take(arcs, off, (length + 2).cast("int"))
-        if typ == "LldpPortId":
-            text = S.arcs_octet(other)
-            return text, other
-        text = F.when(code == 1, S.arcs_ipv4(F.slice(v4, head + 1, 4))) \
-            .when(code == 2, S.arcs_ipv6(F.slice(v6, head + 1, 16))) \
-            .otherwise(S.arcs_octet(other))
-        used = F.when(code == 1, v4).when(code == 2, v6).otherwise(other)
-        return text, used
-    raise ValueError(f"unsupported index type {typ}")
+LABEL_TYPE = "array<struct<name:string,value:string,arcs:array<bigint>>>"
 
 
-LABEL_TYPE = "array<struct<name:string,value:string,arcs:array<bigint>>>"
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
-def _metric_index_labels(spec_list: list[dict]) -> Column:
-    arcs = F.col("index_arcs")
-    off = F.lit(0)
-    items = []
-    for spec in spec_list:
-        text, used = _index_value(arcs, off, spec)
-        items.append(F.struct(F.lit(spec["labelname"]).alias("name"), text.alias("value"),
-                              used.alias("arcs")))
-        off = off + F.size(used)
-    if not items:
-        return F.array().cast(LABEL_TYPE)
-    return F.array(*items).cast(LABEL_TYPE)
+def _take(arcs: Column, start: Column, n: Column) -> Column:
+    """n arcs from 0-based ``start``, missing ones as 0."""
+    return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1),
+                                     lambda j: F.coalesce(F.get(arcs, start + j), _zero()))) \
+        .otherwise(F.array().cast("array<bigint>"))
 
 
-def index_labels(matched: DataFrame, catalog: list[dict]) -> DataFrame:
-    """Add ``label_list`` (name, value, raw arcs) from each metric's index layout."""
-    expr = None
-    for c in catalog:
-        cond = (F.col("module") == c["module"]) & (F.col("metric") == c["name"])
-        lab = _metric_index_labels(c.get("indexes") or [])
-        expr = F.when(cond, lab) if expr is None else expr.when(cond, lab)
-    expr = F.array().cast(LABEL_TYPE) if expr is None else expr.otherwise(F.array().cast(LABEL_TYPE))
-    return matched.withColumn("label_list", expr)
+def index_value(arcs: Column, off: Column, spec: Column) -> tuple[Column, Column]:
+    """(label text, consumed arcs) of one index layout at 0-based offset ``off``."""
+    t = spec["type"]
+    code = F.coalesce(F.get(arcs, off), _zero())
+    second = F.coalesce(F.get(arcs, off + 1), _zero())
+    rest = F.greatest(F.size(arcs) - off, F.lit(0))
+    implied = F.coalesce(spec["implied"], F.lit(False))
+    fixed = F.coalesce(spec["fixed_size"], F.lit(0))
+    strings = t.isin("OctetString", "DisplayString")
+    prefixed = strings & ~implied & (fixed <= 0)
+    n = (F.when(t.isin("gauge", "counter", "Integer", "Integer32", "EnumAsInfo"), F.lit(1))
+         .when(t == "PhysAddress48", F.lit(6))
+         .when(t == "InetAddressIPv4", F.lit(4))
+         .when(t == "InetAddressIPv6", F.lit(16))
+         .when(strings & implied, rest)
+         .when(strings & (fixed > 0), fixed)
+         .when(strings, (code + 1).cast("int"))
+         .when((t == "InetAddress") & (code == 1), F.lit(6))
+         .when((t == "InetAddress") & (code == 2), F.lit(18))
+         .when(t.isin("InetAddress", "LldpPortId"), (second + 2).cast("int"))
+         .when((t == "InetAddressMissingSize") & (code == 1), F.lit(5))
+         .when((t == "InetAddressMissingSize") & (code == 2), F.lit(17))
+         .when(t == "InetAddressMissingSize", rest)
+         .otherwise(F.lit(0)))
+    used = _take(arcs, off, n)
+    content = F.when(prefixed, F.slice(used, 2, F.greatest(F.size(used) - 1, F.lit(0)))).otherwise(used)
+    first = F.get(used, 0)
+    enum_text = F.get(F.filter(spec["enum_values"], lambda e: e["code"] == first), 0)["text"]
+    head = F.when(t == "InetAddress", F.lit(3)).otherwise(F.lit(2))
+    text = (F.when(t.isin("gauge", "counter", "Integer", "Integer32"), first.cast("string"))
+            .when(t == "EnumAsInfo", F.coalesce(enum_text, first.cast("string")))
+            .when(t == "PhysAddress48", S.arcs_mac(used))
+            .when(t == "InetAddressIPv4", S.arcs_ipv4(used))
+            .when(t == "InetAddressIPv6", S.arcs_ipv6(used))
+            .when(t == "OctetString", S.arcs_octet(content))
+            .when(t == "DisplayString", S.arcs_text(content))
+            .when(t.isin("InetAddress", "InetAddressMissingSize") & (code == 1), S.arcs_ipv4(F.slice(used, head, 4)))
+            .when(t.isin("InetAddress", "InetAddressMissingSize") & (code == 2), S.arcs_ipv6(F.slice(used, head, 16)))
+            .otherwise(S.arcs_octet(used)))
+    return text, used
+
+
+def index_labels(matched: DataFrame) -> DataFrame:
+    """Add ``label_list`` (name, value, raw arcs): the index layouts consume arcs left to right."""
+    return matched.withColumn("label_list", F.expr(Q.index_labels()))
 
 
 def set_label(labels: Column, name: Column, value: Column, arcs: Column) -> Column:
     kept = F.filter(labels, lambda l: l["name"] != name)
-    return F.array_union(kept, F.array(F.struct(name.alias("name"), value.alias("value"),
-                                                arcs.alias("arcs"))).cast(LABEL_TYPE))
+    return F.concat(kept, F.array(F.struct(name.alias("name"), value.alias("value"),
+                                           arcs.alias("arcs"))).cast(LABEL_TYPE))
 
 
 def remove_label(labels: Column, name: Column) -> Column:
@@ -298,64 +316,42 @@ def render_lookup(typ: Column) -> Column:
             .otherwise(S.float_text(F.col("_lf"))))
 
 
-def lookup_labels(labelled: DataFrame, selected: DataFrame, catalog: list[dict]) -> DataFrame:
+def _label_arcs(labels: Column, name: Column) -> Column:
+    found = F.get(F.filter(labels, lambda l: l["name"] == name), 0)["arcs"]
+    return F.coalesce(found, F.array().cast("array<bigint>"))
+
+
+def lookup_labels(labelled: DataFrame, selected: DataFrame, depth: int) -> DataFrame:
     """Apply each metric's lookups in order, one equi-join per lookup position.
 
     The key is the lookup OID followed by the raw arcs of its source labels;
     the reply comes from the same scrape.  A miss sets ''.  A lookup without
-    source labels deletes its label.
+    source labels deletes its label.  ``depth`` is the longest lookup list.
     """
-    depth = max([len(c.get("lookups") or []) for c in catalog] + [0])
     replies = selected.select(*SCRAPE, F.col("oid").alias("_loid"), F.col("int_value").alias("_li"),
                               F.col("bytes_value").alias("_lb"), F.col("text_value").alias("_lt"),
                               F.col("float_value").alias("_lf"), F.lit(True).alias("_lfound"))
     df = labelled
     for step in range(depth):
-        key = oid_name = oid_type = delete = None
-        for c in catalog:
-            lk = c.get("lookups") or []
-            if len(lk) <= step:
-                continue
-            spec = lk[step]
-            cond = (F.col("module") == c["module"]) & (F.col("metric") == c["name"])
-            if spec.get("labels"):
-                parts = [F.lit(spec["oid"])]
-                for src in spec["labels"]:
-                    arcs = F.filter(F.col("label_list"), lambda l: l["name"] == src)
-                    parts.append(F.array_join(F.transform(F.coalesce(F.get(arcs, 0)["arcs"],
-                                                                      F.array().cast("array<bigint>")),
-                                                          lambda a: a.cast("string")), "."))
-                k = F.concat_ws(".", *parts)
-            else:
-                k = F.lit(None).cast("string")
-            dl = F.lit(not spec.get("labels"))
-            key = F.when(cond, k) if key is None else key.when(cond, k)
-            oid_name = F.when(cond, F.lit(spec["labelname"])) if oid_name is None else \
-                oid_name.when(cond, F.lit(spec["labelname"]))
-            oid_type = F.when(cond, F.lit(spec["type"])) if oid_type is None else \
-                oid_type.when(cond, F.lit(spec["type"]))
-            delete = F.when(cond, dl) if delete is None else delete.when(cond, dl)
-        if key is None:
-            continue
-        df = (df.withColumn("_loid", key).withColumn("_lname", oid_name)
-              .withColumn("_ltype", oid_type).withColumn("_ldel", delete))
+        df = df.withColumns({k: F.expr(v) for k, v in Q.lookup_fields(step).items()})
         j = df.join(replies, SCRAPE + ["_loid"], "left")
-        found = F.coalesce(F.col("_lfound"), F.lit(False))
-        value = F.when(found, render_lookup(F.col("_ltype"))).otherwise(F.lit(""))
-        arcs = F.when(found & F.col("_li").isNotNull(),
-                      F.array(F.col("_li").cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
-        new_labels = (F.when(F.col("_lname").isNull(), F.col("label_list"))
-                      .when(F.col("_ldel"), remove_label(F.col("label_list"), F.col("_lname")))
-                      .otherwise(set_label(F.col("label_list"), F.col("_lname"), value, arcs)))
-        df = j.withColumn("label_list", new_labels).drop("_lname", "_ltype", "_ldel", "_loid",
-                                                         "_li", "_lb", "_lt", "_lf", "_lfound")
+        df = j.withColumn("label_list", F.expr(Q.lookup_apply())).drop(
+            "_lname", "_ltype", "_ldel", "_loid", "_li", "_lb", "_lt", "_lf", "_lfound")
     return df
 
 
+def lookup_depth(catalog: list[dict]) -> int:
+    return max([len(c.get("lookups") or []) for c in catalog] + [0])
+
+
 def labels_text(labels: Column) -> Column:
-    """name=value pairs sorted by name, joined by ','."""
-    srt = F.array_sort(F.transform(labels, lambda l: F.struct(l["name"].alias("n"), l["value"].alias("v"))))
-    return F.array_join(F.transform(srt, lambda l: F.concat(l["n"], F.lit("="), F.coalesce(l["v"], F.lit("")))), ",")
+    """name=value pairs sorted by name, joined by ','.
+
+    Pairs are sorted as name + NUL + value, so the name order is exact (NUL
+    sorts below every name character), then NUL becomes '='.
+    """
+    pairs = F.transform(labels, lambda l: F.concat(l["name"], F.lit("\u0000"), F.coalesce(l["value"], F.lit(""))))
+    return F.replace(F.array_join(F.array_sort(pairs), ","), F.lit("\u0000"), F.lit("="))
 
 
 # ---------------------------------------------------------------- value decoding
@@ -365,13 +361,6 @@ def apply_scale(value: Column, scale: Column, offset: Column) -> Column:
     return F.when(offset.isNotNull() & (offset != 0), v + offset).otherwise(v)
 
 
-def catalog_columns(matched: DataFrame, catalog_df: DataFrame, cols: list[str]) -> DataFrame:
-    """Attach catalogue columns by (module, metric); the catalogue is small config."""
-    cat = catalog_df.dropDuplicates(["module", "name"]).select(
-        "module", F.col("name").alias("metric"), *cols)
-    return matched.join(F.broadcast(cat), ["module", "metric"], "left")
-
-
 def numeric_value(wrap_counters: bool = True) -> Column:
     """int_value (Counter64 modulo 2^53 unless wrapping is off) or float_value, as double."""
     iv = F.col("int_value")

@@ -62,10 +62,14 @@ class Ticks:
 
 
 def canonical_labels(labels: Column) -> Column:
-    """Label set text: non-empty pairs sorted by name as name=value joined by ','."""
-    kept = F.filter(labels, lambda l: F.coalesce(l["value"], F.lit("")) != "")
-    srt = F.array_sort(F.transform(kept, lambda l: F.struct(l["name"].alias("n"), l["value"].alias("v"))))
-    return F.array_join(F.transform(srt, lambda l: F.concat(l["n"], F.lit("="), l["v"])), ",")
+    """Label set text: non-empty pairs sorted by name as name=value joined by ','.
+
+    One pass over the pairs: empty values become null (skipped by the join)
+    and pairs sort as name + NUL + value, which orders names exactly.
+    """
+    pairs = F.transform(labels, lambda l: F.when(F.coalesce(l["value"], F.lit("")) != "",
+                                                 F.concat(l["name"], F.lit("\u0000"), l["value"])))
+    return F.replace(F.array_join(F.array_sort(pairs), ","), F.lit("\u0000"), F.lit("="))
 
 
 def label_value(labels_text: Column, name: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netlens.functions import snmp as S
+from netlens.functions import snmp_sql as Q
 from netlens.operators import snmp as N
 from netlens.operators import timeseries as TS
 from netlens.session import apply_job_settings
@@ -15,34 +16,35 @@ OUT_KEY = ["target", "module", "scrape_ts", "oid"]
 
 
 class Walks:
-    """The inputs of one decode run, with configuration read once."""
+    """The inputs of one decode run; module definitions and catalogue read once."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         apply_job_settings(spark)
         self.spark = spark
         self.varbinds = src.read_varbinds(spark, data_dir)
-        self.catalog_df = src.read_catalog(spark, data_dir)
         self.modules = N.module_config(src.read_modules(spark, data_dir))
-        self.catalog = N.catalog_config(self.catalog_df)
+        self.catalog = N.catalog_config(src.read_catalog(spark, data_dir))
+        self.catalog_df = N.catalog_table(spark, self.catalog)
         self.data_dir = data_dir
 
     def selected(self) -> DataFrame:
         return N.select_module_oids(self.varbinds, self.modules)
 
     def matched(self, types: list[str] | None = None, selected: DataFrame | None = None) -> DataFrame:
+        """Matched varbinds with their catalogue columns (broadcast join on module, metric)."""
         m = N.match_metrics(self.selected() if selected is None else selected, self.catalog)
-        return m if types is None else m.where(F.col("metric_type").isin(types))
-
-    def with_catalog(self, df: DataFrame, cols: list[str]) -> DataFrame:
-        return N.catalog_columns(df, self.catalog_df, cols)
+        m = m if types is None else m.where(F.col("metric_type").isin(types))
+        return N.with_catalog(m, self.catalog_df)
 
     def numeric(self, selected: DataFrame | None = None) -> DataFrame:
-        m = self.with_catalog(self.matched(["counter", "gauge", "Float", "Double"], selected),
-                              ["scale", "offset"])
+        m = self.matched(["counter", "gauge", "Float", "Double"], selected)
         v = N.numeric_value()
         return (m.withColumn("value", N.apply_scale(v, F.col("scale"), F.col("offset")))
                 .where(v.isNotNull()))
 
+    def labelled(self, matched: DataFrame, selected: DataFrame) -> DataFrame:
+        return N.lookup_labels(N.index_labels(matched), selected, N.lookup_depth(self.catalog))
+
 
 def select_module_oids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scrape, the varbinds its module walks or gets (latest reply per OID)."""
@@ -63,23 +65,21 @@ def dynamic_index_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selected varbind's catalogue metric (shortest OID prefix) and index arcs."""
-    return Walks(spark, data_dir).matched().select(*OUT_KEY, "metric", "metric_type", "index_arcs")
-
-
-def _index_labelled(w: Walks) -> DataFrame:
-    return N.index_labels(w.matched(), w.catalog)
+    w = Walks(spark, data_dir)
+    return N.match_metrics(w.selected(), w.catalog).select(*OUT_KEY, "metric", "metric_type", "index_arcs")
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched varbinds with their index labels rendered by layout."""
-    df = _index_labelled(Walks(spark, data_dir))
+    df = N.index_labels(Walks(spark, data_dir).matched())
     return df.select(*OUT_KEY, "metric", N.labels_text(F.col("label_list")).alias("labels"))
 
 
 def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched varbinds with index labels plus lookup labels from the same scrape."""
     w = Walks(spark, data_dir)
-    df = N.lookup_labels(_index_labelled(w), w.selected(), w.catalog)
+    sel = w.selected()
+    df = w.labelled(w.matched(selected=sel), sel)
     return df.select(*OUT_KEY, "metric", N.labels_text(F.col("label_list")).alias("labels"))
 
 
@@ -91,7 +91,7 @@ def numeric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def string_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text, byte and OID values as info samples of 1 carrying the rendered text."""
     w = Walks(spark, data_dir)
-    m = w.with_catalog(w.matched(["DisplayString", "OctetString", "PhysAddress48"]), ["regex_extracts"])
+    m = w.matched(["DisplayString", "OctetString", "PhysAddress48"])
     m = m.where(F.coalesce(F.size("regex_extracts"), F.lit(0)) <= 0)
     return m.select(*OUT_KEY, "metric", N.string_label_value(F.col("metric_type")).alias("label_value"),
                     F.lit(1.0).alias("value"))
@@ -99,14 +99,9 @@ def string_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sibling_code(w: Walks, m: DataFrame) -> DataFrame:
     """The integer value of the preceding column in the same table row."""
-    col_oid = None
-    for c in w.catalog:
-        arcs = c["oid"].split(".")
-        prev = ".".join(arcs[:-1] + [str(int(arcs[-1]) - 1)])
-        cond = (F.col("module") == c["module"]) & (F.col("metric") == c["name"])
-        col_oid = F.when(cond, F.lit(prev)) if col_oid is None else col_oid.when(cond, F.lit(prev))
     idx = F.array_join(F.transform(F.col("index_arcs"), lambda a: a.cast("string")), ".")
-    sib_oid = F.when(F.size("index_arcs") > 0, F.concat_ws(".", col_oid, idx)).otherwise(col_oid)
+    sib_oid = F.when(F.size("index_arcs") > 0, F.concat_ws(".", F.col("prev_col_oid"), idx)) \
+        .otherwise(F.col("prev_col_oid"))
     m = m.withColumn("_sib", sib_oid)
     sel = w.selected().select("target", "module", "scrape_ts", F.col("oid").alias("_sib"),
                               F.col("int_value").alias("sibling_code"))
@@ -137,54 +132,30 @@ def resolve_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])$"
 
 
-def _regex_rows(w: Walks) -> Column:
-    text = S.utf8_text(F.col("bytes_value"))
-    out = None
-    for c in w.catalog:
-        extracts = c.get("regex_extracts") or []
-        if not extracts:
-            continue
-        suffixes = []
-        for e in extracts:
-            if e["suffix"] not in suffixes:
-                suffixes.append(e["suffix"])
-        items = []
-        for suf in suffixes:
-            val = None
-            for e in [e for e in extracts if e["suffix"] == suf]:
-                pattern = f"^(?:{e['regex']})\\z"
-                expanded = F.regexp_replace(text, pattern, e.get("value") or "$1")
-                num = F.when(text.rlike(pattern) & expanded.rlike(NUMBER), expanded.try_cast("double"))
-                val = num if val is None else F.coalesce(val, num)
-            items.append(F.struct(F.lit(c["name"] + suf).alias("m"), val.alias("v")))
-        cond = (F.col("module") == c["module"]) & (F.col("metric") == c["name"])
-        arr = F.array(*items)
-        out = F.when(cond, arr) if out is None else out.when(cond, arr)
-    return out
+def _regex_rows() -> Column:
+    """Per suffix (in first-listed order): the first entry that matches and parses."""
+    return F.expr(Q.regex_rows("_text", "_numre", "_zend"))
+
+
+def with_regex_inputs(m: DataFrame) -> DataFrame:
+    """Columns the regex extraction reads: the value as text, the number pattern, the end anchor."""
+    return m.withColumns({"_text": S.utf8_text(F.col("bytes_value")), "_numre": F.lit(NUMBER),
+                          "_zend": F.lit("\\z")})
 
 
 def regex_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric gauges extracted from text metrics by anchored regular expressions."""
     w = Walks(spark, data_dir)
-    rows = _regex_rows(w)
-    m = w.matched()
-    if rows is None:
-        return m.select(*OUT_KEY, "metric", F.lit(None).cast("double").alias("value")).limit(0)
-    return (m.withColumn("_x", rows).where(F.col("_x").isNotNull())
+    m = with_regex_inputs(w.matched().where(F.coalesce(F.size("regex_extracts"), F.lit(0)) > 0))
+    return (m.withColumn("_x", _regex_rows())
             .select(*OUT_KEY, F.explode("_x").alias("x"))
             .where(F.col("x.v").isNotNull())
             .select(*OUT_KEY, F.col("x.m").alias("metric"), F.col("x.v").alias("value")))
 
 
-def _enum_text(w: Walks) -> Column:
-    out = None
-    for c in w.catalog:
-        cond = (F.col("module") == c["module"]) & (F.col("metric") == c["name"])
-        text = F.col("int_value").cast("string")
-        for e in c.get("enum_values") or []:
-            text = F.when(F.col("int_value") == e["code"], F.lit(e["text"])).otherwise(text)
-        out = F.when(cond, text) if out is None else out.when(cond, text)
-    return out
+def _enum_text() -> Column:
+    """Enum text of int_value from the metric's enum list, else the number."""
+    return F.expr(Q.enum_text())
 
 
 def enum_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,69 +163,38 @@ def enum_info(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Walks(spark, data_dir)
     m = w.matched(["EnumAsInfo"])
     return m.select(*OUT_KEY, F.concat(F.col("metric"), F.lit("_info")).alias("metric"),
-                    F.coalesce(_enum_text(w), F.col("int_value").cast("string")).alias("label_value"),
+                    _enum_text().alias("label_value"),
                     F.lit(1.0).alias("value"))
 
 
-def _state_rows(w: Walks) -> Column:
-    out = None
-    iv = F.col("int_value")
-    for c in w.catalog:
-        entries = c.get("enum_values") or []
-        items = [F.struct(F.lit(e["text"]).alias("s"),
-                          F.when(iv == e["code"], F.lit(1.0)).otherwise(F.lit(0.0)).alias("v"))
-                 for e in entries]
-        codes = [e["code"] for e in entries]
-        extra = F.when(~iv.isin(codes) if codes else F.lit(True),
-                       F.array(F.struct(iv.cast("string").alias("s"), F.lit(1.0).alias("v"))))
-        arr = F.concat(F.array(*items).cast("array<struct<s:string,v:double>>") if items
-                       else F.array().cast("array<struct<s:string,v:double>>"),
-                       F.coalesce(extra, F.array().cast("array<struct<s:string,v:double>>")))
-        cond = (F.col("module") == c["module"]) & (F.col("metric") == c["name"])
-        out = F.when(cond, arr) if out is None else out.when(cond, arr)
-    return out
+def _state_rows() -> Column:
+    """One 0/1 row per named state, plus the current code when it has no name."""
+    return F.expr(Q.state_rows())
 
 
 def enum_state_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enumerated metrics as one 0/1 sample per named state (plus an unknown code)."""
     w = Walks(spark, data_dir)
     m = w.matched(["EnumAsStateSet"]).where(F.col("int_value").isNotNull())
-    return (m.select(*OUT_KEY, "metric", F.explode(_state_rows(w)).alias("x"))
+    return (m.select(*OUT_KEY, "metric", F.explode(_state_rows()).alias("x"))
             .select(*OUT_KEY, F.col("x.s").alias("state"), "metric", F.col("x.v").alias("value")))
 
 
-def _bit_rows(w: Walks) -> Column:
-    out = None
-    b = F.col("bytes_value")
-    for c in w.catalog:
-        items = []
-        for e in c.get("enum_values") or []:
-            bit = int(e["code"])
-            byte = F.conv(F.hex(F.substring(b, bit // 8 + 1, 1)), 16, 10).cast("int")
-            on = (F.length(b) > bit // 8) & ((byte.bitwiseAND(F.lit(128 >> (bit % 8)))) != 0)
-            items.append(F.struct(F.lit(e["text"]).alias("f"),
-                                  F.when(on, F.lit(1.0)).otherwise(F.lit(0.0)).alias("v")))
-        if not items:
-            continue
-        cond = (F.col("module") == c["module"]) & (F.col("metric") == c["name"])
-        arr = F.array(*items)
-        out = F.when(cond, arr) if out is None else out.when(cond, arr)
-    return out
+def _bit_rows() -> Column:
+    """One 0/1 row per named bit; bit 0 is the top bit of byte 0, bits past the end are 0."""
+    return F.expr(Q.bit_rows())
 
 
 def bit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """BITS metrics as one 0/1 sample per named bit (bit 0 = top bit of byte 0)."""
     w = Walks(spark, data_dir)
-    rows = _bit_rows(w)
     m = w.matched(["Bits"]).where(F.col("bytes_value").isNotNull())
-    if rows is None:
-        return m.select(*OUT_KEY, F.lit("").alias("flag"), "metric", F.lit(0.0).alias("value")).limit(0)
-    return (m.select(*OUT_KEY, "metric", F.explode(rows).alias("x"))
+    return (m.select(*OUT_KEY, "metric", F.explode(_bit_rows()).alias("x"))
             .select(*OUT_KEY, F.col("x.f").alias("flag"), "metric", F.col("x.v").alias("value")))
 
 
 def _scaled_time(w: Walks, types: list[str], seconds) -> DataFrame:
-    m = w.with_catalog(w.matched(types), ["scale", "offset", "datetime_pattern"])
+    m = w.matched(types)
     v = seconds(m)
     return (m.withColumn("_s", v.cast("double")).where(F.col("_s").isNotNull())
             .select(*OUT_KEY, "metric", N.apply_scale(F.col("_s"), F.col("scale"), F.col("offset")).alias("value")))
@@ -266,22 +206,15 @@ def date_and_time_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda m: N.date_and_time_seconds(F.col("bytes_value")))
 
 
+def pattern_seconds() -> Column:
+    """Text parsed with the metric's date pattern (strftime translated per metric)."""
+    text = S.utf8_text(F.col("bytes_value"))
+    return F.unix_seconds(F.try_to_timestamp(text, F.col("spark_pattern")))
+
+
 def pattern_time_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text dates parsed with the metric's strftime pattern, as epoch seconds."""
-    w = Walks(spark, data_dir)
-
-    def seconds(m):
-        text = S.utf8_text(F.col("bytes_value"))
-        out = None
-        for c in w.catalog:
-            if c["type"] != "ParseDateAndTime" or not c.get("datetime_pattern"):
-                continue
-            pat = S.strftime_to_spark(c["datetime_pattern"])
-            cond = (F.col("module") == c["module"]) & (F.col("metric") == c["name"])
-            ts = F.unix_seconds(F.try_to_timestamp(text, F.lit(pat)))
-            out = F.when(cond, ts) if out is None else out.when(cond, ts)
-        return F.lit(None) if out is None else out
-    return _scaled_time(w, ["ParseDateAndTime"], seconds)
+    return _scaled_time(Walks(spark, data_dir), ["ParseDateAndTime"], lambda m: pattern_seconds())
 
 
 def ntp_time_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,8 +245,7 @@ def label_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric samples with index, lookup and target identity labels."""
     w = Walks(spark, data_dir)
     sel = w.selected()
-    num = N.index_labels(w.numeric(sel), w.catalog)
-    num = N.lookup_labels(num, sel, w.catalog)
+    num = w.labelled(w.numeric(sel), sel)
     out = target_labels(num, src.read_targets(spark, data_dir))
     return out.select(*OUT_KEY, "metric", N.labels_text(F.col("label_list")).alias("labels"), "value")
 
@@ -395,9 +327,8 @@ def _one(sample: Column, when: Column | None = None) -> Column:
     return arr if when is None else F.when(when, arr).otherwise(F.array().cast(SAMPLE_TYPE))
 
 
-def decode_samples(w: Walks, labelled: DataFrame) -> DataFrame:
+def decode_samples(labelled: DataFrame) -> DataFrame:
     """Dispatch every matched, labelled varbind to the samples of its metric type."""
-    m = w.with_catalog(labelled, ["scale", "offset", "regex_extracts"])
     name = F.col("metric")
     t = F.col("metric_type")
 
@@ -406,39 +337,26 @@ def decode_samples(w: Walks, labelled: DataFrame) -> DataFrame:
     num = N.numeric_value()
     has_label = F.exists(F.col("label_list"), lambda l: l["name"] == name)
     info_name = F.when(has_label, F.lit(None).cast("string")).otherwise(name)
-    regex = _regex_rows(w)
-    states = _state_rows(w)
-    bits = _bit_rows(w)
-    text = S.utf8_text(F.col("bytes_value"))
-    pattern_secs = None
-    for c in w.catalog:
-        if c["type"] == "ParseDateAndTime" and c.get("datetime_pattern"):
-            cond = (F.col("module") == c["module"]) & (name == c["name"])
-            ts = F.unix_seconds(F.try_to_timestamp(text, F.lit(S.strftime_to_spark(c["datetime_pattern"]))))
-            pattern_secs = F.when(cond, ts) if pattern_secs is None else pattern_secs.when(cond, ts)
     dt = N.date_and_time_seconds(F.col("bytes_value"))
     ntp = N.ntp_seconds(F.col("bytes_value"))
+    pat = pattern_seconds()
     has_regex = F.coalesce(F.size("regex_extracts"), F.lit(0)) > 0
     empty = F.array().cast(SAMPLE_TYPE)
-    rx = (F.transform(F.filter(regex, lambda x: x["v"].isNotNull()), lambda x: _sample(x["m"], x["v"]))
-          if regex is not None else empty)
-    st = (F.transform(states, lambda x: _sample(name, x["v"], name, x["s"])) if states is not None else empty)
-    bt = (F.transform(bits, lambda x: _sample(name, x["v"], name, x["f"])) if bits is not None else empty)
+    rx = F.transform(F.filter(_regex_rows(), lambda x: x["v"].isNotNull()), lambda x: _sample(x["m"], x["v"]))
+    st = F.transform(_state_rows(), lambda x: _sample(name, x["v"], name, x["s"]))
+    bt = F.transform(_bit_rows(), lambda x: _sample(name, x["v"], name, x["f"]))
     out = (F.when(t.isin("counter", "gauge", "Float", "Double"), _one(_sample(name, scaled(num)), num.isNotNull()))
-           .when(t.isin("DisplayString", "OctetString", "PhysAddress48") & has_regex, F.coalesce(rx, empty))
+           .when(t.isin("DisplayString", "OctetString", "PhysAddress48") & has_regex, rx)
            .when(t.isin("DisplayString", "OctetString", "PhysAddress48"),
                  _one(_sample(name, F.lit(1.0), info_name, N.string_label_value(t))))
-           .when(t == "EnumAsInfo", _one(_sample(F.concat(name, F.lit("_info")), F.lit(1.0), info_name,
-                                                 F.coalesce(_enum_text(w), F.col("int_value").cast("string")))))
-           .when(t == "EnumAsStateSet", F.when(F.col("int_value").isNotNull(), F.coalesce(st, empty)).otherwise(empty))
-           .when(t == "Bits", F.when(F.col("bytes_value").isNotNull(), F.coalesce(bt, empty)).otherwise(empty))
+           .when(t == "EnumAsInfo", _one(_sample(F.concat(name, F.lit("_info")), F.lit(1.0), info_name, _enum_text())))
+           .when(t == "EnumAsStateSet", F.when(F.col("int_value").isNotNull(), st).otherwise(empty))
+           .when(t == "Bits", F.when(F.col("bytes_value").isNotNull(), bt).otherwise(empty))
            .when(t == "DateAndTime", _one(_sample(name, scaled(dt)), dt.isNotNull()))
            .when(t == "NTPTimeStamp", _one(_sample(name, scaled(ntp)), ntp.isNotNull()))
-           .when(t == "ParseDateAndTime",
-                 _one(_sample(name, scaled(pattern_secs if pattern_secs is not None else F.lit(None))),
-                      (pattern_secs if pattern_secs is not None else F.lit(None)).isNotNull()))
+           .when(t == "ParseDateAndTime", _one(_sample(name, scaled(pat)), pat.isNotNull()))
            .otherwise(empty))
-    e = m.select(*OUT_KEY, "label_list", F.explode(out).alias("s"))
+    e = with_regex_inputs(labelled).select(*OUT_KEY, "label_list", F.explode(out).alias("s"))
     add = N.set_label(F.col("label_list"), F.col("s.lname"), F.col("s.lvalue"), F.array().cast("array<bigint>"))
     return e.select(*OUT_KEY, F.col("s.metric").alias("metric"), F.col("s.value").alias("value"),
                     F.when(F.col("s.lname").isNotNull(), add).otherwise(F.col("label_list")).alias("label_list"))
@@ -452,7 +370,6 @@ def decode_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     w = Walks(spark, data_dir)
     sel = N.dynamic_filter(N.static_filter(w.selected(), w.modules), w.modules)
-    labelled = N.lookup_labels(N.index_labels(w.matched(selected=sel), w.catalog), sel, w.catalog)
-    samples = decode_samples(w, labelled)
+    samples = decode_samples(w.labelled(w.matched(selected=sel), sel))
     out = target_labels(samples, src.read_targets(spark, data_dir))
     return out.select(*OUT_KEY, "metric", N.labels_text(F.col("label_list")).alias("labels"), "value")

@@ -13,8 +13,10 @@ def _arcs(spark, arcs):
 
 
 def _label(spark, arcs, spec):
-    df = _arcs(spark, arcs)
-    text, used = N._index_value(F.col("index_arcs"), F.lit(0), spec)
+    full = {"labelname": "x", "fixed_size": None, "implied": None, "enum_values": None}
+    full.update(spec)
+    df = spark.createDataFrame([(arcs, [full])], f"index_arcs array<bigint>, indexes {N.SPEC_TYPE}")
+    text, used = N.index_value(F.col("index_arcs"), F.lit(0), F.col("indexes")[0])
     return df.select(text, F.size(used)).first()
 
 
@@ -88,8 +90,8 @@ def test_selection_filters_and_lookups(spark):
                 "indexes": [{"labelname": "ifIndex", "type": "gauge"}],
                 "lookups": [{"labels": ["ifIndex"], "labelname": "ifDescr", "oid": "1.3.6.1.2.1.2.2.1.2",
                              "type": "DisplayString"}]}]
-    matched = N.match_metrics(sel, catalog)
-    labelled = N.lookup_labels(N.index_labels(matched, catalog), sel, catalog)
+    matched = N.with_catalog(N.match_metrics(sel, catalog), N.catalog_table(spark, catalog))
+    labelled = N.lookup_labels(N.index_labels(matched), sel, N.lookup_depth(catalog))
     labels = {r["oid"]: r["l"] for r in labelled.select("oid", N.labels_text(F.col("label_list")).alias("l")).collect()}
     assert labels["1.3.6.1.2.1.2.2.1.14.3"] == "ifDescr=uplink-3,ifIndex=3"
 
