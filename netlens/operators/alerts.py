@@ -191,61 +191,71 @@ RULES = [
 RULES_BY_NAME = {r.alertname: r for r in RULES}
 
 
-def parse_labels(text: Column) -> Column:
-    parts = F.filter(F.split(text, ","), lambda p: p != "")
-    return F.transform(parts, lambda p: F.struct(F.substring_index(p, "=", 1).alias("n"),
-                                                 F.regexp_extract(p, "^[^=]*=(.*)$", 1).alias("v")))
+RULE_KEYS = ["alertname", "labels"]
 
 
-def with_pairs(text: Column, pairs: dict[str, str]) -> Column:
-    """Canonical label text with extra pairs set (overwriting same names)."""
-    cur = F.filter(parse_labels(text), lambda l: ~l["n"].isin(list(pairs)))
-    extra = [F.struct(F.lit(k).alias("n"), F.lit(v).alias("v")) for k, v in pairs.items()]
-    allp = F.array_sort(F.concat(cur, F.array(*extra)))
-    return F.array_join(F.transform(allp, lambda l: F.concat(l["n"], F.lit("="), l["v"])), ",")
+def conditions(src: SampleSource, rules=RULES) -> DataFrame:
+    """Every rule's condition vector, tagged with its alert name and hold seconds."""
+    out = None
+    for rule in rules:
+        c = rule.condition(src).select("eval_ts", F.lit(rule.alertname).alias("alertname"), "labels", "value",
+                                       F.lit(rule.hold_s).alias("hold_s"))
+        out = c if out is None else out.unionByName(c)
+    return out
 
 
-def render_template(template: str, labels_text: Column) -> Column:
-    """Fill {{name}} placeholders from the label text; a missing label renders ''."""
-    parts = []
-    rest = template
-    while "{{" in rest:
-        before, _, after = rest.partition("{{")
-        name, _, rest = after.partition("}}")
-        if before:
-            parts.append(F.lit(before))
-        parts.append(TS.label_value(labels_text, name.strip()))
-    if rest:
-        parts.append(F.lit(rest))
-    return F.concat(*parts) if parts else F.lit("")
+def rule_states(src: SampleSource, rules=RULES, carry: DataFrame | None = None) -> DataFrame:
+    """Hold states of all rules in one window pass keyed by (alertname, labels)."""
+    return TS.hold_for(conditions(src, rules), "hold_s", src.ticks, RULE_KEYS, carry)
 
 
-def rule_states(rule: Rule, src: SampleSource, carry: DataFrame | None = None) -> DataFrame:
-    """Hold states of one rule's condition series (labels without alert labels)."""
-    return TS.hold_for(rule.condition(src), rule.hold_s, src.ticks, carry=carry)
+def rules_table(spark, rules=RULES) -> DataFrame:
+    return spark.createDataFrame([(r.alertname, r.severity, r.summary, r.description) for r in rules],
+                                 "alertname string, severity string, summary_t string, description_t string")
 
 
-def evaluate_rule(rule: Rule, src: SampleSource, carry: DataFrame | None = None) -> DataFrame:
-    """Condition, hold states and annotations for one rule."""
-    return annotate(rule, rule_states(rule, src, carry))
+def _placeholders(rules) -> list[str]:
+    names = set()
+    for r in rules:
+        for text in (r.summary, r.description):
+            rest = text
+            while "{{" in rest:
+                _, _, after = rest.partition("{{")
+                name, _, rest = after.partition("}}")
+                names.add(name.strip())
+    return sorted(names)
+
 
+def annotate(states: DataFrame, rules=RULES) -> DataFrame:
+    """Alert labels (condition labels + alertname + severity) and rendered texts.
 
-def annotate(rule: Rule, states: DataFrame) -> DataFrame:
-    return states.select(
-        "eval_ts", F.lit(rule.alertname).alias("alertname"),
-        with_pairs(F.col("labels"), {"alertname": rule.alertname, "severity": rule.severity}).alias("labels"),
-        "value", "state", "active_at", "resolved_at",
-        F.lit(rule.severity).alias("severity"),
-        render_template(rule.summary, F.col("labels")).alias("summary"),
-        render_template(rule.description, F.col("labels")).alias("description"))
+    Rule texts come from a small rules table joined by alert name;
+    {{name}} placeholders take the condition's label value ('' if absent).
+    """
+    spark = states.sparkSession
+    j = states.join(F.broadcast(rules_table(spark, rules)), "alertname")
+    summary, description = F.col("summary_t"), F.col("description_t")
+    for name in _placeholders(rules):
+        value = TS.label_value(F.col("labels"), name)
+        summary = F.replace(summary, F.lit("{{" + name + "}}"), value)
+        description = F.replace(description, F.lit("{{" + name + "}}"), value)
+    pairs = F.filter(F.split(F.col("labels"), ","), lambda p: p != "")
+    extra = F.array(F.concat(F.lit("alertname\u0000"), F.col("alertname")),
+                    F.concat(F.lit("severity\u0000"), F.col("severity")))
+    kept = F.filter(F.transform(pairs, lambda p: F.regexp_replace(p, "^([^=]*)=", "$1\u0000")),
+                    lambda p: ~(p.startswith("alertname\u0000") | p.startswith("severity\u0000")))
+    labels = F.replace(F.array_join(F.array_sort(F.concat(kept, extra)), ","), F.lit("\u0000"), F.lit("="))
+    return j.select("eval_ts", "alertname", labels.alias("labels"), "value", "state", "active_at", "resolved_at",
+                    "severity", summary.alias("summary"), description.alias("description"))
+
+
+def evaluate_rule(rule: Rule, src: SampleSource) -> DataFrame:
+    """Condition, hold states and annotations for one rule."""
+    return evaluate_rules(src, [rule])
 
 
 def evaluate_rules(src: SampleSource, rules=RULES) -> DataFrame:
-    out = None
-    for rule in rules:
-        df = evaluate_rule(rule, src)
-        out = df if out is None else out.unionByName(df)
-    return out
+    return annotate(rule_states(src, rules), rules).select(*ALERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- routing

@@ -143,63 +143,73 @@ def instant_rate(samples: DataFrame, ticks: Ticks = Ticks(), range_s: int = 300)
     return e.select(ticks.ts(F.col("k")).alias("eval_ts"), *SERIES, F.col("_rate").alias("value"))
 
 
-def hold_for(cond: DataFrame, hold_s: int, ticks: Ticks = Ticks(), key: str = "labels",
+def hold_for(cond: DataFrame, hold_s, ticks: Ticks = Ticks(), key="labels",
              carry: DataFrame | None = None) -> DataFrame:
-    """Pending / firing / resolved states of a condition series over ticks.
+    """Pending / firing / resolved states of condition series over ticks.
 
     Gaps and islands: a run is a stretch of consecutive ticks (tick index
     minus row number is constant); firing once t - active_at >= hold; the
-    first tick after a fired run is 'resolved'.  ``carry`` (key, active_at)
-    holds runs still open at the tick before ``ticks.start``, so evaluation
-    can continue across calls (micro-batches) with the same result.
+    first tick after a fired run is 'resolved'.  ``key`` is one column or a
+    list (for example alert name and labels); ``hold_s`` is seconds, or the
+    name of a column holding them.  ``carry`` (keys, active_at) holds runs
+    still open at the tick before ``ticks.start``, so evaluation continues
+    across calls (micro-batches) with the same result.
     """
-    runs = _runs(cond, ticks, key, carry)
-    hold_us = hold_s * 1_000_000
+    keys = [key] if isinstance(key, str) else list(key)
+    hold_col = isinstance(hold_s, str)
+    hold_us = (F.col(hold_s).cast("long") if hold_col else F.lit(int(hold_s))) * F.lit(1_000_000)
+    extra = [hold_s] if hold_col else []
+    runs = _runs(cond, ticks, keys, carry)
     k_us = F.lit(ticks.start_us) + F.col("_k") * F.lit(ticks.step_us)
     elapsed = k_us - F.col("_active_us")
-    active = (runs.withColumn("active_at", F.timestamp_micros("_active_us"))
-              .withColumn("state", F.when(elapsed >= hold_us, F.lit("firing")).otherwise(F.lit("pending")))
-              .withColumn("resolved_at", F.lit(None).cast("timestamp")))
+    active = runs.withColumns({
+        "active_at": F.timestamp_micros("_active_us"),
+        "state": F.when(elapsed >= hold_us, F.lit("firing")).otherwise(F.lit("pending")),
+        "resolved_at": F.lit(None).cast("timestamp")})
     last_us = F.lit(ticks.start_us) + F.col("_last") * F.lit(ticks.step_us)
     fired = last_us - F.col("_active_us") >= hold_us
+    nxt = ticks.ts(F.col("_last") + 1)
     ends = (runs.where((F.col("_k") == F.col("_last")) & fired & (F.col("_last") + 1 < ticks.count))
-            .select(key, ticks.ts(F.col("_last") + 1).alias("eval_ts"), F.lit(None).cast("double").alias("value"),
+            .select(*keys, *extra, nxt.alias("eval_ts"), F.lit(None).cast("double").alias("value"),
                     F.lit("resolved").alias("state"), F.timestamp_micros("_active_us").alias("active_at"),
-                    ticks.ts(F.col("_last") + 1).alias("resolved_at")))
-    cols = ["eval_ts", key, "value", "state", "active_at", "resolved_at"]
+                    nxt.alias("resolved_at")))
+    cols = ["eval_ts", *keys, "value", "state", "active_at", "resolved_at", *extra]
     out = active.select(*cols).unionByName(ends.select(*cols))
     if carry is not None:
         prev_us = F.lit(ticks.start_us - ticks.step_us)
-        c = carry.select(key, F.unix_micros("active_at").alias("_active_us"))
-        broken = c.join(cond.where(F.col("eval_ts") == ticks.ts(F.lit(0))).select(key), key, "left_anti")
+        first = ticks.ts(F.lit(0))
+        c = carry.withColumn("_active_us", F.unix_micros("active_at"))
+        broken = c.join(cond.where(F.col("eval_ts") == first).select(*keys), keys, "left_anti")
         broken = broken.where(prev_us - F.col("_active_us") >= hold_us).select(
-            key, ticks.ts(F.lit(0)).alias("eval_ts"), F.lit(None).cast("double").alias("value"),
+            *keys, *extra, first.alias("eval_ts"), F.lit(None).cast("double").alias("value"),
             F.lit("resolved").alias("state"), F.timestamp_micros("_active_us").alias("active_at"),
-            ticks.ts(F.lit(0)).alias("resolved_at"))
+            first.alias("resolved_at"))
         out = out.unionByName(broken.select(*cols))
     return out
 
 
-def _runs(cond: DataFrame, ticks: Ticks, key: str, carry: DataFrame | None) -> DataFrame:
+def _runs(cond: DataFrame, ticks: Ticks, keys: list[str], carry: DataFrame | None) -> DataFrame:
     k = ((F.unix_micros("eval_ts") - F.lit(ticks.start_us)) / F.lit(ticks.step_us)).cast("long")
     c = cond.withColumn("_k", k)
-    w = Window.partitionBy(key).orderBy("_k")
+    w = Window.partitionBy(*keys).orderBy("_k")
     c = c.withColumn("_run", F.col("_k") - F.row_number().over(w))
-    wr = Window.partitionBy(key, "_run")
-    c = c.withColumn("_first", F.min("_k").over(wr)).withColumn("_last", F.max("_k").over(wr))
+    wr = Window.partitionBy(*keys, "_run")
+    c = c.withColumns({"_first": F.min("_k").over(wr), "_last": F.max("_k").over(wr)})
     first_us = F.lit(ticks.start_us) + F.col("_first") * F.lit(ticks.step_us)
     if carry is None:
         return c.withColumn("_active_us", first_us)
-    cc = carry.select(F.col(key).alias("_ck"), F.unix_micros("active_at").alias("_carry_us"))
-    j = c.join(cc, (c[key] == cc["_ck"]) & (c["_first"] == 0), "left")
-    return j.withColumn("_active_us", F.coalesce(F.col("_carry_us"), first_us)).drop("_ck", "_carry_us")
+    cc = carry.select(*keys, F.unix_micros("active_at").alias("_carry_us"), F.lit(0).cast("long").alias("_first"))
+    j = c.join(cc, keys + ["_first"], "left")
+    return j.withColumn("_active_us", F.coalesce(F.col("_carry_us"), first_us)).drop("_carry_us")
 
 
-def open_runs(states: DataFrame, ticks: Ticks, key: str = "labels") -> DataFrame:
+def open_runs(states: DataFrame, ticks: Ticks, key="labels") -> DataFrame:
     """Runs still active at the last tick: the carry for the next range."""
+    keys = [key] if isinstance(key, str) else list(key)
     last = ticks.ts(F.lit(ticks.count - 1))
+    rest = [c for c in states.columns if c not in ("eval_ts", "value", "state", "active_at", "resolved_at", *keys)]
     return states.where((F.col("eval_ts") == last) & F.col("state").isin("pending", "firing")) \
-        .select(key, "active_at")
+        .select(*keys, "active_at", *rest)
 
 
 def ieee_divide(a: Column, b: Column) -> Column:

@@ -31,7 +31,7 @@ SCHEMAS = {
                             T.StructField("resolved_at", T.TimestampType()), T.StructField("severity", T.StringType()),
                             T.StructField("summary", T.StringType()), T.StructField("description", T.StringType())]),
     "runs": T.StructType([T.StructField("alertname", T.StringType()), T.StructField("labels", T.StringType()),
-                          T.StructField("active_at", T.TimestampType())]),
+                          T.StructField("active_at", T.TimestampType()), T.StructField("hold_s", T.IntegerType())]),
     "progress": T.StructType([T.StructField("max_ts", T.TimestampType()), T.StructField("final_k", T.LongType())]),
 }
 
@@ -74,13 +74,9 @@ class AlertStream:
         samples = (samples.where((F.unix_micros("ts") > lo_us) & (F.unix_micros("ts") <= hi_us)).drop("epoch")
                    .dropDuplicates(["metric", "labels", "ts", "value"]))
         src = A.SampleSource(samples, sub)
-        rows, runs = None, None
-        for rule in self.rules:
-            states = A.rule_states(rule, src, carry.where(F.col("alertname") == rule.alertname).drop("alertname"))
-            r = A.annotate(rule, states)
-            o = TS.open_runs(states, sub).withColumn("alertname", F.lit(rule.alertname))
-            rows = r if rows is None else rows.unionByName(r)
-            runs = o if runs is None else runs.unionByName(o)
+        states = A.rule_states(src, self.rules, carry).persist()
+        rows = A.annotate(states, self.rules).select(*A.ALERT_COLUMNS)
+        runs = TS.open_runs(states, sub, A.RULE_KEYS)
         return rows, runs
 
     def process(self, batch: DataFrame, epoch: int) -> None:
