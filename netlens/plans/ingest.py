@@ -59,3 +59,9 @@ def stream_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream: backward cursor moves, invalid values and the latest valid instant."""
     return I.cursor_audit(read_cursor_updates(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+STREAM_CURSORS_SQL = """
+SELECT stream, arg_max(last_ingested_iso, seq) AS last_ingested_iso, count(*) AS updates
+FROM cursor_updates GROUP BY stream"""

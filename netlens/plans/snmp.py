@@ -373,3 +373,63 @@ def decode_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = decode_samples(w.labelled(w.matched(selected=sel), sel))
     out = target_labels(samples, src.read_targets(spark, data_dir))
     return out.select(*OUT_KEY, "metric", N.labels_text(F.col("label_list")).alias("labels"), "value")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+_SELECTED_CTE = """
+WITH m AS (
+  SELECT module, unnest(walk) AS p, 'walk' AS kind FROM snmp_modules
+  UNION ALL SELECT module, unnest("get") AS p, 'get' AS kind FROM snmp_modules),
+v AS (SELECT * FROM varbinds WHERE wire_type NOT IN ('NoSuchObject', 'NoSuchInstance', 'EndOfMibView')),
+hit AS (
+  SELECT DISTINCT v.* FROM v JOIN m ON v.module = m.module
+   AND (v.oid = m.p OR (m.kind = 'walk' AND starts_with(v.oid, m.p || '.')))),
+sel AS (
+  SELECT * FROM hit
+  QUALIFY row_number() OVER (PARTITION BY target, module, scrape_ts, oid ORDER BY seq DESC) = 1)"""
+
+SELECT_MODULE_OIDS_SQL = _SELECTED_CTE + """
+SELECT target, module, scrape_ts, oid, seq, wire_type FROM sel"""
+
+_MATCHED_CTE = _SELECTED_CTE + """,
+cat AS (SELECT DISTINCT ON (module, name) module, name, oid AS coid, type, scale, "offset" FROM metric_catalog),
+mm AS (
+  SELECT sel.*, cat.name AS metric, cat.type AS metric_type, cat.coid, cat.scale, cat."offset" AS off
+  FROM sel JOIN cat ON sel.module = cat.module AND (sel.oid = cat.coid OR starts_with(sel.oid, cat.coid || '.'))
+  QUALIFY row_number() OVER (PARTITION BY sel.target, sel.module, sel.scrape_ts, sel.oid
+                             ORDER BY len(string_split(cat.coid, '.'))) = 1)"""
+
+MATCH_METRICS_SQL = _MATCHED_CTE + """
+SELECT target, module, scrape_ts, oid, metric, metric_type,
+  CASE WHEN oid = coid THEN []::BIGINT[]
+       ELSE CAST(string_split(substr(oid, length(coid) + 2), '.') AS BIGINT[]) END AS index_arcs
+FROM mm"""
+
+NUMERIC_SAMPLES_SQL = _MATCHED_CTE + """,
+num AS (
+  SELECT *, coalesce(CAST(CASE WHEN wire_type = 'Counter64' THEN int_value % 9007199254740992 ELSE int_value END
+                          AS DOUBLE), float_value) AS v0
+  FROM mm WHERE metric_type IN ('counter', 'gauge', 'Float', 'Double'))
+SELECT target, module, scrape_ts, oid, metric,
+  CASE WHEN off IS NOT NULL AND off <> 0
+       THEN (CASE WHEN scale IS NOT NULL AND scale <> 0 THEN v0 * scale ELSE v0 END) + off
+       ELSE (CASE WHEN scale IS NOT NULL AND scale <> 0 THEN v0 * scale ELSE v0 END) END AS value
+FROM num WHERE v0 IS NOT NULL"""
+
+SCRAPE_HEALTH_SQL = """
+WITH s AS (SELECT DISTINCT ON (target, module, scrape_ts) * FROM scrapes),
+n AS (SELECT target, module, scrape_ts, count(*) AS c FROM varbinds GROUP BY target, module, scrape_ts)
+SELECT s.target, s.module, s.scrape_ts, t.job, CASE WHEN s.ok THEN 1 ELSE 0 END AS up,
+       coalesce(n.c, 0) AS varbinds, s.walk_seconds, s.total_seconds, s.packets, s.retries
+FROM s LEFT JOIN n USING (target, module, scrape_ts) LEFT JOIN snmp_targets t ON t.target = s.target"""
+
+OVERRIDE_METRICS_SQL = """
+WITH c AS (SELECT DISTINCT ON (module, name) * FROM metric_catalog)
+SELECT module,
+  regexp_replace(CASE WHEN name = 'sysUpTime' THEN 'sys-up.time' ELSE name END, '[^a-zA-Z0-9_]', '_', 'g') AS name,
+  oid,
+  CASE WHEN name = 'envInletTemp' THEN 'gauge' WHEN name = 'ifOperStatus' THEN 'EnumAsInfo' ELSE type END AS type,
+  help,
+  CASE WHEN name = 'envInletTemp' THEN 0.01 ELSE scale END AS scale,
+  CASE WHEN name = 'envInletTemp' THEN -1.0 ELSE "offset" END AS "offset"
+FROM c WHERE name <> 'ifPhysAddress'"""
