@@ -16,7 +16,7 @@ OUT = A.ALERT_COLUMNS
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples with canonical series labels; exact repeats collapse."""
     apply_job_settings(spark)
-    return TS.normalize_samples(read_table(spark, data_dir, "samples"))
+    return TS.normalize_samples(read_table(spark, data_dir, "samples", spread_rows=True))
 
 
 def source(spark: SparkSession, data_dir: str, start: str = TS.DEFAULT_START,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,13 @@ def log_features(logs: DataFrame) -> DataFrame:
 
 
 def vectors_with_context(logs: DataFrame) -> DataFrame:
-    """Per-hour 2-D PCA vectors carrying log_id and the report context."""
+    """Per-hour 2-D PCA vectors carrying log_id and the report context.
+
+    The parsed features feed two passes (covariances, then projection), so
+    they are persisted once rather than parsing every payload twice.
+    """
     feats = log_features(logs).select("log_id", "hour_start", *A.FEATURES, *CONTEXT)
-    return A.hourly_pca(feats)
+    return A.hourly_pca(feats.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def hourly_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

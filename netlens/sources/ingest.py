@@ -16,7 +16,7 @@ BATCH_SCHEMA = T.StructType([
 
 
 def read_ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ingest_batches").select(
+    return read_table(spark, data_dir, "ingest_batches", spread_rows=True).select(
         *[F.col(f.name).cast(f.dataType) for f in BATCH_SCHEMA.fields])
 
 

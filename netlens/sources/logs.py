@@ -29,7 +29,7 @@ def scan_log_index(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     connector can stand in for Parquet.
     """
     if fmt == "parquet" and path is None:
-        df = read_table(spark, data_dir, "log_index")
+        df = read_table(spark, data_dir, "log_index", spread_rows=True)
     else:
         df = spark.read.format(fmt).options(**(options or {})).load(path or data_dir)
     cols = []
@@ -45,7 +45,7 @@ def scan_log_index(spark: SparkSession, data_dir: str, fmt: str = "parquet",
 
 def read_log_datagrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw syslog datagrams with the declared schema."""
-    df = read_table(spark, data_dir, "log_datagrams")
+    df = read_table(spark, data_dir, "log_datagrams", spread_rows=True)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DATAGRAM_SCHEMA.fields])
 
 

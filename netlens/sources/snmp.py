@@ -17,7 +17,7 @@ WALK_TAGS = {"2": "Integer", "4": "OctetString", "5": "Null", "6": "ObjectIdenti
 
 
 def read_varbinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "varbinds").select(*VARBIND_COLUMNS)
+    return read_table(spark, data_dir, "varbinds", spread_rows=True).select(*VARBIND_COLUMNS)
 
 
 def read_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
