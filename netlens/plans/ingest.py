@@ -51,6 +51,20 @@ def hourly_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("documents"), F.countDistinct("batch_id").alias("batches")))
 
 
+def ingest_into(spark: SparkSession, batches: DataFrame, state_root: str) -> DataFrame:
+    """Ingest new batches against durable state kept under ``state_root``.
+
+    Keys written by earlier runs stay seen, so a replayed or repeated
+    document is skipped across runs; returns the receipts of this run.
+    """
+    from netlens.streaming.ingest import IngestStream
+
+    job = IngestStream(spark, state_root, lateness_s=0)
+    epoch = job.next_epoch()
+    job.process(batches, epoch)
+    return job.state.read("receipts").where(F.col("epoch") == epoch).drop("epoch", "arrival_ts")
+
+
 def stream_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last written cursor value per stream name."""
     return I.last_cursor(read_cursor_updates(spark, data_dir))

@@ -52,7 +52,7 @@ def export_snapshot(logs: DataFrame, base: str, now: str) -> str:
     return target
 
 
-def land_documents(written: DataFrame, path: str) -> None:
+def land_documents(written: DataFrame, path: str, mode: str = "append") -> None:
     """Land written NDJSON lines unchanged under year/month/day/hour of UTC arrival.
 
     Only lines that were written are landed, so a batch with nothing new
@@ -61,7 +61,7 @@ def land_documents(written: DataFrame, path: str) -> None:
     loc = F.split(F.col("location"), "/")
     (written.select(F.col("line").alias("value"), loc[0].alias("year"), loc[1].alias("month"),
                     loc[2].alias("day"), loc[3].alias("hour"))
-     .write.mode("append").partitionBy("year", "month", "day", "hour").text(path))
+     .write.mode(mode).partitionBy("year", "month", "day", "hour").text(path))
 
 
 def write_ecs_csv(rows: DataFrame, path: str) -> None:

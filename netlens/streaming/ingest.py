@@ -6,7 +6,8 @@ pending table.  Finalising runs the batch ingest operators over the ready
 batches against the durable set of keys already written, lands the new
 lines and records receipts.  All state is epoch-keyed (see
 ``netlens.streaming.common``), so replays are idempotent and keys never
-expire.
+expire.  Landed lines are written as NDJSON text under
+``landing/epoch=<id>/year=/month=/day=/hour=`` of the UTC arrival time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netlens.operators import ingest as I
+from netlens.sinks.files import land_documents
 from netlens.session import apply_job_settings
 from netlens.streaming.common import EpochTables
 
@@ -82,6 +84,12 @@ class IngestStream:
         self.state.write("receipts", new_receipts, epoch)
         self.state.write("seen", written, epoch)
         self.state.write("landed", written, epoch)
+        land_documents(self.state.read("landed").where(F.col("epoch") == epoch),
+                       f"{self.state.root}/landing/epoch={epoch}", mode="overwrite")
+
+    def next_epoch(self) -> int:
+        last = self.state.read("pending").agg(F.max("epoch")).first()[0]
+        return 0 if last is None else int(last) + 1
 
     def receipts(self, include_waiting: bool = True) -> DataFrame:
         """Finalised receipts; with ``include_waiting`` the batches still waiting

@@ -102,3 +102,21 @@ def test_cursor_audit(spark):
     assert got["t"] == (1, 1, 0)
     last = {r["stream"]: r["last_ingested_iso"] for r in I.last_cursor(df).collect()}
     assert last == {"s": "2026-02-02T09:30:00+06:00", "t": "2026-02-30T00:00:00"}
+
+
+def test_seen_keys_survive_runs(spark, scratch):
+    import os
+    from netlens.plans.ingest import ingest_into
+    t0 = datetime(2026, 2, 2, 10, 0)
+    first = spark.createDataFrame([(1, t0, '{"_index":"ix","_id":"a","_source":{}}')],
+                                  "batch_id long, arrival_ts timestamp, body string")
+    again = spark.createDataFrame([(2, t0 + timedelta(hours=1), '{"_index":"ix","_id":"a","_source":{"x":1}}\n'
+                                                                  '{"_index":"ix","_id":"b","_source":{}}')],
+                                  "batch_id long, arrival_ts timestamp, body string")
+    root = os.path.join(scratch, "state")
+    r1 = ingest_into(spark, first, root).collect()[0]
+    r2 = ingest_into(spark, again, root).collect()[0]
+    assert (r1["written"], r1["skipped"]) == (1, 0)
+    assert (r2["written"], r2["skipped"], r2["location"]) == (1, 1, "2026/02/02/11")
+    landed = spark.read.text(os.path.join(root, "landing"))
+    assert landed.count() == 2
