@@ -172,7 +172,9 @@ def hourly_kmeans(points: DataFrame, k: int = 3, seed: int = 42, max_iter: int =
     Each iteration is one pass over the (cached) points: assign, then a
     partial-aggregated average per (group, cluster).  The new centres, k
     rows per group, come back to the driver as model parameters, which
-    keeps the lineage short.  Returns (assigned points, centres).
+    keeps the lineage short.  Iteration stops when no centre moves more
+    than ``tol`` relative to the coordinates' magnitude.  Returns
+    (assigned points, centres).
     """
     spark = points.sparkSession
     pts = points.select("log_id", by, "pca_x", "pca_y").persist()
@@ -199,13 +201,15 @@ def hourly_kmeans(points: DataFrame, k: int = 3, seed: int = 42, max_iter: int =
         new = {key: list(cs) for key, cs in centres.items()}
         for r in means:
             new[r[by]][r["cluster"]] = (r["mx"], r["my"])
-        shift = 0.0
+        shift, scale = 0.0, 1.0
         for key, cs in new.items():
             for (a, b), (c, d) in zip(cs, centres[key]):
                 shift = max(shift, math.hypot(a - c, b - d))
+                scale = max(scale, abs(a), abs(b))
         centres = new
-        if shift <= tol:
+        if shift <= tol * scale:
             break
+    pts.unpersist()
     final = to_df(centres)
     return nearest_centre(points, final, k, by), final
 
