@@ -149,19 +149,30 @@ def fixed_centres(points: DataFrame, centres: list[tuple[float, float]]) -> Data
 
 
 def _initial_centres(points: DataFrame, k: int, seed: int, by: str) -> DataFrame:
-    """Seeded farthest-first start: a hash-chosen first point, then the farthest."""
+    """Seeded farthest-first start: a hash-chosen first point, then the farthest.
+
+    Each step's centres (one row per group) are brought back as model
+    parameters before the next step, so no step re-derives the previous ones.
+    """
+    spark = points.sparkSession
     pt = F.struct(F.col("pca_x").alias("x"), F.col("pca_y").alias("y"))
-    first = points.groupBy(by).agg(F.min_by(pt, F.xxhash64(F.col("log_id"), F.lit(seed))).alias("p0"))
-    cents = first.select(by, F.col("p0.x").alias("cx0"), F.col("p0.y").alias("cy0"))
+    rank = F.xxhash64(F.col("log_id"), F.lit(seed))
+    key_type = points.schema[by].dataType
+    first = points.groupBy(by).agg(F.min_by(pt, rank).alias("p0")) \
+        .select(by, F.col("p0.x").alias("cx0"), F.col("p0.y").alias("cy0"))
+    cents = first
     for c in range(1, k):
-        j = points.join(cents, by)
+        rows = [tuple(r) for r in cents.collect()]
+        fields = [T.StructField(by, key_type)] + [T.StructField(f"c{a}{i}", T.DoubleType())
+                                                  for i in range(c) for a in "xy"]
+        known = spark.createDataFrame(rows, T.StructType(fields))
+        j = points.join(known, by)
         mind = None
         for i in range(c):
             d = _sqdist(F.col("pca_x"), F.col("pca_y"), F.col(f"cx{i}"), F.col(f"cy{i}"))
             mind = d if mind is None else F.least(mind, d)
-        far = (j.groupBy(by)
-               .agg(F.max_by(pt, F.struct(mind, -F.xxhash64(F.col("log_id"), F.lit(seed)))).alias("p")))
-        cents = cents.join(far.select(by, F.col("p.x").alias(f"cx{c}"), F.col("p.y").alias(f"cy{c}")), by)
+        far = j.groupBy(by).agg(F.max_by(pt, F.struct(mind, -rank)).alias("p"))
+        cents = known.join(far.select(by, F.col("p.x").alias(f"cx{c}"), F.col("p.y").alias(f"cy{c}")), by)
     return cents
 
 
