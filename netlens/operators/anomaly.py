@@ -122,16 +122,12 @@ def assign_nearest(df: DataFrame, k: int) -> DataFrame:
 
     Adds ``cluster`` and ``distance`` (Euclidean) and drops the centre columns.
     """
-    best_c = F.lit(0)
-    best_d = _sqdist(F.col("pca_x"), F.col("pca_y"), F.col("cx0"), F.col("cy0"))
-    for c in range(1, k):
-        d = _sqdist(F.col("pca_x"), F.col("pca_y"), F.col(f"cx{c}"), F.col(f"cy{c}"))
-        closer = d.isNotNull() & (best_d.isNull() | (d < best_d))
-        best_c = F.when(closer, F.lit(c)).otherwise(best_c)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return (df.withColumn("cluster", best_c.cast("int"))
-            .withColumn("distance", F.sqrt(best_d))
-            .drop(*[f"cx{c}" for c in range(k)], *[f"cy{c}" for c in range(k)]))
+    d = F.array(*[_sqdist(F.col("pca_x"), F.col("pca_y"), F.col(f"cx{c}"), F.col(f"cy{c}")) for c in range(k)])
+    out = (df.withColumn("_d", d)
+           .withColumn("_best", F.array_min("_d"))
+           .withColumn("cluster", (F.array_position(F.col("_d"), F.col("_best")) - 1).cast("int"))
+           .withColumn("distance", F.sqrt("_best")))
+    return out.drop("_d", "_best", *[f"cx{c}" for c in range(k)], *[f"cy{c}" for c in range(k)])
 
 
 def nearest_centre(points: DataFrame, centres: DataFrame, k: int, by: str = "hour_start") -> DataFrame:
