@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netlens.operators import timeseries as TS
+from netlens.sources.tables import partitions_for
 
 ALERT_COLUMNS = ["eval_ts", "alertname", "labels", "value", "state", "active_at", "resolved_at",
                  "severity", "summary", "description"]
@@ -31,7 +32,7 @@ class SampleSource:
     """
 
     def __init__(self, samples: DataFrame, ticks: TS.Ticks = TS.Ticks()):
-        self.samples = samples.repartition("labels")
+        self.samples = samples.repartition(partitions_for(samples), "labels")
         self.ticks = ticks
         self._cache: dict = {}
 
