@@ -300,27 +300,6 @@ def set_label(labels: Column, name: Column, value: Column, arcs: Column) -> Colu
                                            arcs.alias("arcs"))).cast(LABEL_TYPE))
 
 
-def remove_label(labels: Column, name: Column) -> Column:
-    return F.filter(labels, lambda l: l["name"] != name)
-
-
-def render_lookup(typ: Column) -> Column:
-    """Text of a looked-up reply by the lookup's declared type."""
-    b = F.col("_lb")
-    return (F.when(typ == "DisplayString", S.utf8_text(b))
-            .when(typ == "OctetString", S.octet_hex(b))
-            .when(typ == "PhysAddress48", S.mac_text(b))
-            .when(F.col("_li").isNotNull(), F.col("_li").cast("string"))
-            .when(b.isNotNull(), S.utf8_text(b))
-            .when(F.col("_lt").isNotNull(), F.regexp_replace(F.col("_lt"), r"^\.", ""))
-            .otherwise(S.float_text(F.col("_lf"))))
-
-
-def _label_arcs(labels: Column, name: Column) -> Column:
-    found = F.get(F.filter(labels, lambda l: l["name"] == name), 0)["arcs"]
-    return F.coalesce(found, F.array().cast("array<bigint>"))
-
-
 def lookup_labels(labelled: DataFrame, selected: DataFrame, depth: int) -> DataFrame:
     """Apply each metric's lookups in order, one equi-join per lookup position.
 

@@ -81,11 +81,13 @@ class IngestStream:
         cutoff = F.lit(newest) - F.make_dt_interval(secs=F.lit(self.lateness_s))
         ready = waiting.where(F.col("arrival_ts") <= cutoff)
         new_receipts, written = finalize(ready, self.state.read("seen", epoch).select("_index", "_id"))
+        written = written.persist()
         self.state.write("receipts", new_receipts, epoch)
         self.state.write("seen", written, epoch)
         self.state.write("landed", written, epoch)
         land_documents(self.state.read("landed").where(F.col("epoch") == epoch),
                        f"{self.state.root}/landing/epoch={epoch}", mode="overwrite")
+        written.unpersist()
 
     def next_epoch(self) -> int:
         last = self.state.read("pending").agg(F.max("epoch")).first()[0]

@@ -83,3 +83,10 @@ def test_repair_host(spark):
                                 (4, "{fe80::1, null}"), (5, None)], "log_id long, host string")
     got = {r["log_id"]: r["host_json"] for r in L.repair_host(df).collect()}
     assert got == {1: '{"ip_address":"10.0.0.1"}', 2: '{"ip_address":"1.2.3.4"}', 3: "{}", 4: None, 5: None}
+
+
+def test_drop_incomplete(spark):
+    df = spark.createDataFrame([(1, "r", "e", "", 1, 2, True), (2, None, "e", "", 1, 2, True)],
+                               "log_id long, router_id string, event_type string, peer_ip string, "
+                               "severity_score int, message_length int, has_keyword_error boolean")
+    assert [r["log_id"] for r in L.drop_incomplete(df).collect()] == [1]

@@ -67,3 +67,20 @@ def test_landing_by_hour(spark, scratch):
     files.land_documents(df, os.path.join(scratch, "land"))
     back = spark.read.text(os.path.join(scratch, "land"))
     assert back.where(F.col("hour") == 10).count() == 1
+
+
+def test_csv_sink_and_line_reader(spark, scratch):
+    # made-up flat log rows, one message with an embedded newline
+    rows = spark.createDataFrame([("2026-02-02T10:00:00Z", "r1", "line one\nline two")],
+                                 "`@timestamp` string, `host.name` string, message string")
+    out = os.path.join(scratch, "csv")
+    files.write_ecs_csv(rows, out)
+    back = spark.read.option("header", True).csv(out).collect()
+    assert back[0]["message"] == "line one line two"
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "a.log"), "w") as fh:
+        fh.write('{"hostname":"r1"}\nplain\n')
+    from netlens.sources.logs import read_log_lines
+    got = read_log_lines(spark, raw, "cisco_logs").collect()
+    assert sorted(r["message"] for r in got) == ["plain", '{"hostname":"r1"}'] and {r["type"] for r in got} == {"cisco_logs"}

@@ -110,3 +110,14 @@ def test_rules_fire_and_route(spark):
     assert routed == {"CPUUtilizationHigh": "prometheus-agent", "SNMPDown": "orchestrator-agent"}
     groups = A.group(A.route(alerts)).collect()
     assert all(g["n_firing"] == len(g["firing"]) for g in groups)
+
+
+def test_or_and_sum_by(spark):
+    a = spark.createDataFrame([(T0, "i=1", 1.0)], "eval_ts timestamp, labels string, value double")
+    b = spark.createDataFrame([(T0, "i=1", 9.0), (T0, "i=2", 2.0)], "eval_ts timestamp, labels string, value double")
+    got = {r["labels"]: r["value"] for r in TS.vector_or(a, b).collect()}
+    assert got == {"i=1": 1.0, "i=2": 2.0}
+    v = spark.createDataFrame([(T0, "instance=a,job=x", 1.0), (T0, "instance=a,job=y", 2.0), (T0, "job=z", 4.0)],
+                              "eval_ts timestamp, labels string, value double")
+    sums = {r["labels"]: r["value"] for r in TS.sum_by(v, "instance").collect()}
+    assert sums == {"instance=a": 3.0, "": 4.0}
