@@ -84,6 +84,17 @@ def normalize_samples(samples: DataFrame) -> DataFrame:
             .dropDuplicates(["metric", "labels", "ts", "value"]))
 
 
+def select_series(samples: DataFrame, metric: str, equal: dict | None = None,
+                  matches: dict | None = None) -> DataFrame:
+    """Series of one metric whose labels equal given values or fully match regexes."""
+    out = samples.where(F.col("metric") == metric)
+    for name, value in (equal or {}).items():
+        out = out.where(label_value(F.col("labels"), name) == value)
+    for name, pattern in (matches or {}).items():
+        out = out.where(label_value(F.col("labels"), name).rlike(f"^(?:{pattern})$"))
+    return out
+
+
 def _one_per_ts(samples: DataFrame) -> DataFrame:
     """Samples sharing a timestamp in one series collapse to the largest value."""
     return samples.groupBy("metric", "labels", "ts").agg(F.max("value").alias("value"))

@@ -18,7 +18,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, de-duplicate and land every batch; one receipt per batch.
 
-    ``netlens.sinks.files.land_documents`` writes the landed lines.
+    ``netlens.sinks.files.write_raw_batches`` writes the landed lines.
     """
     apply_job_settings(spark)
     batches = read_ingest_batches(spark, data_dir)

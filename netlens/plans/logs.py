@@ -38,15 +38,25 @@ def _time_slice(logs: DataFrame, start, end) -> DataFrame:
             .where((t >= ts_literal(start)) & (t < ts_literal(end))))
 
 
-def parsed_hour(logs: DataFrame, now: str = DEFAULT_NOW, zone: str = LOCAL_ZONE) -> DataFrame:
+def previous_hour_slice(logs: DataFrame, now: str = DEFAULT_NOW, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Indexed logs of the last complete ``zone`` hour ending by ``now``, labelled with
+    the hour's local day and 'HH-HH' window."""
     start, end, day, label = last_complete_local_hour(now, zone)
-    sliced = _time_slice(logs, start, end)
-    parsed = L.fill_missing(L.parse_index_logs(sliced))
-    return (parsed.select(*PARSED_COLUMNS)
-            .withColumn("day", F.lit(day))
+    return (_time_slice(logs, start, end).withColumn("day", F.lit(day))
             .withColumn("hour_window", F.lit(label)))
 
 
+def trailing_slice(logs: DataFrame, now: str, span_seconds: int = 60) -> DataFrame:
+    """Indexed logs of [now - span, now)."""
+    end = parse_utc(now)
+    return _time_slice(logs, end - timedelta(seconds=span_seconds), end)
+
+
+def parsed_hour(logs: DataFrame, now: str = DEFAULT_NOW, zone: str = LOCAL_ZONE) -> DataFrame:
+    parsed = L.fill_missing(L.parse_index_logs(previous_hour_slice(logs, now, zone)))
+    return parsed.select(*PARSED_COLUMNS, "day", "hour_window")
+
+
 def hourly_parsed_logs(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
     """The last complete local hour of indexed logs, parsed into model inputs.
 
@@ -115,10 +125,8 @@ def export_recent_logs(spark: SparkSession, data_dir: str, now: str = DEFAULT_EX
     with ``now`` as yyyyMMdd_HHmmss.
     """
     apply_job_settings(spark)
-    end = parse_utc(now)
-    start = end - timedelta(seconds=span_seconds)
     logs = scan_log_index(spark, data_dir)
-    return _time_slice(logs, start, end).select(*logs.columns)
+    return trailing_slice(logs, now, span_seconds).select(*logs.columns)
 
 
 def repair_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +149,7 @@ def normalized_datagrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw datagrams normalised into ECS-style records.
 
-    ``netlens.sinks.files.append_log_index`` appends them to a log index folder.
+    ``netlens.sinks.files.write_log_index`` appends them to a log index folder.
     """
     return normalized_datagrams(spark, data_dir).select(*NORMALIZED_COLUMNS)
 
@@ -207,7 +215,7 @@ def replay_records(datagrams: DataFrame, now: str = DEFAULT_REPLAY_NOW) -> DataF
 def replay_log_records(spark: SparkSession, data_dir: str, now: str = DEFAULT_REPLAY_NOW) -> DataFrame:
     """Datagram JSON records repaired for replay.
 
-    ``netlens.sinks.files.append_message_lines`` appends each msg as one text line.
+    ``netlens.sinks.files.write_message_text`` appends each msg as one text line.
     """
     apply_job_settings(spark)
     return replay_records(read_log_datagrams(spark, data_dir), now)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from netlens.functions.timefmt import parse_utc
 
 
-def append_log_index(logs: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
+def write_log_index(logs: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Append normalised logs to a log index (Parquet folder or any format option)."""
     logs.write.mode("append").format(fmt).options(**(options or {})).save(path)
 
@@ -52,7 +52,7 @@ def export_snapshot(logs: DataFrame, base: str, now: str) -> str:
     return target
 
 
-def land_documents(written: DataFrame, path: str, mode: str = "append") -> None:
+def write_raw_batches(written: DataFrame, path: str, mode: str = "append") -> None:
     """Land written NDJSON lines unchanged under year/month/day/hour of UTC arrival.
 
     Only lines that were written are landed, so a batch with nothing new
@@ -70,7 +70,7 @@ def write_ecs_csv(rows: DataFrame, path: str) -> None:
     out.write.mode("append").option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
 
 
-def append_message_lines(records: DataFrame, path: str, column: str = "msg") -> None:
+def write_message_text(records: DataFrame, path: str, column: str = "msg") -> None:
     """Append each record's message as one text line."""
     records.select(F.coalesce(F.col(column), F.lit("")).alias("value")).write.mode("append").text(path)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netlens.operators import ingest as I
-from netlens.sinks.files import land_documents
+from netlens.sinks.files import write_raw_batches
 from netlens.session import apply_job_settings
 from netlens.streaming.common import EpochTables
 
@@ -85,7 +85,7 @@ class IngestStream:
         self.state.write("receipts", new_receipts, epoch)
         self.state.write("seen", written, epoch)
         self.state.write("landed", written, epoch)
-        land_documents(self.state.read("landed").where(F.col("epoch") == epoch),
+        write_raw_batches(self.state.read("landed").where(F.col("epoch") == epoch),
                        f"{self.state.root}/landing/epoch={epoch}", mode="overwrite")
         written.unpersist()
 

@@ -90,3 +90,19 @@ def test_drop_incomplete(spark):
                                "log_id long, router_id string, event_type string, peer_ip string, "
                                "severity_score int, message_length int, has_keyword_error boolean")
     assert [r["log_id"] for r in L.drop_incomplete(df).collect()] == [1]
+
+
+def test_ecs_flatten(spark):
+    import json
+    # made-up log records: one complete, one with missing fields and an unmapped severity
+    df = spark.createDataFrame([('{"hostname":"r1","app_name":"bgpd","msg":"up","severity_num":2,'
+                                 '"timestamp":"2026-02-02T10:00:00","host_ip":"10.0.0.9"}',),
+                                ('{"severity_num":9,"extra":[1,2]}',), ("not json",)], "message string")
+    rows = L.ecs_flatten(df, default_host_ip="0.0.0.0").collect()
+    assert len(rows) == 2
+    a, b = sorted(rows, key=lambda r: r["host.name"])
+    assert (a["host.name"], a["log.level"], a["log.level_num"], a["host.ip"]) == ("r1", "critical", 2, "10.0.0.9")
+    assert (b["host.name"], b["log.level"], b["log.level_num"], b["message"], b["host.ip"]) == \
+        ("unknown", "informational", 9, "unknown", "0.0.0.0")
+    full = json.loads(b["full_log.json"])
+    assert full["extra"] == [1, 2] and full["log.level"] == "informational" and "host.ip" not in full

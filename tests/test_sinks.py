@@ -28,8 +28,8 @@ def test_snapshot_and_text_sinks(spark, scratch):
     df = spark.createDataFrame([(1, "a\nb"), (2, None)], "log_id long, msg string")
     target = files.export_snapshot(df, scratch, "2026-02-02T10:00:00Z")
     assert target.endswith("20260202_100000") and spark.read.json(target).count() == 2
-    files.append_message_lines(df, os.path.join(scratch, "msgs"))
-    files.append_message_lines(df, os.path.join(scratch, "msgs"))
+    files.write_message_text(df, os.path.join(scratch, "msgs"))
+    files.write_message_text(df, os.path.join(scratch, "msgs"))
     assert spark.read.text(os.path.join(scratch, "msgs")).count() == 6
 
 
@@ -64,7 +64,7 @@ def test_file_readers(spark, scratch):
 def test_landing_by_hour(spark, scratch):
     df = spark.createDataFrame([(1, 1, "ix", "a", '{"x":1}', "2026/02/02/10")],
                                "batch_id long, line_no int, _index string, _id string, line string, location string")
-    files.land_documents(df, os.path.join(scratch, "land"))
+    files.write_raw_batches(df, os.path.join(scratch, "land"))
     back = spark.read.text(os.path.join(scratch, "land"))
     assert back.where(F.col("hour") == 10).count() == 1
 

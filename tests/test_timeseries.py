@@ -121,3 +121,13 @@ def test_or_and_sum_by(spark):
                               "eval_ts timestamp, labels string, value double")
     sums = {r["labels"]: r["value"] for r in TS.sum_by(v, "instance").collect()}
     assert sums == {"instance=a": 3.0, "": 4.0}
+
+
+def test_select_series(spark):
+    rows = [(T0, "up", "gauge", _labels(instance="a", job="snmp"), 1.0),
+            (T0, "up", "gauge", _labels(instance="b", job="snmp_wifi"), 0.0),
+            (T0, "up", "gauge", _labels(instance="c", job="netdev"), 0.0)]
+    s = _samples(spark, rows)
+    assert sorted(r["labels"] for r in TS.select_series(s, "up", matches={"job": "snmp.*"}).collect()) == \
+        ["instance=a,job=snmp", "instance=b,job=snmp_wifi"]
+    assert [r["labels"] for r in TS.select_series(s, "up", equal={"job": "snmp"}).collect()] == ["instance=a,job=snmp"]
