@@ -172,10 +172,12 @@ def _as_variant(col: Column) -> Column:
     return F.try_variant_get(F.parse_json(F.to_json(F.struct(col.alias("v")))), "$.v", "variant")
 
 
-def ecs_flatten(records: DataFrame, default_host_ip: str = "unknown", timestamp: Column | None = None) -> DataFrame:
+def ecs_flatten(records: DataFrame, default_host_ip: str = "unknown", timestamp: Column | None = None,
+                keep: list[str] | None = None) -> DataFrame:
     """Flat ECS rows from JSON log records (one object per ``message``).
 
-    A missing severity is 6; a code outside 0-7 is named informational;
+    A missing severity is 6; only integer codes 0-7 have names, anything
+    else is named informational and keeps its number where it has one;
     missing host name, product and message are 'unknown'; a missing
     host_ip takes ``default_host_ip``.  ``full_log.json`` is the record with
     the ECS fields added (host.ip excluded).  ``@timestamp`` is the
@@ -183,13 +185,15 @@ def ecs_flatten(records: DataFrame, default_host_ip: str = "unknown", timestamp:
     """
     v = J.json_object(F.col("message"))
     d = records.withColumn("_v", v).where(F.col("_v").isNotNull())
-    sev = F.coalesce(F.when(J.is_json_int(F.col("_v"), "severity_num"),
-                            F.try_variant_get(F.col("_v"), "$['severity_num']", "int")), F.lit(6))
+    code = F.when(J.is_json_int(F.col("_v"), "severity_num"),
+                  F.try_variant_get(F.col("_v"), "$['severity_num']", "int"))
+    present = J.jtype(F.col("_v"), "severity_num").isNotNull()
+    sev = F.when(~present, F.lit(6)).otherwise(F.coalesce(code, J.jstr(F.col("_v"), "severity_num").try_cast("int")))
     ts = timestamp if timestamp is not None else J.jstr(F.col("_v"), "timestamp")
     fields = {
         "@timestamp": ts,
         "host.name": F.coalesce(J.jstr(F.col("_v"), "hostname"), F.lit("unknown")),
-        "log.level": F.coalesce(T.severity_name(sev), F.lit("informational")),
+        "log.level": F.coalesce(T.severity_name(F.when(~present, F.lit(6)).otherwise(code)), F.lit("informational")),
         "log.level_num": sev,
         "observer.product": F.coalesce(J.jstr(F.col("_v"), "app_name"), F.lit("unknown")),
         "message": F.coalesce(J.jstr(F.col("_v"), "msg"), F.lit("unknown")),
@@ -198,7 +202,8 @@ def ecs_flatten(records: DataFrame, default_host_ip: str = "unknown", timestamp:
                             lambda k, _: ~k.isin(list(fields)))
     added = F.create_map(*[x for k, c in fields.items() for x in (F.lit(k), _as_variant(c))])
     full = F.to_json(F.map_concat(original, added))
-    out = d.select(*[c.alias(k) for k, c in fields.items()],
+    keep = list(keep or [])
+    out = d.select(*keep, *[c.alias(k) for k, c in fields.items()],
                    F.coalesce(J.jstr(F.col("_v"), "host_ip"), F.lit(default_host_ip)).alias("host.ip"),
                    full.alias("full_log.json"))
-    return out.select(*[F.col(f"`{c}`") for c in ECS_COLUMNS])
+    return out.select(*keep, *[F.col(f"`{c}`") for c in ECS_COLUMNS])

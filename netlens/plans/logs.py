@@ -219,3 +219,14 @@ def replay_log_records(spark: SparkSession, data_dir: str, now: str = DEFAULT_RE
     """
     apply_job_settings(spark)
     return replay_records(read_log_datagrams(spark, data_dir), now)
+
+
+def ecs_flat_rows(spark: SparkSession, data_dir: str, default_host_ip: str = "unknown") -> DataFrame:
+    """Flat ECS rows (the eight CSV columns) of every JSON datagram record.
+
+    ``netlens.sinks.files.write_ecs_csv`` writes them with a header and all
+    fields quoted.  Each row keeps its datagram's log_id for reference.
+    """
+    apply_job_settings(spark)
+    d = read_log_datagrams(spark, data_dir)
+    return L.ecs_flatten(d.select("log_id", "message"), default_host_ip, keep=["log_id"])

@@ -106,3 +106,9 @@ def test_ecs_flatten(spark):
         ("unknown", "informational", 9, "unknown", "0.0.0.0")
     full = json.loads(b["full_log.json"])
     assert full["extra"] == [1, 2] and full["log.level"] == "informational" and "host.ip" not in full
+
+
+def test_ecs_flatten_string_severity(spark):
+    df = spark.createDataFrame([('{"hostname":"r1","severity_num":"4"}',)], "message string")
+    r = L.ecs_flatten(df).first()
+    assert (r["log.level"], r["log.level_num"]) == ("informational", 4)

@@ -8,7 +8,7 @@ JOBS = [
     logs.hourly_parsed_logs, logs.preview_logs, logs.log_null_profile, logs.event_type_hourly_counts,
     logs.peer_event_summary, logs.approx_distinct_peers_hourly, logs.export_recent_logs, logs.repair_host,
     logs.normalize_syslog, logs.router_severity_profile, logs.late_datagram_report, logs.plain_message_parse,
-    logs.replay_log_records, anomaly.hourly_vectors, anomaly.kmeans_hourly_clusters, anomaly.hourly_anomalies,
+    logs.replay_log_records, logs.ecs_flat_rows, anomaly.hourly_vectors, anomaly.kmeans_hourly_clusters, anomaly.hourly_anomalies,
     ingest.ingest_documents, ingest.landed_documents, ingest.parse_ingest_lines, ingest.duplicate_document_report,
     ingest.hourly_landed_counts, ingest.stream_cursors, ingest.cursor_regressions,
     snmp.select_module_oids, snmp.static_index_filter, snmp.dynamic_index_filter, snmp.match_metrics,
