@@ -77,8 +77,17 @@ class AlertStream:
         states = A.rule_states(src, self.rules, carry).persist()
         rows = A.annotate(states, self.rules).select(*A.ALERT_COLUMNS)
         runs = TS.open_runs(states, sub, A.RULE_KEYS)
+        self._held = (src, states)
         return rows, runs
 
+    def _release(self) -> None:
+        held = getattr(self, "_held", None)
+        if held:
+            src, states = held
+            states.unpersist()
+            src.release()
+            self._held = None
+
     def process(self, batch: DataFrame, epoch: int) -> None:
         """foreachBatch body: drop late samples, store the rest, emit final ticks."""
         max_before, final_before, _ = self._progress(epoch)
@@ -99,6 +108,7 @@ class AlertStream:
             rows, runs = self.spark.createDataFrame([], SCHEMAS["alerts"]), carry
         self.state.write("alerts", rows, epoch)
         self.state.write("runs", runs, epoch)
+        self._release()
         self.state.write("progress", self.spark.createDataFrame([(newest, final_k)], SCHEMAS["progress"]), epoch)
 
     def alerts(self, include_open: bool = True) -> DataFrame:
