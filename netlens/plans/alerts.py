@@ -178,3 +178,29 @@ def scrape_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
                                 F.percentile_approx("walk_seconds", [0.5, 0.95, 0.99], accuracy).alias("_q"))
     return q.select("module", "scrapes", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                     F.col("_q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+SERIES_QUALITY_REPORT_SQL = """
+WITH s AS (
+  SELECT ts, metric, kind, value,
+    replace(array_to_string(list_sort(list_transform(
+      list_filter(labels, lambda l: coalesce(l.value, '') <> ''),
+      lambda l: l.name || chr(0) || l.value)), ','), chr(0), '=') AS labels
+  FROM samples),
+tot AS (SELECT metric, labels, count(*) AS "rows", min(ts) AS first_ts, max(ts) AS last_ts,
+               bool_or(kind = 'counter') AS is_counter
+        FROM s GROUP BY metric, labels),
+d AS (SELECT DISTINCT metric, labels, ts, value FROM s),
+per AS (SELECT metric, labels, count(*) AS samples, count(*) FILTER (WHERE value IS NULL) AS stale
+        FROM d GROUP BY metric, labels),
+live AS (SELECT metric, labels, ts, value, lag(ts) OVER w AS pts, lag(value) OVER w AS pv
+         FROM d WHERE value IS NOT NULL
+         WINDOW w AS (PARTITION BY metric, labels ORDER BY ts, value)),
+shape AS (SELECT metric, labels,
+                 count(*) FILTER (WHERE ts - pts > INTERVAL 300 SECOND) AS gaps,
+                 count(*) FILTER (WHERE value < pv) AS resets
+          FROM live GROUP BY metric, labels)
+SELECT tot.metric, tot.labels, "rows", samples, "rows" - samples AS duplicates, stale, first_ts, last_ts,
+       coalesce(gaps, 0) AS gaps, CASE WHEN is_counter THEN coalesce(resets, 0) ELSE 0 END AS resets
+FROM tot JOIN per USING (metric, labels) LEFT JOIN shape USING (metric, labels)"""

@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from netlens.plans import ingest, snmp
+from netlens.plans import alerts, ingest, snmp
 
-TABLES = ["varbinds", "snmp_modules", "metric_catalog", "scrapes", "snmp_targets", "cursor_updates"]
+TABLES = ["varbinds", "snmp_modules", "metric_catalog", "scrapes", "snmp_targets", "cursor_updates", "samples"]
 
 CASES = [
     (snmp.select_module_oids, snmp.SELECT_MODULE_OIDS_SQL),
@@ -17,6 +17,7 @@ CASES = [
     (snmp.scrape_health, snmp.SCRAPE_HEALTH_SQL),
     (snmp.override_metrics, snmp.OVERRIDE_METRICS_SQL),
     (ingest.stream_cursors, ingest.STREAM_CURSORS_SQL),
+    (alerts.series_quality_report, alerts.SERIES_QUALITY_REPORT_SQL),
 ]
 
 
