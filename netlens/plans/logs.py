@@ -18,6 +18,8 @@ DEFAULT_NOW = "2026-02-02T18:30:00Z"
 DEFAULT_EXPORT_NOW = "2026-02-02T10:00:00Z"
 DEFAULT_REPLAY_NOW = "2026-02-05T00:00:00"
 LOCAL_ZONE = "Asia/Dhaka"
+# ISO-8601 offsets lie within +-14 hours.
+OFFSET_MARGIN = timedelta(hours=15)
 
 PARSED_COLUMNS = ["log_id", "event_time", "router_id", "event_type", "peer_ip",
                   "severity_score", "message_length", "has_keyword_error", "level",
@@ -27,12 +29,12 @@ PARSED_COLUMNS = ["log_id", "event_time", "router_id", "event_type", "peer_ip",
 def _time_slice(logs: DataFrame, start, end) -> DataFrame:
     """Rows whose @timestamp instant is in [start, end).
 
-    A text range on the ISO column (one day of margin either side, so any
-    offset form is kept) reaches the Parquet scan as a pushed filter; the
-    exact instant test follows.
+    A text range on the ISO column reaches the Parquet scan as a pushed
+    filter: whole days, widened by the largest ISO offset, so a timestamp
+    written in any zone is kept.  The exact instant test follows.
     """
-    lo = (start - timedelta(days=1)).strftime("%Y-%m-%d")
-    hi = (end + timedelta(days=2)).strftime("%Y-%m-%d")
+    lo = (start - OFFSET_MARGIN).strftime("%Y-%m-%d")
+    hi = (end + OFFSET_MARGIN + timedelta(days=1)).strftime("%Y-%m-%d")
     t = L.index_event_time(F.col("doc_timestamp"))
     return (logs.where((F.col("doc_timestamp") >= lo) & (F.col("doc_timestamp") < hi))
             .where((t >= ts_literal(start)) & (t < ts_literal(end))))
