@@ -179,9 +179,10 @@ def hourly_kmeans(points: DataFrame, k: int = 3, seed: int = 42, max_iter: int =
     Each iteration is one pass over the (cached) points: assign, then a
     partial-aggregated average per (group, cluster).  The new centres, k
     rows per group, come back to the driver as model parameters, which
-    keeps the lineage short.  Iteration stops when no centre moves more
-    than ``tol`` relative to the coordinates' magnitude.  Returns
-    (assigned points, centres).
+    keeps the lineage short.  A group stops once no centre of it moves more
+    than ``tol`` relative to its coordinates' magnitude, and only groups
+    still moving are iterated, so each group's result does not depend on
+    which other groups run with it.  Returns (assigned points, centres).
     """
     spark = points.sparkSession
     pts = points.select("log_id", by, "pca_x", "pca_y").persist()
@@ -201,21 +202,25 @@ def hourly_kmeans(points: DataFrame, k: int = 3, seed: int = 42, max_iter: int =
         cols = [by] + [f"c{a}{c}" for c in range(k) for a in "xy"]
         return spark.createDataFrame(rows, schema).select(*cols)
 
+    active = set(centres)
     for _ in range(max_iter):
-        assigned = nearest_centre(pts, to_df(centres), k, by)
+        if not active:
+            break
+        moving = {key: cs for key, cs in centres.items() if key in active}
+        assigned = nearest_centre(pts, to_df(moving), k, by)
         means = (assigned.groupBy(by, "cluster")
                  .agg(F.avg("pca_x").alias("mx"), F.avg("pca_y").alias("my")).collect())
-        new = {key: list(cs) for key, cs in centres.items()}
+        new = {key: list(cs) for key, cs in moving.items()}
         for r in means:
             new[r[by]][r["cluster"]] = (r["mx"], r["my"])
-        shift, scale = 0.0, 1.0
         for key, cs in new.items():
+            shift, scale = 0.0, 1.0
             for (a, b), (c, d) in zip(cs, centres[key]):
                 shift = max(shift, math.hypot(a - c, b - d))
                 scale = max(scale, abs(a), abs(b))
-        centres = new
-        if shift <= tol * scale:
-            break
+            centres[key] = cs
+            if shift <= tol * scale:
+                active.discard(key)
     pts.unpersist()
     final = to_df(centres)
     return nearest_centre(points, final, k, by), final

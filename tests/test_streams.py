@@ -76,3 +76,19 @@ def test_alert_stream_restart(spark, sf001, scratch):
     want = alert_jobs.evaluate_alert_rules(spark, sf001)
     cols = ["eval_ts", "alertname", "labels", "state", "active_at", "resolved_at"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_hourly_anomaly_stream_reruns_late_hours(spark, sf001, scratch):
+    from netlens.plans import anomaly as anomaly_jobs
+    # split by log_id, not time: the second file carries late rows for hours already closed
+    files = _split(spark, sf001, "log_index", os.path.join(scratch, "src"), 2, ["log_id"])
+    data = os.path.join(scratch, "data")
+    table = os.path.join(data, "log_index.parquet")
+    root = os.path.join(scratch, "run")
+    _stage(files, table, 1)
+    jobs.stream_hourly_anomalies(spark, data, root=root, max_files_per_trigger=1)
+    _stage(files, table, 2)
+    got = jobs.stream_hourly_anomalies(spark, data, root=root, max_files_per_trigger=1)
+    want = anomaly_jobs.hourly_anomalies(spark, sf001)
+    cols = ["log_id", "hour_start", "cluster"]
+    assert _rows(got, cols) == _rows(want, cols)
