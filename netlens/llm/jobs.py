@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm import byte_bpe, token_counts
+from netlens.llm import byte_bpe, near_duplicates, token_counts
 from netlens.llm.batches import map_batches
 from netlens.sources.tables import read_table
 
@@ -47,3 +47,8 @@ def encoding_digests(docs: DataFrame, rank_file: str) -> DataFrame:
         return pa.record_batch([batch.column(0), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return map_batches(docs.select("doc_id", docs["text"].cast("string")), digests, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that each document belongs to, and which one of it is kept."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))

@@ -98,7 +98,8 @@ def _word_starts(encoding: Encoding, shift: int, least: int, first: int) -> dict
     while low < high:
         middle = (low + high) // 2
         low, high = (middle + 1, high) if offsets[middle][0] + shift < least else (low, middle)
-    return {offsets[i][0] + shift: i for i in range(len(words) - 1, low - 1, -1) if i == 0 or words[i] is None or words[i] != words[i - 1]}
+    # A character that lower-cases to several may end one word and begin the next; that is no place to cut.
+    return {offsets[i][0] + shift: i for i in range(low, len(words)) if i == 0 or (words[i] is None or words[i] != words[i - 1]) and offsets[i - 1][1] <= offsets[i][0]}
 
 
 @lru_cache(maxsize=2)
