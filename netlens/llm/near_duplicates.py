@@ -6,15 +6,15 @@ rarest ones: only those prefixes are joined, and the long lists of common
 values are skipped. What meets is counted on all shared postings and then
 confirmed on the full sets of word runs.
 
-No step lists all pairs of a group. Texts with equal sets count as one. Within
-a posting list each text is compared with a few pivots; lists whose members
-are connected are closed, and the others go on with more pivots until none is
-open, so that no link between different groups is lost.
+No step lists all pairs of a group. Texts with equal sets count as one. Each
+text is first compared with the most typical one of its posting lists, which
+connects groups of copies. In lists that still hold several components,
+signatures are compared in blocks, and only pairs with enough matches go on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,14 @@ SIMILAR_PERCENT = 75
 COORDINATES = 64
 #: Shared coordinates that a pair needs; a pair at exactly 75 % has fewer with a chance of 1 in 3,000.
 MATCHES = 36
+#: Bits that hold whether an odd number of a set's hashes falls on them. Those in which two sets differ are at most as many as the hashes that they don't share.
+PARITY_BITS = 2_048
+#: Members of a posting list that are compared with each other at once.
+BLOCK = 2_048
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, digest_a, digest_b, signature array<bigint>); equal sets have equal digests."""
+    """(doc_id, n_shingles, digest_a, digest_b, signature array<bigint>, parity binary); equal sets have equal digests."""
     factors, masks = mix(powers(COORDINATES)) | np.uint64(1), mix(powers(2 * COORDINATES)[COORDINATES:])
 
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -49,27 +53,34 @@ def sketches(docs: DataFrame) -> DataFrame:
             out[some, 0], out[some, 1] = np.add.reduceat(mix(values), starts), np.add.reduceat(mix(~values), starts)
             for k in range(COORDINATES):
                 out[some, 2 + k] = np.minimum.reduceat((values ^ masks[k]) * factors[k], starts)
+        texts = np.repeat(np.arange(len(sets)), sizes)
+        places = np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(PARITY_BITS)
+        odd = np.bincount(texts * PARITY_BITS + places.astype(np.int64), minlength=len(sets) * PARITY_BITS) & 1
+        parity = pa.array([row.tobytes() for row in np.packbits(odd.astype(np.uint8).reshape(-1, PARITY_BITS), axis=1)], pa.binary())
         out = out.view(np.int64)
         lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(np.where(sizes > 0, COORDINATES, 0))]).astype(np.int32), out[some, 2:].ravel())
-        return pa.record_batch([batch.column(0), pa.array(sizes), pa.array(out[:, 0]), pa.array(out[:, 1]), lists], ["doc_id", "n_shingles", "digest_a", "digest_b", "signature"])
+        return pa.record_batch([batch.column(0), pa.array(sizes), pa.array(out[:, 0]), pa.array(out[:, 1]), lists, parity], ["doc_id", "n_shingles", "digest_a", "digest_b", "signature", "parity"])
 
-    return map_batches(docs.select("doc_id", docs["text"].cast("string")), sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, digest_a bigint, digest_b bigint, signature array<bigint>")
+    return map_batches(docs.select("doc_id", docs["text"].cast("string")), sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, digest_a bigint, digest_b bigint, signature array<bigint>, parity binary")
 
 
 def postings(signatures: DataFrame) -> DataFrame:
-    """(node, keys, rare) for nodes that can have a partner: all their shared postings, and those to join on."""
+    """(node, weight, rare) for nodes that can have a partner: the postings to join on, of all that they share.
+
+    The weight is how often others share the node's postings; the text that a
+    group of copies was made from has the highest one.
+    """
     posted = signatures.select("node", F.posexplode("signature").alias("k", "v")).select("node", F.xxhash64("k", "v").alias("key"))
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     by_node = posted.join(shared, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("found"))
+    weight = F.aggregate("found.n", F.lit(0).cast("bigint"), lambda total, n: total + n)
     # Of the COORDINATES - MATCHES + 1 rarest, those that nobody shares need no join.
-    return by_node.where(F.size("found") >= MATCHES).select("node", F.col("found.key").alias("keys"), F.slice("found.key", F.lit(1), F.size("found") - (MATCHES - 1)).alias("rare"))
+    return by_node.where(F.size("found") >= MATCHES).select("node", weight.alias("weight"), F.slice("found.key", F.lit(1), F.size("found") - (MATCHES - 1)).alias("rare"))
 
 
-def similar_pairs(pairs: DataFrame, posted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of `pairs` (a, b) with enough shared postings and, on full sets, the least similarity."""
-    keys = posted.select("node", "keys")
-    matching = pairs.join(keys.toDF("a", "a_keys"), "a").join(keys.toDF("b", "b_keys"), "b").where(F.size(F.array_intersect("a_keys", "b_keys")) >= MATCHES).select("a", "b")
-    both = matching.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a").select("a", "b", "a_text", "b_text")
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of `pairs` (a, b) whose full sets of runs have the least similarity."""
+    both = pairs.join(texts.select("node", "text").toDF("b", "b_text"), "b").join(texts.select("node", "text").toDF("a", "a_text"), "a").select("a", "b", "a_text", "b_text")
 
     def confirm(batch: pa.RecordBatch) -> pa.RecordBatch:
         ours, theirs = shingle_sets(batch.column(2), RUN_WORDS), shingle_sets(batch.column(3), RUN_WORDS)
@@ -81,30 +92,76 @@ def similar_pairs(pairs: DataFrame, posted: DataFrame, texts: DataFrame) -> Data
     return map_batches(both, confirm, f"a {kind}, b {kind}")
 
 
-def link_groups(groups: DataFrame, confirm: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame | None:
-    """(node, component) of the links that `confirm` finds between members of the same group; None without any.
+def open_members(groups: DataFrame, components: DataFrame | None) -> DataFrame:
+    """The rows of `groups` (key, node, weight) in posting lists that hold several components, with `component`."""
+    members = groups.withColumn("component", F.col("node"))
+    if components is not None:
+        members = groups.join(components, "node", "left").select("key", "node", "weight", F.coalesce("component", "node").alias("component"))
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return members.join(mixed.select("key"), "key")
+
+
+def pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a posting list with the heaviest member of it."""
+    pivots = members.groupBy("key").agg(F.max(F.struct("weight", "node", "component")).alias("pivot"))
+    others = members.join(pivots, "key").where("component <> pivot.component")
+    return others.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+
+
+def matching_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of a posting list that lie in different components, share MATCHES coordinates and can be similar.
 
-    `groups` is (key, node). Each round compares the members of a group with
-    its pivots, unless they are connected already. A pivot then has no open
-    pair left in its group and leaves it; a group without open pairs ends.
+    Long lists are cut into blocks of about BLOCK members, and each two blocks
+    meet in a run of their own, so a run fits in memory and no list waits for
+    one task. Only pairs with enough matches leave the worker.
     """
-    links, components, slots = None, None, 1
-    while True:
-        members = groups.withColumn("component", F.col("node"))
-        if components is not None:
-            members = groups.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-        mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        members = scratch.keep(members.join(mixed, "key"))
-        if members.isEmpty():
-            return components
-        slot = F.pmod(F.xxhash64("node", F.lit(slots)), F.lit(slots))
-        pivots = members.groupBy("key", slot.alias("slot")).agg(F.min(F.struct("node", "component")).alias("pivot")).select("key", F.col("pivot.node").alias("pivot"), F.col("pivot.component").alias("its_component"))
-        pairs = members.join(pivots, "key").where("component <> its_component").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        found = scratch.keep(confirm(pairs))
-        links = found if links is None else links.union(found)
-        components = scratch.keep(connected_components(links, scratch))
-        groups = members.join(pivots.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti").select("key", "node")
-        slots *= 4
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = members.join(blocks, "key").select("key", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("run"), (F.col("own") <= F.col("other")).alias("first"), (F.col("own") == F.col("other")).alias("inner"), "node", "component")
+    rows = dealt.join(texts.select("node", "signature", "n_shingles", "parity"), "node").repartition("run").sortWithinPartitions("run")
+    kind = members.schema["node"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            table = pa.Table.from_batches(held).combine_chunks()
+            runs = table["run"].to_numpy()
+            # The last run may go on in the next batch.
+            edges = np.concatenate([[0], np.flatnonzero(runs[1:] != runs[:-1]) + 1])
+            yield _matches(table.slice(0, int(edges[-1])), edges)
+            held = table.slice(int(edges[-1])).to_batches()
+        if held:
+            table = pa.Table.from_batches(held)
+            yield _matches(table, np.array([0, len(table)]))
+
+    return rows.select("run", "first", "inner", "node", "component", "signature", "n_shingles", "parity").mapInArrow(compare, f"a {kind}, b {kind}").distinct()
+
+
+def _matches(table: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
+    nodes, components, first, inner, sizes = (table[name].to_numpy() for name in ("node", "component", "first", "inner", "n_shingles"))
+    parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+    signatures = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES) if len(table) else np.zeros((0, COORDINATES), np.int64)
+    found: list[np.ndarray] = []
+    for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        ours = low + np.flatnonzero(first[low:high])
+        theirs = ours if inner[low] else low + np.flatnonzero(~first[low:high])
+        for start in range(0, len(ours), 256):
+            some = ours[start : start + 256]
+            same = np.zeros((len(some), len(theirs)), np.uint8)
+            for k in range(COORDINATES):
+                same += signatures[some, k][:, None] == signatures[theirs, k]
+            i, j = np.nonzero((same >= MATCHES) & (components[some][:, None] != components[theirs]))
+            i, j = some[i], theirs[j]
+            apart = np.zeros(len(i), np.int64)
+            for word in range(parity.shape[1]):
+                apart += np.bitwise_count(parity[i, word] ^ parity[j, word])
+            # Similar sets share all but so many of their hashes.
+            near = (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (sizes[i] + sizes[j])
+            found.append(np.stack([nodes[i[near]], nodes[j[near]]]))
+    pairs = np.concatenate(found, 1) if found else np.zeros((2, 0), nodes.dtype)
+    return pa.record_batch([pa.array(pairs.min(0)), pa.array(pairs.max(0))], ["a", "b"])
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -121,10 +178,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     known = sketched.where("doc_id is not null and n_shingles > 0")
     digest = ["digest_a", "digest_b", "n_shingles"]
     equal = known.groupBy(*digest).agg(F.min("doc_id").alias("node"))
-    signatures = known.join(equal, digest).where("doc_id = node").select("node", "signature")
+    signatures = known.join(equal, digest).where("doc_id = node").select("node", "signature", "n_shingles", "parity")
     posted = scratch.keep(postings(signatures))
-    texts = scratch.keep(docs.select(F.col("doc_id").alias("node"), F.col("text").cast("string").alias("text")).join(posted.select("node").distinct(), "node"))
-    components = link_groups(posted.select(F.explode("rare").alias("key"), "node"), lambda pairs: similar_pairs(pairs, posted, texts), scratch)
+    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").cast("string").alias("text"))
+    texts = scratch.keep(texts.join(signatures.join(posted.select("node"), "node"), "node"))
+    groups, links, components = posted.select(F.explode("rare").alias("key"), "node", "weight"), None, None
+    for candidates in (pivot_pairs, lambda members: matching_pairs(members, texts)):
+        members = scratch.keep(open_members(groups, components))
+        if members.isEmpty():
+            break
+        found = scratch.keep(confirmed(candidates(members), texts))
+        links = found if links is None else links.union(found)
+        components = scratch.keep(connected_components(links, scratch))
     members = known.select("doc_id", *digest).join(equal, digest).select("doc_id", "n_shingles", "node")
     if components is not None:
         members = members.join(components, "node", "left").withColumn("node", F.coalesce("component", "node"))
