@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm import byte_bpe, near_duplicates, token_counts
+from netlens.llm import byte_bpe, line_templates, mixing, near_duplicates, token_counts, toxicity
 from netlens.llm.batches import map_batches
 from netlens.sources.tables import read_table
 
@@ -52,3 +52,24 @@ def encoding_digests(docs: DataFrame, rank_file: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to, and which one of it is kept."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in other documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_dropped_lines")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from two thirds of the labelled ones; the rest is held out for tests."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.ToxicityModel(docs, labels, ~held_out)
+    scored = model.features(docs.select("doc_id", F.col("text").cast("string").alias("text")), "doc_id").select("doc_id", held_out.alias("held_out"), model.score(F.col("features")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from every document, repeats counted."""
+    mix = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    rows = mix.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -195,3 +195,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         members = members.join(components, "node", "left").withColumn("node", F.coalesce("component", "node"))
     lone = sketched.where("doc_id is null or n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("node"))
     return members.select("doc_id", "n_shingles", "node").union(lone).select("doc_id", "n_shingles", F.col("node").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("node"), F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """`docs` without all but one document of each group of `near_duplicate_groups`; other columns are passed on.
+
+    Of rows that repeat a doc_id, one stays.
+    """
+    gone = near_duplicate_groups(docs.select("doc_id", "text")).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    kept = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
