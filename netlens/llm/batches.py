@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Text bytes that one step of a batch function looks at together.
 SLICE_BYTES = 1 << 20
+#: Bytes that Spark hands to a Python worker at once.
+BATCH_BYTES = 8 << 20
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -23,6 +25,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     if home not in paths:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, home]))
 
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):

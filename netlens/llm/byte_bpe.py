@@ -36,7 +36,7 @@ class ByteBpe:
         text = {token: "".join(characters[b] for b in token) for token in ranks}
         # Any two neighbours whose bytes together are a token may merge, the lowest rank first.
         merges = [(text[token[:i]], text[token[i:]]) for token in sorted(ranks, key=ranks.__getitem__) for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        self.tokenizer = Tokenizer(models.BPE({text[token]: rank for token, rank in ranks.items()}, merges, cache_capacity=200_000))
+        self.tokenizer = Tokenizer(models.BPE({text[token]: rank for token, rank in ranks.items()}, merges, cache_capacity=20_000))
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         self.token_bytes = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
@@ -44,7 +44,8 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # One text at a time: an encoding takes many times the memory of its ids.
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for text in texts]
 
     def encode_with_offsets(self, texts: list[str]) -> list[tuple[list[int], list[tuple[int, int]]]]:
         """The ids of each text, and the characters that each covers; parts of one character share its place."""

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm import byte_bpe, line_templates, mixing, near_duplicates, token_counts, toxicity
+from netlens.llm import byte_bpe, line_templates, mixing, near_duplicates, quality_rules, resampling, token_counts, toxicity
 from netlens.llm.batches import map_batches
 from netlens.sources.tables import read_table
 
@@ -73,3 +73,16 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     rows = mix.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
     return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts of every document and whether the rules and the classifier keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules.QualityModel(docs, read_table(spark, data_dir, "labels")).judge(docs)
+
+
+def document_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sample of the documents that resembles those labelled good, as large as their share among the labelled."""
+    labels = read_table(spark, data_dir, "labels").where("quality in (0, 1)")
+    share = labels.agg(F.avg("quality")).first()[0]
+    return resampling.resample(read_table(spark, data_dir, "documents"), labels.where("quality = 1"), 1.0 if share is None else share)

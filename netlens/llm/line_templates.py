@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netlens.llm.batches import Scratch
+
 #: First words that lead to a leaf.
 LEADING_WORDS = 3
 #: Places that are compared, spread over the line; a line of fewer words is compared as a whole.
@@ -32,23 +34,26 @@ def _field(word: Column) -> Column:
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, place, line, n_words, leaf, fields array<int>) for each line with a word."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(_lines()).alias("place", "text"))
-    words = lines.select("doc_id", "place", F.xxhash64("text").alias("line"), F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""), r"[\x20\x09-\x0D]+").alias("words")).where("words[0] <> ''")
-    n_words, compared = F.size("words"), F.least(F.size("words"), F.lit(PLACES))
+    # The words of a line are a column of their own before anything is read from them, so each line is split once.
+    split = F.transform(_lines(), lambda line: F.struct(F.xxhash64(line).alias("line"), F.split(F.regexp_replace(line, r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+").alias("words")))
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(split).alias("place", "x")).select("doc_id", "place", "x.line", "x.words").where("words[0] <> ''")
+    n_words = F.size("words")
+    compared = F.least(n_words, F.lit(PLACES))
     fields = F.transform(F.sequence(F.lit(0), compared - 1), lambda i: F.hash(_field(F.get("words", F.floor(i * n_words / compared).cast("int")))))
     leaf = F.xxhash64(n_words, *(_field(F.get("words", F.lit(i))) for i in range(LEADING_WORDS)))
-    return words.select("doc_id", "place", "line", n_words.alias("n_words"), leaf.alias("leaf"), fields.alias("fields"))
+    return lines.select("doc_id", "place", "line", n_words.alias("n_words"), leaf.alias("leaf"), fields.alias("fields"))
 
 
 def recurring_lines(lines: DataFrame) -> DataFrame:
     """(leaf, line, first_doc, first_place) for the lines of recurring templates, with the place where each template is kept."""
-    by_document = lines.groupBy("leaf", "line", "doc_id").agg(F.min("place").alias("place"), F.count("*").alias("times"), F.first("fields").alias("fields"), F.first("n_words").alias("n_words"))
-    distinct = by_document.groupBy("leaf", "line").agg(F.count("*").alias("n_docs"), F.sum("times").alias("times"), F.min(F.struct("doc_id", "place")).alias("first"), F.first("fields").alias("fields"), F.first("n_words").alias("n_words"))
+    shared = lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("leaf")
+    by_document = lines.join(shared, "leaf").groupBy("leaf", "line", "doc_id", "n_words", "fields").agg(F.min("place").alias("place"))
+    distinct = by_document.groupBy("leaf", "line", "n_words", "fields").agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "place")).alias("first"))
     templates = distinct.groupBy("leaf").agg(F.max(F.struct("n_docs", "line", "fields")).alias("template"))
     agreeing = F.aggregate(F.zip_with("fields", "template.fields", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, same: total + same)
-    matched = distinct.join(templates, "leaf").withColumn("template", F.when(agreeing >= AGREEING * F.size("fields"), F.col("template.line")).otherwise(F.col("line")))
-    found = matched.groupBy("leaf", "template").agg(F.sum("n_docs").alias("n_docs"), F.min("first").alias("first"), F.first("n_words").alias("n_words"))
-    found = found.where(F.col("n_docs") >= F.when(F.col("n_words") >= SHORT, RECURRING).otherwise(SHORT_RECURRING))
+    matched = distinct.join(templates, "leaf").withColumn("template", F.when(agreeing >= AGREEING * F.size("fields"), F.col("template.line")).otherwise(F.col("line"))).select("leaf", "line", "template", "n_docs", "first", "n_words")
+    found = matched.groupBy("leaf", "template", "n_words").agg(F.sum("n_docs").alias("n_docs"), F.min("first").alias("first"))
+    found = found.where(F.col("n_docs") >= F.when(F.col("n_words") >= SHORT, RECURRING).otherwise(SHORT_RECURRING)).drop("n_docs", "n_words")
     return matched.select("leaf", "template", "line").join(found, ["leaf", "template"]).select("leaf", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place"))
 
 
@@ -61,7 +66,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     they are. Rows that repeat a doc_id are one document: they lose the same
     lines. Other columns are passed on; one named n_dropped_lines is replaced.
     """
-    lines = parsed_lines(docs.select("doc_id", F.col("text").cast("string").alias("text")))
+    scratch = Scratch(docs.sparkSession, "line-templates")
+    lines = scratch.keep(parsed_lines(docs.select("doc_id", F.col("text").cast("string").alias("text"))))
     again = lines.select("doc_id", "place", "leaf", "line").join(recurring_lines(lines), ["leaf", "line"]).where("doc_id <> first_doc or place <> first_place")
     dropped = again.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("place").alias("_dropped"))
     joined = docs.join(dropped, docs["doc_id"] == dropped["_of"], "left")
