@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm import byte_bpe, line_templates, mixing, near_duplicates, quality_rules, resampling, token_counts, toxicity
+from netlens.llm import byte_bpe, line_templates, main_text, mixing, near_duplicates, quality_rules, resampling, token_counts, toxicity, vector_duplicates
 from netlens.llm.batches import map_batches
 from netlens.sources.tables import read_table
 
@@ -86,3 +86,13 @@ def document_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where("quality in (0, 1)")
     share = labels.agg(F.avg("quality")).first()[0]
     return resampling.resample(read_table(spark, data_dir, "documents"), labels.where("quality = 1"), 1.0 if share is None else share)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of similar embeddings of the same label."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
