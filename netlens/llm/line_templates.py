@@ -18,7 +18,7 @@ from netlens.llm.batches import Scratch
 LEADING_WORDS = 3
 #: Places that are compared, spread over the line; a line of fewer words is compared as a whole.
 PLACES = 16
-#: Share of places that must agree with the leaf's template.
+#: Share of the places without a variable field that must agree with the leaf's template; at least half of all places must be such.
 AGREEING = 0.7
 #: Documents from which on a template recurs, for lines of at least SHORT words and for shorter ones, which meet by chance.
 RECURRING, SHORT, SHORT_RECURRING = 2, 5, 20
@@ -33,13 +33,14 @@ def _field(word: Column) -> Column:
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, line, n_words, leaf, fields array<int>) for each line with a word."""
+    """(doc_id, place, line, n_words, leaf, fields array<tinyint>) for each line with a word; the field 0 is variable."""
     # The words of a line are a column of their own before anything is read from them, so each line is split once.
     split = F.transform(_lines(), lambda line: F.struct(F.xxhash64(line).alias("line"), F.split(F.regexp_replace(line, r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+").alias("words")))
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(split).alias("place", "x")).select("doc_id", "place", "x.line", "x.words").where("words[0] <> ''")
     n_words = F.size("words")
     compared = F.least(n_words, F.lit(PLACES))
-    fields = F.transform(F.sequence(F.lit(0), compared - 1), lambda i: F.hash(_field(F.get("words", F.floor(i * n_words / compared).cast("int")))))
+    word = lambda i: F.get("words", F.floor(i * n_words / compared).cast("int"))
+    fields = F.transform(F.sequence(F.lit(0), compared - 1), lambda i: F.when(word(i).rlike("[0-9]"), 0).otherwise(F.pmod(F.hash(word(i)), F.lit(127)) + 1).cast("tinyint"))
     leaf = F.xxhash64(n_words, *(_field(F.get("words", F.lit(i))) for i in range(LEADING_WORDS)))
     return lines.select("doc_id", "place", "line", n_words.alias("n_words"), leaf.alias("leaf"), fields.alias("fields"))
 
@@ -50,8 +51,9 @@ def recurring_lines(lines: DataFrame) -> DataFrame:
     by_document = lines.join(shared, "leaf").groupBy("leaf", "line", "doc_id", "n_words", "fields").agg(F.min("place").alias("place"))
     distinct = by_document.groupBy("leaf", "line", "n_words", "fields").agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "place")).alias("first"))
     templates = distinct.groupBy("leaf").agg(F.max(F.struct("n_docs", "line", "fields")).alias("template"))
-    agreeing = F.aggregate(F.zip_with("fields", "template.fields", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, same: total + same)
-    matched = distinct.join(templates, "leaf").withColumn("template", F.when(agreeing >= AGREEING * F.size("fields"), F.col("template.line")).otherwise(F.col("line"))).select("leaf", "line", "template", "n_docs", "first", "n_words")
+    fixed = F.size(F.filter(F.zip_with("fields", "template.fields", lambda a, b: F.greatest(a, b)), lambda field: field > 0))
+    agreeing = F.size(F.filter(F.zip_with("fields", "template.fields", lambda a, b: (a == b) & (a > 0)), lambda same: same))
+    matched = distinct.join(templates, "leaf").withColumn("template", F.when((agreeing >= AGREEING * fixed) & (2 * fixed >= F.size("fields")), F.col("template.line")).otherwise(F.col("line"))).select("leaf", "line", "template", "n_docs", "first", "n_words")
     found = matched.groupBy("leaf", "template", "n_words").agg(F.sum("n_docs").alias("n_docs"), F.min("first").alias("first"))
     found = found.where(F.col("n_docs") >= F.when(F.col("n_words") >= SHORT, RECURRING).otherwise(SHORT_RECURRING)).drop("n_docs", "n_words")
     return matched.select("leaf", "template", "line").join(found, ["leaf", "template"]).select("leaf", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place"))
