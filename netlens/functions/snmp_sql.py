@@ -129,7 +129,8 @@ def regex_rows(text: str, number_re: str, end_anchor: str) -> str:
     """Per suffix (first-listed order): the first entry whose anchored regex matches and whose
     expanded template parses as a number.  ``number_re`` and ``end_anchor`` name columns."""
     rx = f"coalesce(regex_extracts, cast(array() AS {REGEX_TYPE}))"
-    pat = f"concat('^(?:', e.regex, ')', {end_anchor})"
+    # The empty groups stand for those that a template names and the regex lacks.
+    pat = f"concat('^(?:', e.regex, ')', {end_anchor}, '()()()()()()()()()')"
     expanded = f"regexp_replace({text}, {pat}, coalesce(e.value, '$1'))"
     val = f"IF(regexp_like({text}, {pat}) AND regexp_like({expanded}, {number_re}), try_cast({expanded} AS DOUBLE), NULL)"
     first = f"aggregate(filter({rx}, e -> e.suffix = sfx), CAST(NULL AS DOUBLE), (acc, e) -> coalesce(acc, {val}))"

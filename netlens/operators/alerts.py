@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netlens.operators import timeseries as TS
-from netlens.sources.tables import partitions_for
 
 ALERT_COLUMNS = ["eval_ts", "alertname", "labels", "value", "state", "active_at", "resolved_at",
                  "severity", "summary", "description"]
@@ -32,7 +31,7 @@ class SampleSource:
     """
 
     def __init__(self, samples: DataFrame, ticks: TS.Ticks = TS.Ticks()):
-        self.samples = samples.repartition(partitions_for(samples), "labels")
+        self.samples = samples.repartition("labels")
         self.ticks = ticks
         self._cache: dict = {}
 
@@ -57,12 +56,12 @@ class SampleSource:
     def changes(self, name: str, range_s: int) -> DataFrame:
         return TS.range_changes(self.metric(name), self.ticks, range_s).select("eval_ts", "labels", "value")
 
-    def rates(self, range_s: int) -> DataFrame:
-        return self._shared(("rate", range_s), lambda: TS.instant_rate(
-            self.samples.where(F.col("metric").startswith("unifiVap")), self.ticks, range_s))
+    def rates(self, names: list[str], range_s: int) -> DataFrame:
+        return self._shared(("rate", *sorted(names), range_s), lambda: TS.instant_rate(
+            self.samples.where(F.col("metric").isin(names)), self.ticks, range_s))
 
     def rate(self, name: str, range_s: int) -> DataFrame:
-        return self.rates(range_s).where(F.col("metric") == name).select("eval_ts", "labels", "value")
+        return self.rates([name], range_s).select("eval_ts", "labels", "value")
 
     def release(self) -> None:
         for df in self._cache.values():
@@ -83,6 +82,9 @@ class Rule:
     summary: str
     description: str
     condition: Callable[[SampleSource], DataFrame]
+    # Metrics that the condition reads (none named: any), and how many seconds before a tick.
+    metrics: tuple[str, ...] = ()
+    range_s: int = TS.LOOKBACK_S
 
 
 def _where(vec: DataFrame, op: str, x: float) -> DataFrame:
@@ -156,8 +158,7 @@ def snmp_down(job_pattern: str = "snmp.*"):
 def wifi_errors(direction: str, threshold: float, job_pattern: str = "snmp.*", range_s: int = 300):
     def cond(src: SampleSource) -> DataFrame:
         names = [f"unifiVap{direction}Dropped", f"unifiVap{direction}Errors", f"unifiVap{direction}Packets"]
-        r = src.rates(range_s).where(F.col("metric").isin(names))
-        r = _job_matches(r, job_pattern).withColumn("_i", TS.label_value(F.col("labels"), "instance"))
+        r = _job_matches(src.rates(names, range_s), job_pattern).withColumn("_i", TS.label_value(F.col("labels"), "instance"))
         s = r.groupBy("eval_ts", "_i").agg(
             *[F.sum(F.when(F.col("metric") == n, F.col("value"))).alias(n) for n in names])
         labels = F.when(F.col("_i") == "", F.lit("")).otherwise(F.concat(F.lit("instance="), F.col("_i")))
@@ -170,28 +171,43 @@ def wifi_errors(direction: str, threshold: float, job_pattern: str = "snmp.*", r
 # The nine rules with their default thresholds, holds, severities and texts.
 RULES = [
     Rule("InterfaceUtilizationHigh", "pending_ai", 300, "High Interface Utilization",
-         "Interface utilization exceeds 90% on {{instance}} for more than 5 minutes", utilization()),
+         "Interface utilization exceeds 90% on {{instance}} for more than 5 minutes", utilization(),
+         ("ifHCInOctets", "ifHCOutOctets", "ifSpeed")),
     Rule("PacketErrorsHigh", "pending_ai", 300, "High Packet Errors",
-         "Packet errors exceed 2% on {{instance}} for more than 5 minutes", packet_errors()),
+         "Packet errors exceed 2% on {{instance}} for more than 5 minutes", packet_errors(),
+         ("ifInErrors", "ifOutErrors", "ifHCInOctets", "ifHCOutOctets")),
     Rule("CPUUtilizationHigh", "pending_ai", 600, "High CPU Utilization",
-         "CPU utilization exceeds 90% on {{instance}} for more than 10 minutes", cpu_high()),
+         "CPU utilization exceeds 90% on {{instance}} for more than 10 minutes", cpu_high(), ("hrProcessorLoad",)),
     Rule("InterfaceFlapping", "pending_ai", 120, "Interface Flapping Detected",
-         "Interface is flapping (more than 5 state changes within 2 minutes) on {{instance}}", flapping()),
+         "Interface is flapping (more than 5 state changes within 2 minutes) on {{instance}}", flapping(), ("ifOperStatus",)),
     Rule("DroppedPacketsHigh", "pending_ai", 300, "High Dropped Packets",
-         "Dropped packets exceed 1% of total traffic on {{instance}}", dropped_packets()),
+         "Dropped packets exceed 1% of total traffic on {{instance}}", dropped_packets(),
+         ("ifInDiscards", "ifHCInOctets", "ifOutDiscards", "ifHCOutOctets")),
     Rule("SNMPDeviceDown", "pending_ai", 600, "SNMP Device {{instance}} is Down",
-         "No SNMP response for more than 10 minutes.", device_down()),
+         "No SNMP response for more than 10 minutes.", device_down(), ("up",)),
     Rule("SNMPDown", "critical", 300, "SNMP device down.",
-         "SNMP device {{instance}} from job {{job}} is down.", snmp_down()),
+         "SNMP device {{instance}} from job {{job}} is down.", snmp_down(), ("up",)),
     Rule("SNMPUbiquitiRxErrorRate", "warning", 300, "High input error rate.",
-         "Access point {{instance}} from job {{job}} has input error rate > 20%.", wifi_errors("Rx", 0.2)),
+         "Access point {{instance}} from job {{job}} has input error rate > 20%.", wifi_errors("Rx", 0.2),
+         ("unifiVapRxDropped", "unifiVapRxErrors", "unifiVapRxPackets")),
     Rule("SNMPUbiquitiTxErrorRate", "warning", 300, "High output error rate.",
-         "Access point {{instance}} from job {{job}} has output error rate > 5%.", wifi_errors("Tx", 0.05)),
+         "Access point {{instance}} from job {{job}} has output error rate > 5%.", wifi_errors("Tx", 0.05),
+         ("unifiVapTxDropped", "unifiVapTxErrors", "unifiVapTxPackets")),
 ]
 
 RULES_BY_NAME = {r.alertname: r for r in RULES}
 
 
+def metrics_of(rules) -> list[str] | None:
+    """Metrics that the rules read; None if one of them may read any."""
+    return sorted({m for r in rules for m in r.metrics}) if all(r.metrics for r in rules) else None
+
+
+def reach_s(rules) -> int:
+    """Seconds before a tick that the rules read: the longest range, at least the lookback of a vector."""
+    return max([TS.LOOKBACK_S, *(r.range_s for r in rules)])
+
+
 RULE_KEYS = ["alertname", "labels"]
 
 

@@ -89,7 +89,7 @@ def select_module_oids(varbinds: DataFrame, modules: dict) -> DataFrame:
 
 
 def _suffix(oid: Column, prefix: str) -> Column:
-    return F.substring(oid, len(prefix) + 2, 1 << 20)
+    return F.substr(oid, F.lit(len(prefix) + 2))
 
 
 def static_filter(selected: DataFrame, modules: dict) -> DataFrame:

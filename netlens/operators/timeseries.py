@@ -10,6 +10,7 @@ sample, so nothing is ever gathered per tick or globally.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from netlens.functions.timefmt import parse_utc
 SERIES = ["metric", "labels"]
 DEFAULT_START = "2026-02-02T09:00:00Z"
 DEFAULT_END = "2026-02-02T11:00:00Z"
+# Seconds for which a sample stands for its series.
+LOOKBACK_S = 300
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,14 @@ class Ticks:
         return F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>")))
 
 
+def within_reach(samples: DataFrame, ticks: Ticks, reach_s: int = LOOKBACK_S, metrics: list[str] | None = None) -> DataFrame:
+    """Samples that can matter at the ticks. The bounds are literals, so the filters reach the scan."""
+    first, last = ticks.start_us - reach_s * 1_000_000, ticks.start_us + (ticks.count - 1) * ticks.step_us
+    at = lambda us: F.lit(datetime.fromtimestamp(us // 1_000_000, UTC) + timedelta(microseconds=us % 1_000_000))
+    out = samples.where((F.col("ts") > at(first)) & (F.col("ts") <= at(last)))
+    return out if metrics is None else out.where(F.col("metric").isin(metrics))
+
+
 def canonical_labels(labels: Column) -> Column:
     """Label set text: non-empty pairs sorted by name as name=value joined by ','.
 
@@ -100,7 +111,7 @@ def _one_per_ts(samples: DataFrame) -> DataFrame:
     return samples.groupBy("metric", "labels", "ts").agg(F.max("value").alias("value"))
 
 
-def instant_vector(samples: DataFrame, ticks: Ticks = Ticks(), lookback_s: int = 300) -> DataFrame:
+def instant_vector(samples: DataFrame, ticks: Ticks = Ticks(), lookback_s: int = LOOKBACK_S) -> DataFrame:
     """Each series at each tick: its latest sample in (t - lookback, t]; stale ends it.
 
     An as-of join without a join: each sample is valid until the next one

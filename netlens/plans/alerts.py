@@ -13,47 +13,52 @@ from netlens.sources.tables import read_table
 OUT = A.ALERT_COLUMNS
 
 
-def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples with canonical series labels; exact repeats collapse."""
+def read_samples(spark: SparkSession, data_dir: str, ticks: TS.Ticks, metrics: list[str] | None = None,
+                 reach_s: int = TS.LOOKBACK_S) -> DataFrame:
+    """Samples that matter at the ticks, with canonical series labels; exact repeats collapse."""
     apply_job_settings(spark)
-    return TS.normalize_samples(read_table(spark, data_dir, "samples", spread_rows=True))
+    return TS.normalize_samples(TS.within_reach(read_table(spark, data_dir, "samples"), ticks, reach_s, metrics))
 
 
 def source(spark: SparkSession, data_dir: str, start: str = TS.DEFAULT_START,
-           end: str = TS.DEFAULT_END, step_s: int = 30) -> A.SampleSource:
-    return A.SampleSource(read_samples(spark, data_dir), TS.Ticks(start, end, step_s))
+           end: str = TS.DEFAULT_END, step_s: int = 30, metrics: list[str] | None = None,
+           reach_s: int = TS.LOOKBACK_S) -> A.SampleSource:
+    ticks = TS.Ticks(start, end, step_s)
+    return A.SampleSource(read_samples(spark, data_dir, ticks, metrics, reach_s), ticks)
 
 
 def instant_vector(spark: SparkSession, data_dir: str, start: str = TS.DEFAULT_START,
                    end: str = TS.DEFAULT_END) -> DataFrame:
     """Every series at every 30 s tick: its latest sample of the previous five minutes."""
-    return TS.instant_vector(read_samples(spark, data_dir), TS.Ticks(start, end)) \
+    return TS.instant_vector(read_samples(spark, data_dir, TS.Ticks(start, end)), TS.Ticks(start, end)) \
         .select("eval_ts", "metric", "labels", "value")
 
 
 def range_changes(spark: SparkSession, data_dir: str, metric: str = "ifOperStatus") -> DataFrame:
     """Changes of each interface status series over the two minutes before each tick."""
-    s = read_samples(spark, data_dir).where(F.col("metric") == metric)
+    s = read_samples(spark, data_dir, TS.Ticks(), [metric])
     return TS.range_changes(s, TS.Ticks()).select("eval_ts", "labels", "value")
 
 
 def instant_rate(spark: SparkSession, data_dir: str, prefix: str = "unifiVap") -> DataFrame:
     """Per-second rate of each wireless counter at each tick from its last two samples."""
-    s = read_samples(spark, data_dir).where(F.col("metric").startswith(prefix))
+    s = read_samples(spark, data_dir, TS.Ticks()).where(F.col("metric").startswith(prefix))
     return TS.instant_rate(s, TS.Ticks()).select("eval_ts", "metric", "labels", "value")
 
 
 def hold_for(spark: SparkSession, data_dir: str, metric: str = "hrProcessorLoad",
              threshold: float = 90.0, hold_s: int = 300) -> DataFrame:
     """Pending, firing and resolved states of 'metric > threshold' with a hold time."""
-    src = source(spark, data_dir)
+    src = source(spark, data_dir, metrics=[metric])
     cond = src.instant(metric).where(TS.passes(F.col("value"), ">", threshold))
     return TS.hold_for(cond, hold_s, src.ticks)
 
 
 def _rule(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return A.evaluate_rule(A.RULES_BY_NAME[name], source(spark, data_dir)).select(*OUT)
+        rule = A.RULES_BY_NAME[name]
+        samples = source(spark, data_dir, metrics=A.metrics_of([rule]), reach_s=A.reach_s([rule]))
+        return A.evaluate_rule(rule, samples).select(*OUT)
     run.__name__ = name
     run.__doc__ = f"Alert states of the rule {name}."
     return run
@@ -109,7 +114,7 @@ def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``netlens.sinks.files.write_alerts`` stores it partitioned by alertname.
     """
-    return A.evaluate_rules(source(spark, data_dir)).select(*OUT)
+    return A.evaluate_rules(source(spark, data_dir, metrics=A.metrics_of(A.RULES), reach_s=A.reach_s(A.RULES))).select(*OUT)
 
 
 
@@ -155,14 +160,19 @@ def series_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (instance, job): ticks up, down and unseen, from the up series."""
-    src = source(spark, data_dir)
-    v = src.instant("up")
-    v = v.select(TS.label_value(F.col("labels"), "instance").alias("instance"),
-                 TS.label_value(F.col("labels"), "job").alias("job"), "value")
-    agg = v.groupBy("instance", "job").agg(
-        F.count_if(F.col("value") == 1).alias("up_ticks"),
-        F.count_if(~(F.col("value") == 1)).alias("down_ticks"))
+    """Per (instance, job) of all up samples: ticks up, down and unseen.
+
+    A tick counts once, as up if any up series of the pair is 1. A pair
+    without a sample in the evaluated time is unseen at every tick.
+    """
+    src = source(spark, data_dir, metrics=["up"])
+    pair = [TS.label_value(F.col("labels"), name).alias(name) for name in ("instance", "job")]
+    known = (read_table(spark, data_dir, "samples").where("metric = 'up'")
+             .select(TS.canonical_labels(F.col("labels")).alias("labels")).distinct().select(*pair).distinct())
+    seen = (src.instant("up").select("eval_ts", "value", *pair).groupBy("instance", "job", "eval_ts")
+            .agg(F.max(F.col("value") == 1).alias("up")).groupBy("instance", "job")
+            .agg(F.count_if("up").alias("up_ticks"), F.count_if(~F.col("up")).alias("down_ticks")))
+    agg = known.join(seen, ["instance", "job"], "left").fillna(0, ["up_ticks", "down_ticks"])
     return agg.select("instance", "job", "up_ticks", "down_ticks",
                       (F.lit(src.ticks.count) - F.col("up_ticks") - F.col("down_ticks")).alias("absent_ticks"),
                       F.when(F.col("up_ticks") + F.col("down_ticks") > 0,

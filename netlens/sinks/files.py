@@ -71,8 +71,9 @@ def write_ecs_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_message_text(records: DataFrame, path: str, column: str = "msg") -> None:
-    """Append each record's message as one text line."""
-    records.select(F.coalesce(F.col(column), F.lit("")).alias("value")).write.mode("append").text(path)
+    """Append each record's message as one text line; line breaks inside it become spaces."""
+    line = F.regexp_replace(F.coalesce(F.col(column), F.lit("")), r"[\r\n]+", " ")
+    records.select(line.alias("value")).write.mode("append").text(path)
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:

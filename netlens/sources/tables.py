@@ -26,27 +26,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads."""
-    sc = df.sparkSession.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = sc._jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
-def partitions_for(df: DataFrame, bytes_per_partition: int = 128 << 20) -> int:
-    """Partitions for a keyed repartition: about ``bytes_per_partition`` of input each,
-    at least the cluster's cores, at most the configured shuffle partitions."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    ceiling = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    wanted = -(-input_bytes(df) // bytes_per_partition)
-    return int(min(max(wanted, cores), ceiling))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     df = spark.read.parquet(table_path(data_dir, name))

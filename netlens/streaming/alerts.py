@@ -35,10 +35,6 @@ SCHEMAS = {
     "progress": T.StructType([T.StructField("max_ts", T.TimestampType()), T.StructField("final_k", T.LongType())]),
 }
 
-# Samples older than this many seconds before a range's first tick are never needed.
-HISTORY_S = 360
-
-
 class AlertStream:
     def __init__(self, spark: SparkSession, root: str, ticks: TS.Ticks = TS.Ticks(),
                  lateness_s: int = 600, rules=A.RULES):
@@ -69,9 +65,7 @@ class AlertStream:
         samples = self.state.read("samples")
         if upto_epoch is not None:
             samples = samples.where(F.col("epoch") <= upto_epoch)
-        lo_us = sub.start_us - HISTORY_S * 1_000_000
-        hi_us = sub.start_us + (sub.count - 1) * sub.step_us
-        samples = (samples.where((F.unix_micros("ts") > lo_us) & (F.unix_micros("ts") <= hi_us)).drop("epoch")
+        samples = (TS.within_reach(samples, sub, A.reach_s(self.rules), A.metrics_of(self.rules)).drop("epoch")
                    .dropDuplicates(["metric", "labels", "ts", "value"]))
         src = A.SampleSource(samples, sub)
         states = A.rule_states(src, self.rules, carry).persist()

@@ -23,11 +23,13 @@ from netlens.sources.tables import table_path
 def stream_root(spark: SparkSession, name: str) -> str:
     """A fresh run folder for a stream job under the shared checkpoint folder.
 
-    Where the session names no checkpoint folder (local runs and tests), a
-    new local folder is made and registered as the session's checkpoint dir.
+    A local session without one gets a new local folder; on a cluster, where
+    executors would each write to their own disk, it must be set.
     """
     base = checkpoint_dir(spark)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="netlens-checkpoints-")
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/netlens-streams/{name}-{uuid.uuid4().hex}"

@@ -30,7 +30,7 @@ def test_snapshot_and_text_sinks(spark, scratch):
     assert target.endswith("20260202_100000") and spark.read.json(target).count() == 2
     files.write_message_text(df, os.path.join(scratch, "msgs"))
     files.write_message_text(df, os.path.join(scratch, "msgs"))
-    assert spark.read.text(os.path.join(scratch, "msgs")).count() == 6
+    assert spark.read.text(os.path.join(scratch, "msgs")).count() == 4
 
 
 def test_file_readers(spark, scratch):
