@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,38 +42,6 @@ def ipv6_text(b: Column) -> Column:
     return F.regexp_replace(h, r"(.{4})(?!$)", "$1:")
 
 
-def arcs_hex(arcs: Column) -> Column:
-    """Concatenated two-digit upper-case hex of each arc (taken as a byte)."""
-    return F.array_join(F.transform(arcs, lambda a: F.lpad(F.upper(F.hex(a)), 2, "0")), "")
-
-
-def arcs_bytes(arcs: Column) -> Column:
-    return F.unhex(arcs_hex(arcs))
-
-
-def arcs_octet(arcs: Column) -> Column:
-    h = arcs_hex(arcs)
-    return F.when(F.size(arcs) == 0, F.lit("")).otherwise(F.concat(F.lit("0x"), h))
-
-
-def arcs_mac(arcs: Column) -> Column:
-    return F.array_join(F.transform(arcs, lambda a: F.lpad(F.upper(F.hex(a)), 2, "0")), ":")
-
-
-def arcs_ipv4(arcs: Column) -> Column:
-    return F.array_join(F.transform(arcs, lambda a: a.cast("string")), ".")
-
-
-def arcs_ipv6(arcs: Column) -> Column:
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(7)),
-                        lambda i: F.lpad(F.upper(F.hex(F.get(arcs, i * 2) * 256 + F.get(arcs, i * 2 + 1))), 4, "0"))
-    return F.array_join(pairs, ":")
-
-
-def arcs_text(arcs: Column) -> Column:
-    return utf8_text(arcs_bytes(arcs))
-
-
 def oid_arcs(oid: Column) -> Column:
     """Dotted OID text to an array of bigint arcs (no leading dot)."""
     return F.split(F.regexp_replace(oid, r"^\.", ""), r"\.").try_cast("array<bigint>")
@@ -91,26 +61,19 @@ STRFTIME_TO_SPARK = {
     "%M": "mm", "%S": "ss", "%b": "MMM", "%h": "MMM", "%B": "MMMM", "%p": "a", "%j": "DDD",
     "%f": "SSSSSS", "%z": "Z", "%Z": "z", "%%": "%",
 }
+WEEKDAYS = r"\b(?:Mon|Tues?|Wed(?:nes)?|Thu(?:rs)?|Fri|Sat(?:ur)?|Sun)(?:day)?\b"
 
 
 def strftime_to_spark(pattern: str) -> str:
-    """Translate a strftime pattern to a Spark datetime pattern (literals quoted)."""
-    out, i, lit = [], 0, []
-
-    def flush():
-        if lit:
-            text = "".join(lit).replace("'", "''")
-            out.append(f"'{text}'" if any(ch.isalpha() for ch in text) else text)
-            lit.clear()
-
-    while i < len(pattern):
-        d = pattern[i:i + 2]
-        if d in STRFTIME_TO_SPARK:
-            flush()
-            out.append(STRFTIME_TO_SPARK[d])
-            i += 2
-        else:
-            lit.append(pattern[i])
-            i += 1
-    flush()
-    return "".join(out)
+    """Translate a strftime pattern to a Spark datetime pattern (literals quoted).
+
+    A day that stands alone may have one digit.  Weekdays (%a, %A) have no
+    part in the result; take them out of the text with ``WEEKDAYS``.
+    """
+    out = []
+    for part in re.findall(r"%.|[^%]+|%$", re.sub("%[aA]", "", pattern)):
+        text = STRFTIME_TO_SPARK.get(part)
+        if text is None:
+            text = "'" + part.replace("'", "''") + "'" if re.search("[A-Za-z]", part) else part.replace("'", "''")
+        out.append(text)
+    return re.sub(r"(?<![A-Za-z])dd(?![A-Za-z])", "d", "".join(out))

@@ -78,6 +78,8 @@ def index_labels(arcs: str = "index_arcs") -> str:
         THEN {arcs_ipv4(f'slice(u, {head}, 4)')}
       WHEN s.type IN ('InetAddress', 'InetAddressMissingSize') AND get(u, 0) = 2
         THEN {arcs_ipv6(f'slice(u, {head}, 16)')}
+      WHEN s.type = 'LldpPortId' AND get(u, 0) = 3 THEN {hex_pairs('slice(u, 3, size(u))', ':')}
+      WHEN s.type = 'LldpPortId' AND get(u, 0) IN (1, 2, 5, 7) THEN {arcs_text('slice(u, 3, size(u))')}
       ELSE {arcs_octet('u')} END"""
     item = f"named_struct('name', s.labelname, 'value', {text}, 'arcs', u)"
     step = (f"(st, s) -> element_at(transform(array({n}), n -> element_at(transform(array({used}), "
@@ -107,16 +109,9 @@ def lookup_fields(step: int) -> dict[str, str]:
 
 
 def lookup_apply() -> str:
-    """New label_list after the lookup join (reply columns _li, _lb, _lt, _lf, _lfound)."""
-    render = f"""CASE WHEN _ltype = 'DisplayString' THEN {valid_text('_lb')}
-      WHEN _ltype = 'OctetString' THEN IF(length(_lb) = 0, '', concat('0x', upper(hex(_lb))))
-      WHEN _ltype = 'PhysAddress48' THEN regexp_replace(upper(hex(_lb)), '(..)(?!$)', '$1:')
-      WHEN _li IS NOT NULL THEN cast(_li AS STRING)
-      WHEN _lb IS NOT NULL THEN {valid_text('_lb')}
-      WHEN _lt IS NOT NULL THEN regexp_replace(_lt, '^[.]', '')
-      ELSE cast(_lf AS STRING) END"""
+    """New label_list after the lookup join (reply columns _li, _ltext, _lfound)."""
     found = "coalesce(_lfound, false)"
-    value = f"IF({found}, {render}, '')"
+    value = f"IF({found}, _ltext, '')"
     arcs = f"IF({found} AND _li IS NOT NULL, array(cast(_li AS BIGINT)), {label_arcs('_lname')})"
     kept = "filter(label_list, l -> l.name != _lname)"
     return f"""CASE WHEN _lname IS NULL THEN label_list

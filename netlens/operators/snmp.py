@@ -111,48 +111,35 @@ def static_filter(selected: DataFrame, modules: dict) -> DataFrame:
 def dynamic_filter(selected: DataFrame, modules: dict) -> DataFrame:
     """Keep target columns only at indexes whose filter-column text matches a pattern.
 
-    Per scrape and filter, the allowed indexes come from the filter column's
-    rows (an aggregation by scrape); target rows are then checked with a
-    join on (scrape, filter, index).  A scrape without filter rows keeps its
-    targets unfiltered.
+    A varbind under the targets of several filters must pass each of them.  A
+    scrape without rows of a filter's column keeps that filter's targets.
     """
-    spark = selected.sparkSession
-    filters = []
-    for m, cfg in modules.items():
-        for f in cfg["filters"]:
-            if f.get("kind") == "dynamic" and f.get("oid"):
-                filters.append((m, f["oid"], list(f.get("targets") or []), list(f.get("values") or [])))
-    if not filters:
-        return selected
     text = S.utf8_text(F.col("bytes_value"))
-    src_id = None
-    tgt_id = None
-    matched = None
-    tgt_suffix = None
-    for i, (m, foid, targets, patterns) in enumerate(filters):
-        in_mod = F.col("module") == m
-        is_src = in_mod & F.col("oid").startswith(foid + ".")
-        src_id = F.when(is_src, F.lit(i)) if src_id is None else src_id.when(is_src, F.lit(i))
-        pat = "|".join(f"(?:{p})" for p in patterns) if patterns else None
-        hit = F.coalesce(text.rlike(pat), F.lit(False)) if pat else F.lit(False)
-        matched = F.when(is_src, hit) if matched is None else matched.when(is_src, hit)
-        for t in targets:
-            is_tgt = in_mod & F.col("oid").startswith(t + ".")
-            tgt_id = F.when(is_tgt, F.lit(i)) if tgt_id is None else tgt_id.when(is_tgt, F.lit(i))
-            suf = _suffix(F.col("oid"), t)
-            tgt_suffix = F.when(is_tgt, suf) if tgt_suffix is None else tgt_suffix.when(is_tgt, suf)
-    src = (selected.where(src_id.isNotNull())
-           .select(*SCRAPE, src_id.alias("fid"),
-                   F.element_at(F.split(F.col("oid"), r"\."), -1).alias("idx"), matched.alias("hit")))
-    has_rows = src.select(*SCRAPE, "fid").distinct()
-    allowed = src.where("hit").select(*SCRAPE, "fid", "idx").distinct()
-    tagged = selected.withColumn("fid", tgt_id).withColumn("idx", tgt_suffix)
-    targets_df = tagged.where(F.col("fid").isNotNull())
-    others = tagged.where(F.col("fid").isNull())
-    violating = (targets_df.join(has_rows, SCRAPE + ["fid"], "left_semi")
-                 .join(allowed, SCRAPE + ["fid", "idx"], "left_anti"))
-    kept_targets = targets_df.join(violating.select(*KEY), KEY, "left_anti")
-    return others.unionByName(kept_targets).drop("fid", "idx")
+    last_arc = F.element_at(F.split(F.col("oid"), r"\."), -1)
+    columns, targets = [], []
+    for module, config in modules.items():
+        for f in config["filters"]:
+            if f.get("kind") != "dynamic" or not f.get("oid"):
+                continue
+            number, here = F.lit(len(columns)), F.col("module") == module
+            pattern = "|".join(f"(?:{p})" for p in f.get("values") or [])
+            hit = F.coalesce(text.rlike(pattern), F.lit(False)) if pattern else F.lit(False)
+            columns.append(F.when(here & F.col("oid").startswith(f["oid"] + "."),
+                                  F.struct(number.alias("filter"), last_arc.alias("index"), hit.alias("hit"))))
+            targets += [F.when(here & F.col("oid").startswith(t + "."),
+                               F.struct(number.alias("filter"), _suffix(F.col("oid"), t).alias("index")))
+                        for t in f.get("targets") or []]
+    if not targets:
+        return selected
+
+    def each(cases: list[Column]) -> DataFrame:
+        return selected.select(*KEY, F.explode(F.array_compact(F.array(*cases))).alias("x")).select(*KEY, "x.*")
+
+    indexes = each(columns).groupBy(*SCRAPE, "filter", "index").agg(F.max("hit").alias("hit"))
+    applied = indexes.select(*SCRAPE, "filter").distinct()
+    failed = (each(targets).join(applied, SCRAPE + ["filter"], "left_semi")
+              .join(indexes.where("hit"), SCRAPE + ["filter", "index"], "left_anti"))
+    return selected.join(failed.select(*KEY), KEY, "left_anti")
 
 
 # ---------------------------------------------------------------- catalogue table
@@ -164,7 +151,7 @@ ENUM_TYPE = "array<struct<code:int,text:string>>"
 REGEX_TYPE = "array<struct<suffix:string,regex:string,value:string>>"
 CATALOG_SCHEMA = (f"module string, metric string, metric_type string, cat_oid string, indexes {SPEC_TYPE}, "
                   f"lookups {LOOKUP_TYPE}, enum_values {ENUM_TYPE}, regex_extracts {REGEX_TYPE}, "
-                  "spark_pattern string, scale double, offset double, prev_col_oid string, simple_index boolean")
+                  "spark_pattern string, scale double, offset double, simple_index boolean")
 
 INT_INDEX_TYPES = ("gauge", "counter", "Integer", "Integer32")
 
@@ -173,15 +160,13 @@ def catalog_table(spark, catalog: list[dict]) -> DataFrame:
     """The catalogue as a small table keyed by (module, metric), ready to broadcast."""
     rows = []
     for c in catalog:
-        arcs = c["oid"].split(".")
-        prev = ".".join(arcs[:-1] + [str(int(arcs[-1]) - 1)])
         pattern = S.strftime_to_spark(c["datetime_pattern"]) if c.get("datetime_pattern") else None
         rows.append((c["module"], c["name"], c["type"], c["oid"],
                      [dict(labelname=i["labelname"], type=i["type"], fixed_size=i.get("fixed_size"),
                            implied=i.get("implied"), enum_values=i.get("enum_values")) for i in c.get("indexes") or []],
                      [dict(labels=l.get("labels") or [], labelname=l["labelname"], oid=l["oid"], type=l["type"])
                       for l in c.get("lookups") or []],
-                     c.get("enum_values"), c.get("regex_extracts"), pattern, c.get("scale"), c.get("offset"), prev,
+                     c.get("enum_values"), c.get("regex_extracts"), pattern, c.get("scale"), c.get("offset"),
                      all(i["type"] in INT_INDEX_TYPES for i in c.get("indexes") or [])))
     return spark.createDataFrame(rows, CATALOG_SCHEMA)
 
@@ -202,16 +187,21 @@ def match_metrics(selected: DataFrame, catalog: list[dict]) -> DataFrame:
 
     The catalogue becomes one literal map keyed by module and OID; each
     varbind probes it with its prefixes at the catalogue's arc lengths,
-    shortest first.  Adds metric, metric_type and index_arcs (remaining
-    arcs as bigints); unmatched varbinds are dropped.
+    shortest first.  Of metrics that share an OID, the first by name has it.
+    Adds metric, metric_type and index_arcs (remaining arcs as bigints);
+    unmatched varbinds are dropped.
     """
+    owners = {}
+    for c in sorted(catalog, key=lambda c: c["name"]):
+        owners.setdefault((c["module"], c["oid"]), c)
     entries = []
-    for c in catalog:
+    for c in owners.values():
         entries += [F.lit(f"{c['module']}|{c['oid']}"),
                     F.struct(F.lit(c["name"]).alias("m"), F.lit(c["type"]).alias("t"),
                              F.lit(len(c["oid"].split("."))).alias("n"))]
     if not entries:
-        return selected.withColumn("metric", F.lit(None).cast("string")).where("false")
+        return selected.withColumns({"metric": F.lit(None).cast("string"), "metric_type": F.lit(None).cast("string"),
+                                     "index_arcs": F.lit(None).cast("array<bigint>")}).where("false")
     lookup = F.create_map(*entries)
     lengths = sorted({len(c["oid"].split(".")) for c in catalog})
     nargs = arc_count(F.col("oid"))
@@ -236,59 +226,6 @@ def with_catalog(matched: DataFrame, catalog_df: DataFrame) -> DataFrame:
 LABEL_TYPE = "array<struct<name:string,value:string,arcs:array<bigint>>>"
 
 
-def _zero() -> Column:
-    return F.lit(0).cast("bigint")
-
-
-def _take(arcs: Column, start: Column, n: Column) -> Column:
-    """n arcs from 0-based ``start``, missing ones as 0."""
-    return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1),
-                                     lambda j: F.coalesce(F.get(arcs, start + j), _zero()))) \
-        .otherwise(F.array().cast("array<bigint>"))
-
-
-def index_value(arcs: Column, off: Column, spec: Column) -> tuple[Column, Column]:
-    """(label text, consumed arcs) of one index layout at 0-based offset ``off``."""
-    t = spec["type"]
-    code = F.coalesce(F.get(arcs, off), _zero())
-    second = F.coalesce(F.get(arcs, off + 1), _zero())
-    rest = F.greatest(F.size(arcs) - off, F.lit(0))
-    implied = F.coalesce(spec["implied"], F.lit(False))
-    fixed = F.coalesce(spec["fixed_size"], F.lit(0))
-    strings = t.isin("OctetString", "DisplayString")
-    prefixed = strings & ~implied & (fixed <= 0)
-    n = (F.when(t.isin("gauge", "counter", "Integer", "Integer32", "EnumAsInfo"), F.lit(1))
-         .when(t == "PhysAddress48", F.lit(6))
-         .when(t == "InetAddressIPv4", F.lit(4))
-         .when(t == "InetAddressIPv6", F.lit(16))
-         .when(strings & implied, rest)
-         .when(strings & (fixed > 0), fixed)
-         .when(strings, (code + 1).cast("int"))
-         .when((t == "InetAddress") & (code == 1), F.lit(6))
-         .when((t == "InetAddress") & (code == 2), F.lit(18))
-         .when(t.isin("InetAddress", "LldpPortId"), (second + 2).cast("int"))
-         .when((t == "InetAddressMissingSize") & (code == 1), F.lit(5))
-         .when((t == "InetAddressMissingSize") & (code == 2), F.lit(17))
-         .when(t == "InetAddressMissingSize", rest)
-         .otherwise(F.lit(0)))
-    used = _take(arcs, off, n)
-    content = F.when(prefixed, F.slice(used, 2, F.greatest(F.size(used) - 1, F.lit(0)))).otherwise(used)
-    first = F.get(used, 0)
-    enum_text = F.get(F.filter(spec["enum_values"], lambda e: e["code"] == first), 0)["text"]
-    head = F.when(t == "InetAddress", F.lit(3)).otherwise(F.lit(2))
-    text = (F.when(t.isin("gauge", "counter", "Integer", "Integer32"), first.cast("string"))
-            .when(t == "EnumAsInfo", F.coalesce(enum_text, first.cast("string")))
-            .when(t == "PhysAddress48", S.arcs_mac(used))
-            .when(t == "InetAddressIPv4", S.arcs_ipv4(used))
-            .when(t == "InetAddressIPv6", S.arcs_ipv6(used))
-            .when(t == "OctetString", S.arcs_octet(content))
-            .when(t == "DisplayString", S.arcs_text(content))
-            .when(t.isin("InetAddress", "InetAddressMissingSize") & (code == 1), S.arcs_ipv4(F.slice(used, head, 4)))
-            .when(t.isin("InetAddress", "InetAddressMissingSize") & (code == 2), S.arcs_ipv6(F.slice(used, head, 16)))
-            .otherwise(S.arcs_octet(used)))
-    return text, used
-
-
 def index_labels(matched: DataFrame) -> DataFrame:
     """Add ``label_list`` (name, value, raw arcs): the index layouts consume arcs left to right."""
     return matched.withColumn("label_list", F.expr(Q.index_labels()))
@@ -300,22 +237,72 @@ def set_label(labels: Column, name: Column, value: Column, arcs: Column) -> Colu
                                            arcs.alias("arcs"))).cast(LABEL_TYPE))
 
 
-def lookup_labels(labelled: DataFrame, selected: DataFrame, depth: int) -> DataFrame:
+def under_any(oid: Column, columns: list[str]) -> Column:
+    """True when the OID is one of ``columns`` or lies under one."""
+    found = F.lit(False)
+    for c in columns:
+        found = found | (oid == c) | oid.startswith(c + ".")
+    return found
+
+
+def previous_column(column: str) -> str:
+    """The OID of the table column before ``column``."""
+    *table, arc = column.split(".")
+    return ".".join([*table, str(int(arc) - 1)])
+
+
+def with_sibling_code(rows: DataFrame, selected: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``sibling_code``: for OIDs under ``columns``, the integer in the preceding column of the same table row."""
+    columns = sorted(set(columns))
+    if not columns:
+        return rows.withColumn("sibling_code", F.lit(None).cast("decimal(20,0)"))
+    sibling = F.coalesce(*[F.when(under_any(F.col("oid"), [c]), F.concat(
+        F.lit(previous_column(c)), F.substr("oid", F.lit(len(c) + 1)))) for c in columns])
+    codes = selected.where(under_any(F.col("oid"), [previous_column(c) for c in columns])) \
+        .select(*SCRAPE, F.col("oid").alias("_sibling"), F.col("int_value").alias("sibling_code"))
+    return rows.withColumn("_sibling", sibling).join(codes, SCRAPE + ["_sibling"], "left").drop("_sibling")
+
+
+TYPED = ["LldpPortId", "InetAddress"]
+
+
+def effective_type(kind: Column, code: Column) -> Column:
+    """The type that a typed value has by its sibling's code; other types stay as they are."""
+    port = (F.when(code == 3, "PhysAddress48").when(code.isin(1, 2, 5, 7), "DisplayString").otherwise("OctetString"))
+    address = F.when(code == 1, "InetAddressIPv4").when(code == 2, "InetAddressIPv6").otherwise("OctetString")
+    return F.when(kind == "LldpPortId", port).when(kind == "InetAddress", address).otherwise(kind)
+
+
+def bytes_text(kind: Column, b: Column) -> Column:
+    """Bytes rendered by type; types without a rendering of their own as '0x' hex."""
+    return (F.when(kind == "DisplayString", S.utf8_text(b)).when(kind == "PhysAddress48", S.mac_text(b))
+            .when(kind == "InetAddressIPv4", S.ipv4_text(b)).when(kind == "InetAddressIPv6", S.ipv6_text(b))
+            .otherwise(S.octet_hex(b)))
+
+
+def lookup_labels(labelled: DataFrame, selected: DataFrame, catalog: list[dict]) -> DataFrame:
     """Apply each metric's lookups in order, one equi-join per lookup position.
 
     The key is the lookup OID followed by the raw arcs of its source labels;
-    the reply comes from the same scrape.  A miss sets ''.  A lookup without
-    source labels deletes its label.  ``depth`` is the longest lookup list.
+    the reply comes from the same scrape, and only replies under lookup OIDs
+    are joined.  A miss sets ''.  A lookup without source labels deletes its
+    label.  LLDP port ids and typed addresses are rendered by the code in the
+    column before theirs.
     """
-    replies = selected.select(*SCRAPE, F.col("oid").alias("_loid"), F.col("int_value").alias("_li"),
-                              F.col("bytes_value").alias("_lb"), F.col("text_value").alias("_lt"),
-                              F.col("float_value").alias("_lf"), F.lit(True).alias("_lfound"))
+    lookups = [l for c in catalog for l in c.get("lookups") or []]
+    found = selected.where(under_any(F.col("oid"), sorted({l["oid"] for l in lookups if l.get("labels")})))
+    found = with_sibling_code(found, selected, [l["oid"] for l in lookups if l["type"] in TYPED])
+    replies = found.select(*SCRAPE, F.col("oid").alias("_loid"), F.col("int_value").alias("_li"),
+                           F.col("bytes_value").alias("_lb"), value_text().alias("_lt"),
+                           F.col("sibling_code").alias("_lcode"), F.lit(True).alias("_lfound"))
     df = labelled
-    for step in range(depth):
+    for step in range(lookup_depth(catalog)):
         df = df.withColumns({k: F.expr(v) for k, v in Q.lookup_fields(step).items()})
-        j = df.join(replies, SCRAPE + ["_loid"], "left")
-        df = j.withColumn("label_list", F.expr(Q.lookup_apply())).drop(
-            "_lname", "_ltype", "_ldel", "_loid", "_li", "_lb", "_lt", "_lf", "_lfound")
+        kind = effective_type(F.col("_ltype"), F.col("_lcode"))
+        text = F.when(F.col("_lb").isNotNull(), bytes_text(kind, F.col("_lb"))).otherwise(F.col("_lt"))
+        df = df.join(replies, SCRAPE + ["_loid"], "left").withColumn("_ltext", text) \
+            .withColumn("label_list", F.expr(Q.lookup_apply())) \
+            .drop("_lname", "_ltype", "_ldel", "_loid", "_li", "_lb", "_lt", "_lcode", "_ltext", "_lfound")
     return df
 
 
@@ -359,10 +346,7 @@ def value_text() -> Column:
 
 def string_label_value(metric_type: Column) -> Column:
     b = F.col("bytes_value")
-    by_type = (F.when(metric_type == "DisplayString", S.utf8_text(b))
-               .when(metric_type == "PhysAddress48", S.mac_text(b))
-               .otherwise(S.octet_hex(b)))
-    return F.when(b.isNotNull(), by_type).otherwise(value_text())
+    return F.when(b.isNotNull(), bytes_text(metric_type, b)).otherwise(value_text())
 
 
 def date_and_time_seconds(b: Column) -> Column:

@@ -43,7 +43,13 @@ class Walks:
                 .where(v.isNotNull()))
 
     def labelled(self, matched: DataFrame, selected: DataFrame) -> DataFrame:
-        return N.lookup_labels(N.index_labels(matched), selected, N.lookup_depth(self.catalog))
+        return N.lookup_labels(N.index_labels(matched), selected, self.catalog)
+
+    def typed(self, matched: DataFrame, selected: DataFrame) -> DataFrame:
+        """Add ``effective_type``: the type of LLDP port ids and typed addresses by their sibling, of others their own."""
+        columns = [c["oid"] for c in self.catalog if c["type"] in N.TYPED]
+        df = N.with_sibling_code(matched, selected, columns)
+        return df.withColumn("effective_type", N.effective_type(F.col("metric_type"), F.col("sibling_code"))).drop("sibling_code")
 
 
 def select_module_oids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,36 +103,11 @@ def string_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lit(1.0).alias("value"))
 
 
-def _sibling_code(w: Walks, m: DataFrame) -> DataFrame:
-    """The integer value of the preceding column in the same table row."""
-    idx = F.array_join(F.transform(F.col("index_arcs"), lambda a: a.cast("string")), ".")
-    sib_oid = F.when(F.size("index_arcs") > 0, F.concat_ws(".", F.col("prev_col_oid"), idx)) \
-        .otherwise(F.col("prev_col_oid"))
-    m = m.withColumn("_sib", sib_oid)
-    sel = w.selected().select("target", "module", "scrape_ts", F.col("oid").alias("_sib"),
-                              F.col("int_value").alias("sibling_code"))
-    return m.join(sel, ["target", "module", "scrape_ts", "_sib"], "left").drop("_sib")
-
-
 def resolve_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """LLDP port ids and typed addresses rendered by the sibling column's type code."""
     w = Walks(spark, data_dir)
-    m = _sibling_code(w, w.matched(["LldpPortId", "InetAddress"]))
-    code = F.col("sibling_code")
-    lldp = F.col("metric_type") == "LldpPortId"
-    eff = (F.when(lldp & (code == 3), F.lit("PhysAddress48"))
-           .when(lldp & code.isin(1, 2, 5, 7), F.lit("DisplayString"))
-           .when(~lldp & (code == 1), F.lit("InetAddressIPv4"))
-           .when(~lldp & (code == 2), F.lit("InetAddressIPv6"))
-           .otherwise(F.lit("OctetString")))
-    b = F.col("bytes_value")
-    text = (F.when(F.col("effective_type") == "PhysAddress48", S.mac_text(b))
-            .when(F.col("effective_type") == "DisplayString", S.utf8_text(b))
-            .when(F.col("effective_type") == "InetAddressIPv4", S.ipv4_text(b))
-            .when(F.col("effective_type") == "InetAddressIPv6", S.ipv6_text(b))
-            .otherwise(S.octet_hex(b)))
-    return (m.withColumn("effective_type", eff)
-            .select(*OUT_KEY, "metric", "effective_type", F.coalesce(text, N.value_text()).alias("label_value")))
+    m = w.typed(w.matched(N.TYPED), w.selected())
+    return m.select(*OUT_KEY, "metric", "effective_type", N.string_label_value(F.col("effective_type")).alias("label_value"))
 
 
 NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])$"
@@ -208,7 +189,7 @@ def date_and_time_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_seconds() -> Column:
     """Text parsed with the metric's date pattern (strftime translated per metric)."""
-    text = S.utf8_text(F.col("bytes_value"))
+    text = F.regexp_replace(S.utf8_text(F.col("bytes_value")), S.WEEKDAYS, "")
     return F.unix_seconds(F.try_to_timestamp(text, F.col("spark_pattern")))
 
 
@@ -224,7 +205,7 @@ def ntp_time_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_labels(df: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add instance, job and the target list's labels; target labels overwrite."""
+    """Add instance, job and the target list's labels; of a repeated name, the last label wins."""
     t = targets.select(F.col("target").alias("_t"), F.col("job").alias("_job"), F.col("labels").alias("_tl"))
     j = df.join(t, df["target"] == t["_t"], "left")
     extra = F.concat(
@@ -234,6 +215,7 @@ def target_labels(df: DataFrame, targets: DataFrame) -> DataFrame:
         F.coalesce(F.transform(F.col("_tl"), lambda l: F.struct(l["name"].alias("name"), l["value"].alias("value"))),
                    F.array().cast("array<struct<name:string,value:string>>")))
     extra = F.filter(extra, lambda l: F.coalesce(l["value"], F.lit("")) != "")
+    extra = F.filter(extra, lambda l, i: ~F.exists(F.slice(extra, i + 2, F.size(extra)), lambda later: later["name"] == l["name"]))
     names = F.transform(extra, lambda l: l["name"])
     base = F.transform(F.filter(F.col("label_list"), lambda l: ~F.array_contains(names, l["name"])),
                        lambda l: F.struct(l["name"].alias("name"), l["value"].alias("value")))
@@ -329,7 +311,7 @@ def _one(sample: Column, when: Column | None = None) -> Column:
 
 
 def decode_samples(labelled: DataFrame) -> DataFrame:
-    """Dispatch every matched, labelled varbind to the samples of its metric type."""
+    """Dispatch every matched, labelled varbind to the samples of its metric type; types without numbers are text."""
     name = F.col("metric")
     t = F.col("metric_type")
 
@@ -347,16 +329,14 @@ def decode_samples(labelled: DataFrame) -> DataFrame:
     st = F.transform(_state_rows(), lambda x: _sample(name, x["v"], name, x["s"]))
     bt = F.transform(_bit_rows(), lambda x: _sample(name, x["v"], name, x["f"]))
     out = (F.when(t.isin("counter", "gauge", "Float", "Double"), _one(_sample(name, scaled(num)), num.isNotNull()))
-           .when(t.isin("DisplayString", "OctetString", "PhysAddress48") & has_regex, rx)
-           .when(t.isin("DisplayString", "OctetString", "PhysAddress48"),
-                 _one(_sample(name, F.lit(1.0), info_name, N.string_label_value(t))))
            .when(t == "EnumAsInfo", _one(_sample(F.concat(name, F.lit("_info")), F.lit(1.0), info_name, _enum_text())))
            .when(t == "EnumAsStateSet", F.when(F.col("int_value").isNotNull(), st).otherwise(empty))
            .when(t == "Bits", F.when(F.col("bytes_value").isNotNull(), bt).otherwise(empty))
            .when(t == "DateAndTime", _one(_sample(name, scaled(dt)), dt.isNotNull()))
            .when(t == "NTPTimeStamp", _one(_sample(name, scaled(ntp)), ntp.isNotNull()))
            .when(t == "ParseDateAndTime", _one(_sample(name, scaled(pat)), pat.isNotNull()))
-           .otherwise(empty))
+           .when(has_regex, rx)
+           .otherwise(_one(_sample(name, F.lit(1.0), info_name, N.string_label_value(F.col("effective_type"))))))
     e = with_regex_inputs(labelled).select(*OUT_KEY, "label_list", F.explode(out).alias("s"))
     add = N.set_label(F.col("label_list"), F.col("s.lname"), F.col("s.lvalue"), F.array().cast("array<bigint>"))
     return e.select(*OUT_KEY, F.col("s.metric").alias("metric"), F.col("s.value").alias("value"),
@@ -371,7 +351,7 @@ def decode_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     w = Walks(spark, data_dir)
     sel = N.dynamic_filter(N.static_filter(w.selected(), w.modules), w.modules)
-    samples = decode_samples(w.labelled(w.matched(selected=sel), sel))
+    samples = decode_samples(w.labelled(w.typed(w.matched(selected=sel), sel), sel))
     out = target_labels(samples, src.read_targets(spark, data_dir))
     return out.select(*OUT_KEY, "metric", N.labels_text(F.col("label_list")).alias("labels"), "value")
 
@@ -398,7 +378,7 @@ mm AS (
   SELECT sel.*, cat.name AS metric, cat.type AS metric_type, cat.coid, cat.scale, cat."offset" AS off
   FROM sel JOIN cat ON sel.module = cat.module AND (sel.oid = cat.coid OR starts_with(sel.oid, cat.coid || '.'))
   QUALIFY row_number() OVER (PARTITION BY sel.target, sel.module, sel.scrape_ts, sel.oid
-                             ORDER BY len(string_split(cat.coid, '.'))) = 1)"""
+                             ORDER BY len(string_split(cat.coid, '.')), cat.name) = 1)"""
 
 MATCH_METRICS_SQL = _MATCHED_CTE + """
 SELECT target, module, scrape_ts, oid, metric, metric_type,
