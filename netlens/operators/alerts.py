@@ -308,12 +308,14 @@ def notifications(groups: DataFrame, group_wait_s: int = 10, group_interval_s: i
     A group is first reported ``group_wait`` after it appears (at the next
     evaluation), re-reported at the next interval when its firing set
     changes or members resolve, and repeated every ``repeat`` while
-    unchanged.  Ordered state per group is a window over its ticks.
+    unchanged.  A group ends when nothing fires; if it comes back, it is new.
+    Ordered state per group is a window over its ticks.
     """
     w = Window.partitionBy("receiver", "alertname").orderBy("eval_ts")
     prev_firing = F.lag("firing").over(w)
-    changed = prev_firing.isNull() | (F.col("firing") != prev_firing) | (F.col("n_resolved") > 0)
-    g = groups.withColumn("_changed", changed).withColumn("_first", prev_firing.isNull())
+    first = prev_firing.isNull() | ((F.size(prev_firing) == 0) & (F.col("n_firing") > 0))
+    changed = first | (F.col("firing") != prev_firing) | (F.col("n_resolved") > 0)
+    g = groups.withColumn("_changed", changed).withColumn("_first", first)
     g = g.withColumn("_seg", F.sum(F.col("_changed").cast("int")).over(w))
     seg_w = Window.partitionBy("receiver", "alertname", "_seg")
     g = (g.withColumn("_seg_start", F.min("eval_ts").over(seg_w))

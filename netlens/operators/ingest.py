@@ -7,73 +7,69 @@ string ``_id`` and object ``_source``; one invalid line rejects the whole
 batch.  In accepted batches the first line of each (_index, _id) in
 processing order is written and later ones are skipped.
 
-Lines are exploded and parsed row by row inside whole-stage codegen; a
-batch's verdict is a window over its own lines (bounded by request size);
-de-duplication is one partial-aggregated ``min`` per key.
+A batch arrives as one row and is judged there, before its lines become
+rows, so only de-duplication shuffles: one partial-aggregated ``min`` per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netlens.functions import json as J
 from netlens.functions.timefmt import ISO_T_ONLY, iso_instant
 
 
+def judged_batches(batches: DataFrame) -> DataFrame:
+    """Each batch with its non-blank ``lines`` (line_no, line, v, valid), received, error_line, ok and location.
+
+    ``error_line`` is the first invalid line; ``location`` is the folder
+    YYYY/MM/DD/HH of the UTC arrival hour.
+    """
+    raw = F.split(J.strip_ws(F.col("body")), "\n")
+    numbered = F.transform(raw, lambda line, i: F.struct((i + 1).cast("int").alias("line_no"), J.strip_ws(line).alias("line")))
+    parsed = F.transform("_lines", lambda x: F.struct(x["line_no"], x["line"], J.json_object(x["line"]).alias("v")))
+
+    def valid(v: Column) -> Column:
+        texts = (J.jtype(v, "_index") == "STRING") & (J.jtype(v, "_id") == "STRING")
+        return F.coalesce(v.isNotNull() & texts & J.is_json_object(v, "_source"), F.lit(False))
+
+    judged = F.transform("_parsed", lambda x: F.struct(x["line_no"], x["line"], x["v"], valid(x["v"]).alias("valid")))
+    return (batches
+            .select("batch_id", "arrival_ts", F.date_format("arrival_ts", "yyyy/MM/dd/HH").alias("location"),
+                    F.filter(numbered, lambda x: x["line"] != "").alias("_lines"))
+            .withColumn("_parsed", parsed).withColumn("lines", judged)
+            .select("batch_id", "arrival_ts", "location", "lines",
+                    F.coalesce(F.size("lines"), F.lit(0)).alias("received"),
+                    F.get(F.filter("lines", lambda x: ~x["valid"]), 0)["line_no"].alias("error_line"))
+            .withColumn("received", F.greatest("received", F.lit(0)))
+            .withColumn("ok", (F.col("received") > 0) & F.col("error_line").isNull()))
+
+
 def batch_lines(batches: DataFrame) -> DataFrame:
     """Every non-blank line of every batch, numbered, parsed and with its batch verdict.
 
-    Columns: batch_id, arrival_ts, location (UTC arrival hour folder
-    YYYY/MM/DD/HH), line_no, line, valid, envelope fields, received (the
-    batch's non-blank lines), error_line (its first invalid line) and ok.
-    The verdict is a window over one batch's lines, bounded by request size.
+    Columns: batch_id, arrival_ts, location, line_no, line, valid, envelope
+    fields, received, error_line and ok (see ``judged_batches``).
     """
-    body = J.strip_ws(F.col("body"))
-    exploded = (batches
-                .select("batch_id", "arrival_ts",
-                        F.date_format("arrival_ts", "yyyy/MM/dd/HH").alias("location"),
-                        F.posexplode(F.split(body, "\n")).alias("pos", "raw"))
-                .select("batch_id", "arrival_ts", "location",
-                        (F.col("pos") + 1).cast("int").alias("line_no"),
-                        J.strip_ws(F.col("raw")).alias("line"))
-                .where(F.col("line") != ""))
-    v = J.json_object(F.col("line"))
-    parsed = exploded.withColumn("_v", v)
-    pv = F.col("_v")
-    valid = F.coalesce(pv.isNotNull() & (J.jtype(pv, "_index") == "STRING")
-                       & (J.jtype(pv, "_id") == "STRING") & J.is_json_object(pv, "_source"),
-                       F.lit(False))
-    parsed = parsed.withColumn("valid", valid)
+    lines = (judged_batches(batches)
+             .select("batch_id", "arrival_ts", "location", "received", "error_line", "ok", F.explode("lines").alias("x")))
+    v = F.col("x.v")
     fields = {
-        "_index": J.jstr(pv, "_index"),
-        "_id": J.jstr(pv, "_id"),
-        "source_timestamp": J.jstr(pv, "_source", "@timestamp"),
-        "trace_id": J.jstr(pv, "_source", "trace_id"),
-        "message": J.jstr(pv, "_source", "message"),
+        "_index": J.jstr(v, "_index"),
+        "_id": J.jstr(v, "_id"),
+        "source_timestamp": J.jstr(v, "_source", "@timestamp"),
+        "trace_id": J.jstr(v, "_source", "trace_id"),
+        "message": J.jstr(v, "_source", "message"),
     }
-    parsed = parsed.withColumns({k: F.when(F.col("valid"), c) for k, c in fields.items()}).drop("_v")
-    w = Window.partitionBy("batch_id")
-    return (parsed
-            .withColumn("received", F.count(F.lit(1)).over(w).cast("int"))
-            .withColumn("error_line", F.min(F.when(~F.col("valid"), F.col("line_no"))).over(w))
-            .withColumn("ok", F.col("error_line").isNull()))
+    return lines.select("batch_id", "arrival_ts", "location", "received", "error_line", "ok", "x.line_no", "x.line", "x.valid",
+                        *[F.when(F.col("x.valid"), c).alias(k) for k, c in fields.items()])
 
 
-def batch_verdicts(batches: DataFrame, lines: DataFrame) -> DataFrame:
+def batch_verdicts(batches: DataFrame) -> DataFrame:
     """One row per batch: received, ok, error ('empty' or 'invalid'), error_line, location."""
-    per = lines.groupBy("batch_id").agg(
-        F.count(F.lit(1)).cast("int").alias("received"),
-        F.min(F.when(~F.col("valid"), F.col("line_no"))).alias("error_line"))
-    b = batches.select("batch_id", F.date_format("arrival_ts", "yyyy/MM/dd/HH").alias("location"))
-    j = b.join(per, "batch_id", "left")
-    empty = F.col("received").isNull()
-    return j.select(
-        "batch_id", "location",
-        F.coalesce(F.col("received"), F.lit(0)).alias("received"),
-        (~empty & F.col("error_line").isNull()).alias("ok"),
-        F.when(empty, F.lit("empty")).when(F.col("error_line").isNotNull(), F.lit("invalid")).alias("error"),
-        F.col("error_line").cast("int"))
+    error = F.when(F.col("received") == 0, F.lit("empty")).when(~F.col("ok"), F.lit("invalid"))
+    return judged_batches(batches).select("batch_id", "location", "received", "ok", error.alias("error"), "error_line")
 
 
 def accepted_documents(lines: DataFrame) -> DataFrame:

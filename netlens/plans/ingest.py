@@ -22,8 +22,7 @@ def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     apply_job_settings(spark)
     batches = read_ingest_batches(spark, data_dir)
-    lines = I.batch_lines(batches)
-    return I.receipts(I.batch_verdicts(batches, lines), I.written_documents(lines))
+    return I.receipts(I.batch_verdicts(batches), I.written_documents(I.batch_lines(batches)))
 
 
 def landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +58,10 @@ def ingest_into(spark: SparkSession, batches: DataFrame, state_root: str) -> Dat
     """
     from netlens.streaming.ingest import IngestStream
 
-    job = IngestStream(spark, state_root, lateness_s=0)
+    job = IngestStream(spark, state_root)
     epoch = job.next_epoch()
     job.process(batches, epoch)
-    return job.state.read("receipts").where(F.col("epoch") == epoch).drop("epoch", "arrival_ts")
+    return job.receipts().where(F.col("epoch") == epoch).drop("epoch")
 
 
 def stream_cursors(spark: SparkSession, data_dir: str) -> DataFrame:

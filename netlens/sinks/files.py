@@ -56,12 +56,13 @@ def write_raw_batches(written: DataFrame, path: str, mode: str = "append") -> No
     """Land written NDJSON lines unchanged under year/month/day/hour of UTC arrival.
 
     Only lines that were written are landed, so a batch with nothing new
-    writes no file.
+    writes no file.  The mode ``overwrite`` replaces the hours in ``written``
+    and no others.
     """
     loc = F.split(F.col("location"), "/")
     (written.select(F.col("line").alias("value"), loc[0].alias("year"), loc[1].alias("month"),
                     loc[2].alias("day"), loc[3].alias("hour"))
-     .write.mode(mode).partitionBy("year", "month", "day", "hour").text(path))
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day", "hour").text(path))
 
 
 def write_ecs_csv(rows: DataFrame, path: str) -> None:

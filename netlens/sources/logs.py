@@ -68,6 +68,15 @@ def _int_or_int_text(v, key: str):
         .when((J.jtype(v, key) == "STRING") & text.rlike(r"^[+-]?\d+$"), text.try_cast("int"))
 
 
+def _text(v, line, key: str):
+    """A field as text; a number keeps the digits that the line has for it."""
+    text = J.jstr(v, key)
+    written = F.regexp_extract_all(line, F.lit(rf'"{key}"\s*:\s*(-?[0-9][-+.eE0-9]*)'))
+    same = F.filter(written, lambda w: w.try_cast("double") == text.try_cast("double"))
+    number = J.jtype(v, key).rlike("INT$|DECIMAL|DOUBLE|FLOAT")
+    return F.when(number, F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+
+
 def parse_ndjson_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Decode NDJSON lines into typed log fields.
 
@@ -82,12 +91,12 @@ def parse_ndjson_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     out = [c for c in lines.columns if c != line_col]
     return df.select(
         *out,
-        J.jstr(F.col("_v"), "hostname").alias("hostname"),
-        J.jstr(F.col("_v"), "app_name").alias("app_name"),
-        J.jstr(F.col("_v"), "msg").alias("msg"),
+        _text(F.col("_v"), F.col(line_col), "hostname").alias("hostname"),
+        _text(F.col("_v"), F.col(line_col), "app_name").alias("app_name"),
+        _text(F.col("_v"), F.col(line_col), "msg").alias("msg"),
         _int_or_int_text(F.col("_v"), "severity_num").alias("severity_num"),
         _int_or_int_text(F.col("_v"), "facility").alias("facility"),
-        J.jstr(F.col("_v"), "timestamp").alias("timestamp"),
+        _text(F.col("_v"), F.col(line_col), "timestamp").alias("timestamp"),
         F.when(~ok, F.lit("decode")).alias("error"),
     )
 

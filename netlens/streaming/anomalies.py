@@ -1,9 +1,9 @@
 """Hourly anomaly detection on the log stream.
 
-Rows are landed by UTC event hour.  An hour is run once its one-hour
-event-time window has closed (newest event time minus ``grace`` is past
-its end) and re-run whenever late rows for it arrive, replacing only that
-hour's report (dynamic partition overwrite).
+An hour is run once its one-hour event-time window has closed (newest event
+time minus ``grace`` is past its end) and again whenever late rows for it
+arrive.  Each run of an hour is noted and has its own report, which may be
+empty; the report of the last run counts.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from netlens.operators import logs as L
 from netlens.plans.anomaly import detect_hourly_anomalies
 from netlens.session import apply_job_settings
 from netlens.sources.logs import LOG_INDEX_COLUMNS
-from netlens.streaming.common import EpochTables, exists
+from netlens.streaming.common import EpochTables
 
 LOG_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()), T.StructField("doc_timestamp", T.StringType()),
@@ -25,7 +25,16 @@ LOG_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()), T.StructField("tags", T.ArrayType(T.StringType())),
     T.StructField("hour_start", T.TimestampType())])
 
-SCHEMAS = {"logs": LOG_SCHEMA,
+REPORT_SCHEMA = T.StructType([
+    T.StructField("log_id", T.LongType()), T.StructField("hour_start", T.TimestampType()),
+    T.StructField("pca_x", T.DoubleType()), T.StructField("pca_y", T.DoubleType()),
+    T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType()),
+    T.StructField("peer_ip", T.StringType()), T.StructField("router_id", T.StringType()),
+    T.StructField("event_type", T.StringType()), T.StructField("timestamp", T.StringType()),
+    T.StructField("message", T.StringType()), T.StructField("host", T.StringType())])
+
+SCHEMAS = {"logs": LOG_SCHEMA, "reports": REPORT_SCHEMA,
+           "runs": T.StructType([T.StructField("hour_start", T.TimestampType())]),
            "progress": T.StructType([T.StructField("max_event", T.TimestampType())])}
 
 
@@ -33,64 +42,42 @@ class HourlyAnomalyStream:
     def __init__(self, spark: SparkSession, root: str, grace_s: int = 600, k: int = 3, seed: int = 42):
         apply_job_settings(spark)
         self.spark = spark
-        self.root = root
         self.state = EpochTables(spark, root, SCHEMAS)
         self.grace_s = grace_s
         self.k = k
         self.seed = seed
 
-    @property
-    def report_path(self) -> str:
-        return f"{self.root}/anomalies"
-
-    def _closed_before(self, newest):
-        if newest is None:
-            return None
-        return F.lit(newest) - F.make_dt_interval(secs=F.lit(self.grace_s))
-
     def process(self, batch: DataFrame, epoch: int) -> None:
-        """foreachBatch body: land rows by hour, (re)run closed hours that changed."""
-        rows = batch.select(*LOG_INDEX_COLUMNS).withColumn(
-            "hour_start", F.date_trunc("hour", L.index_event_time(F.col("doc_timestamp"))))
-        prev = self.state.read("progress", epoch).agg(F.max("max_event")).first()[0]
+        """foreachBatch body: land rows, run the hours that closed or that late rows changed."""
+        event_time = L.index_event_time(F.col("doc_timestamp"))
+        rows = batch.select(*LOG_INDEX_COLUMNS).withColumn("hour_start", F.date_trunc("hour", event_time))
         self.state.write("logs", rows, epoch)
-        batch_max = rows.agg(F.max(L.index_event_time(F.col("doc_timestamp")))).first()[0]
-        newest = max([t for t in (prev, batch_max) if t is not None], default=None)
+        before = self.state.read("progress", epoch).agg(F.max("max_event")).first()[0]
+        newest = max((t for t in (before, rows.agg(F.max(event_time)).first()[0]) if t is not None), default=None)
         self.state.write("progress", self.spark.createDataFrame([(newest,)], SCHEMAS["progress"]), epoch)
-        if newest is None:
-            return
-        end = F.col("hour_start") + F.make_dt_interval(hours=F.lit(1))
-        closed_now = end <= self._closed_before(newest)
-        touched = rows.select("hour_start").distinct()
-        if prev is not None:
-            just_closed = self.state.read("logs", epoch + 1).select("hour_start").distinct().where(
-                closed_now & ~(end <= self._closed_before(prev)))
-            touched = touched.unionByName(just_closed)
-        hours = [r[0] for r in touched.where(closed_now & F.col("hour_start").isNotNull()).distinct().collect()]
-        self.run_hours(hours, epoch)
 
-    def run_hours(self, hours, upto_epoch: int | None = None) -> None:
-        """Recompute the reports of the given hours from all landed rows."""
-        if not hours:
-            return
-        logs = self.state.read("logs")
-        if upto_epoch is not None:
-            logs = logs.where(F.col("epoch") <= upto_epoch)
-        logs = logs.where(F.col("hour_start").isin(hours)).select(*LOG_INDEX_COLUMNS)
-        report = detect_hourly_anomalies(logs, self.k, self.seed).withColumn(
-            "hour", F.date_format("hour_start", "yyyy-MM-dd-HH"))
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour").parquet(self.report_path))
+        end = F.unix_seconds("hour_start") + 3600 + self.grace_s
+        landed = self.state.read("logs", epoch + 1).groupBy("hour_start").agg(F.max("epoch").alias("last"))
+        done = self.state.read("runs", epoch).select("hour_start").distinct()
+        closed = landed.where(end <= F.unix_seconds(F.lit(newest).cast("timestamp")))
+        due = closed.where(F.col("last") == epoch).select("hour_start").union(
+            closed.select("hour_start").join(done, "hour_start", "left_anti")).distinct()
+        self.state.write("runs", due, epoch)
+        due = self.state.read("runs", epoch + 1).where(F.col("epoch") == epoch)
+        self.state.write("reports", self._report(due, epoch + 1), epoch)
+
+    def _report(self, hours: DataFrame, before: int | None = None) -> DataFrame:
+        """The report of ``hours`` from all rows landed for them."""
+        if hours.isEmpty():
+            return self.spark.createDataFrame([], REPORT_SCHEMA)
+        logs = self.state.read("logs", before).join(hours.select("hour_start"), "hour_start", "left_semi")
+        return detect_hourly_anomalies(logs.select(*LOG_INDEX_COLUMNS), self.k, self.seed)
 
     def anomalies(self, include_open: bool = True) -> DataFrame:
-        """Reports of closed hours; with ``include_open`` open hours are run as if input had ended."""
-        if include_open:
-            done = set()
-            if exists(self.spark, self.report_path):
-                done = {r[0] for r in self.spark.read.parquet(self.report_path).select("hour_start").distinct().collect()}
-            all_hours = [r[0] for r in self.state.read("logs").select("hour_start").distinct().collect()
-                         if r[0] is not None]
-            self.run_hours([h for h in all_hours if h not in done])
-        if not exists(self.spark, self.report_path):
-            return self.spark.createDataFrame([], "log_id bigint")
-        return self.spark.read.parquet(self.report_path).drop("hour")
+        """The last report of each hour; with ``include_open``, hours that are still open count as closed."""
+        last = self.state.read("runs").groupBy("hour_start").agg(F.max("epoch").alias("epoch"))
+        reports = self.state.read("reports").join(last, ["hour_start", "epoch"], "left_semi").select(*REPORT_SCHEMA.names)
+        if not include_open:
+            return reports
+        hours = self.state.read("logs").where("hour_start is not null").select("hour_start").distinct()
+        return reports.union(self._report(hours.join(last, "hour_start", "left_anti")).select(*REPORT_SCHEMA.names))

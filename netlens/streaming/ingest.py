@@ -1,13 +1,16 @@
 """Continuous NDJSON ingest with de-duplication that survives restarts.
 
-Batches are finalised in (arrival_ts, batch_id) order once they are older
-than the newest arrival minus ``lateness``; until then they wait in a
-pending table.  Finalising runs the batch ingest operators over the ready
-batches against the durable set of keys already written, lands the new
-lines and records receipts.  All state is epoch-keyed (see
-``netlens.streaming.common``), so replays are idempotent and keys never
-expire.  Landed lines are written as NDJSON text under
-``landing/epoch=<id>/year=/month=/day=/hour=`` of the UTC arrival time.
+Each micro-batch notes the verdict of its request batches and the first
+line that they hold of every document key.  The first line over all
+micro-batches, in (arrival_ts, batch_id, line) order, is the one written, so
+receipts and landed lines do not depend on how the input was split.  State
+is epoch-keyed (see ``netlens.streaming.common``), so replays are idempotent,
+and keys never expire.
+
+Written lines land as NDJSON text under ``landing/year=/month=/day=/hour=``
+of the UTC arrival time.  A micro-batch rewrites the hours whose lines it
+changes; an hour that loses its last line to an earlier batch keeps one
+blank line.
 """
 
 from __future__ import annotations
@@ -17,91 +20,65 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netlens.operators import ingest as I
-from netlens.sinks.files import write_raw_batches
 from netlens.session import apply_job_settings
+from netlens.sinks.files import write_raw_batches
 from netlens.streaming.common import EpochTables
 
-RECEIPT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
-    T.StructField("ok", T.BooleanType()), T.StructField("error", T.StringType()),
-    T.StructField("error_line", T.IntegerType()), T.StructField("received", T.IntegerType()),
-    T.StructField("written", T.IntegerType()), T.StructField("skipped", T.IntegerType()),
-    T.StructField("location", T.StringType())])
-
 SCHEMAS = {
-    "pending": T.StructType([T.StructField("batch_id", T.LongType()),
-                             T.StructField("arrival_ts", T.TimestampType()),
-                             T.StructField("body", T.StringType())]),
-    "receipts": RECEIPT_SCHEMA,
-    "seen": T.StructType([T.StructField("_index", T.StringType()), T.StructField("_id", T.StringType())]),
-    "landed": T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-                            T.StructField("_index", T.StringType()), T.StructField("_id", T.StringType()),
-                            T.StructField("line", T.StringType()), T.StructField("location", T.StringType())]),
+    "verdicts": T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("location", T.StringType()),
+        T.StructField("received", T.IntegerType()), T.StructField("ok", T.BooleanType()),
+        T.StructField("error", T.StringType()), T.StructField("error_line", T.IntegerType())]),
+    "firsts": T.StructType([
+        T.StructField("_index", T.StringType()), T.StructField("_id", T.StringType()),
+        T.StructField("arrival_ts", T.TimestampType()), T.StructField("batch_id", T.LongType()),
+        T.StructField("line_no", T.IntegerType()), T.StructField("location", T.StringType()),
+        T.StructField("line", T.StringType())]),
 }
+KEY = ["_index", "_id"]
+ORDER = ["arrival_ts", "batch_id", "line_no"]
 
 
-def finalize(ready: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Receipts and written lines for ready batches, given the keys already written."""
-    lines = I.batch_lines(ready)
-    winners = I.written_documents(lines)
-    written = winners.join(seen, ["_index", "_id"], "left_anti")
-    verdicts = I.batch_verdicts(ready, lines)
-    receipts = I.receipts(verdicts, written).join(ready.select("batch_id", "arrival_ts"), "batch_id")
-    return receipts, written
+def first_of_each(firsts: DataFrame, *carried: str) -> DataFrame:
+    """The first row of each document key."""
+    columns = [*ORDER, *carried]
+    return firsts.groupBy(*KEY).agg(F.min(F.struct(*columns)).alias("x")).select(*KEY, "x.*")
 
 
 class IngestStream:
-    def __init__(self, spark: SparkSession, root: str, lateness_s: int = 3600):
+    def __init__(self, spark: SparkSession, root: str):
         apply_job_settings(spark)
         self.spark = spark
         self.state = EpochTables(spark, root, SCHEMAS)
-        self.lateness_s = lateness_s
-
-    def _open(self, before: int | None):
-        pending = self.state.read("pending", before)
-        receipts = self.state.read("receipts", before)
-        return pending, receipts
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        """foreachBatch body: stage new batches, finalise the ready prefix."""
-        pending, receipts = self._open(epoch)
-        known = pending.select("batch_id").unionByName(receipts.select("batch_id"))
-        fresh = batch.select("batch_id", "arrival_ts", "body").dropDuplicates(["batch_id"]) \
-            .join(known, "batch_id", "left_anti")
-        self.state.write("pending", fresh, epoch)
-        waiting = (pending.drop("epoch").unionByName(fresh)
-                   .join(receipts.select("batch_id"), "batch_id", "left_anti"))
-        newest = (waiting.select("arrival_ts").unionByName(receipts.select("arrival_ts"))
-                  .agg(F.max("arrival_ts")).first()[0])
-        if newest is None:
-            self.state.write("receipts", self.spark.createDataFrame([], RECEIPT_SCHEMA), epoch)
-            self.state.write("seen", self.spark.createDataFrame([], SCHEMAS["seen"]), epoch)
-            self.state.write("landed", self.spark.createDataFrame([], SCHEMAS["landed"]), epoch)
-            return
-        cutoff = F.lit(newest) - F.make_dt_interval(secs=F.lit(self.lateness_s))
-        ready = waiting.where(F.col("arrival_ts") <= cutoff)
-        new_receipts, written = finalize(ready, self.state.read("seen", epoch).select("_index", "_id"))
-        written = written.persist()
-        self.state.write("receipts", new_receipts, epoch)
-        self.state.write("seen", written, epoch)
-        self.state.write("landed", written, epoch)
-        write_raw_batches(self.state.read("landed").where(F.col("epoch") == epoch),
-                       f"{self.state.root}/landing/epoch={epoch}", mode="overwrite")
-        written.unpersist()
+        """foreachBatch body: judge new request batches, note their keys, land what changed."""
+        known = self.state.read("verdicts", epoch).select("batch_id")
+        fresh = batch.select("batch_id", "arrival_ts", "body").dropDuplicates(["batch_id"]).join(known, "batch_id", "left_anti")
+        self.state.write("firsts", I.written_documents(I.batch_lines(fresh)), epoch)
+        self.state.write("verdicts", I.batch_verdicts(fresh), epoch)
+        self._land(epoch)
+
+    def _land(self, epoch: int) -> None:
+        """Rewrite the landing hours in which this micro-batch adds or replaces lines."""
+        new = self.state.read("firsts", epoch + 1).where(F.col("epoch") == epoch)
+        old = first_of_each(self.state.read("firsts", epoch).join(new.select(*KEY), KEY, "left_semi"), "location")
+        both = new.alias("n").join(old.alias("o"), KEY, "left")
+        earlier = F.struct(*[F.col(f"n.{c}") for c in ORDER]) < F.struct(*[F.col(f"o.{c}") for c in ORDER])
+        changed = both.where(F.col("o.batch_id").isNull() | earlier)
+        hours = changed.select(F.explode(F.array("n.location", "o.location")).alias("location")).where("location is not null").distinct()
+        written = first_of_each(self.state.read("firsts", epoch + 1), "location", "line")
+        write_raw_batches(hours.join(written, "location", "left"), f"{self.state.root}/landing", mode="overwrite")
 
     def next_epoch(self) -> int:
-        last = self.state.read("pending").agg(F.max("epoch")).first()[0]
+        last = self.state.read("verdicts").agg(F.max("epoch")).first()[0]
         return 0 if last is None else int(last) + 1
 
-    def receipts(self, include_waiting: bool = True) -> DataFrame:
-        """Finalised receipts; with ``include_waiting`` the batches still waiting
-        are finalised in order as if input had ended (read-only)."""
-        done = self.state.read("receipts").drop("epoch")
-        if not include_waiting:
-            return done
-        pending = self.state.read("pending").drop("epoch").join(done.select("batch_id"), "batch_id", "left_anti")
-        tail, _ = finalize(pending, self.state.read("seen").select("_index", "_id"))
-        return done.unionByName(tail)
+    def receipts(self) -> DataFrame:
+        """One receipt per request batch received so far, with its epoch."""
+        verdicts = self.state.read("verdicts")
+        return I.receipts(verdicts, self.landed()).join(verdicts.select("batch_id", "epoch"), "batch_id")
 
     def landed(self) -> DataFrame:
-        return self.state.read("landed").drop("epoch")
+        """The written line of every document key."""
+        return first_of_each(self.state.read("firsts"), "location", "line")

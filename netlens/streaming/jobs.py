@@ -37,11 +37,11 @@ def stream_normalize_logs(spark: SparkSession, data_dir: str, root: str | None =
     return spark.read.parquet(f"{root}/log_index")
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None, lateness_s: int = 3600,
+def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """NDJSON batches ingested continuously; the final receipt of every batch."""
     root = root or stream_root(spark, "ingest")
-    job = IngestStream(spark, root, lateness_s)
+    job = IngestStream(spark, root)
     _run_foreach(stream_table(spark, data_dir, "ingest_batches", None, max_files_per_trigger),
                  job.process, f"{root}/checkpoint")
     return job.receipts().select(*RECEIPT_COLUMNS)

@@ -47,8 +47,7 @@ def brute_receipts(batches):
 
 def _receipts(spark, batches):
     df = spark.createDataFrame(batches, "batch_id long, arrival_ts timestamp, body string")
-    lines = I.batch_lines(df)
-    r = I.receipts(I.batch_verdicts(df, lines), I.written_documents(lines))
+    r = I.receipts(I.batch_verdicts(df), I.written_documents(I.batch_lines(df)))
     return {x["batch_id"]: (x["ok"], x["error"], x["error_line"], x["received"], x["written"], x["skipped"],
                             x["location"]) for x in r.collect()}
 
@@ -85,6 +84,11 @@ def test_odd_bodies(spark):
     assert got[15][:3] == (False, "invalid", 1)
 
 
+def test_lines_are_judged_without_a_shuffle(spark):
+    df = spark.createDataFrame([(1, datetime(2026, 2, 2), "{}")], "batch_id long, arrival_ts timestamp, body string")
+    assert "Exchange" not in I.batch_lines(df)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_matches_brute_force_on_table(spark, sf001):
     df = read_ingest_batches(spark, sf001)
     rows = [(r["batch_id"], r["arrival_ts"], r["body"]) for r in df.collect()]

@@ -112,3 +112,12 @@ def test_ecs_flatten_string_severity(spark):
     df = spark.createDataFrame([('{"hostname":"r1","severity_num":"4"}',)], "message string")
     r = L.ecs_flatten(df).first()
     assert (r["log.level"], r["log.level_num"]) == ("informational", 4)
+
+
+def test_ndjson_numbers_as_written(spark):
+    from netlens.sources.logs import parse_ndjson_lines
+    # made-up lines: numbers in text fields, a repeated key, text with a backslash
+    lines = ['{"msg": 1.50, "hostname": 5.0, "timestamp": 12, "severity_num": 3}', '  {"msg": "a", "msg": 2e3}  ', '{"msg": "x\\\\y", "app_name": null}']
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "log_id long, line string")
+    got = [(r["msg"], r["hostname"], r["timestamp"], r["error"]) for r in parse_ndjson_lines(df).orderBy("log_id").collect()]
+    assert got == [("1.50", "5.0", "12", None), ("2e3", None, None, None), ("x\\y", None, None, None)]

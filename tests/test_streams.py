@@ -51,7 +51,8 @@ def test_normalize_stream_restart(spark, sf001, scratch):
 
 
 def test_ingest_stream_restart(spark, sf001, scratch):
-    files = _split(spark, sf001, "ingest_batches", os.path.join(scratch, "src"), 3, ["arrival_ts", "batch_id"])
+    # files that interleave in time: earlier batches arrive after later ones
+    files = _split(spark, sf001, "ingest_batches", os.path.join(scratch, "src"), 3, [F.xxhash64("batch_id")])
     data = os.path.join(scratch, "data")
     table = os.path.join(data, "ingest_batches.parquet")
     root = os.path.join(scratch, "run")
@@ -61,7 +62,9 @@ def test_ingest_stream_restart(spark, sf001, scratch):
     got = jobs.stream_ingest(spark, data, root=root, max_files_per_trigger=1)
     want = ingest_jobs.ingest_documents(spark, sf001)
     cols = jobs.RECEIPT_COLUMNS
-    assert _rows(got, cols) == _rows(want, cols)
+    assert sorted(map(str, _rows(got, cols))) == sorted(map(str, _rows(want, cols)))
+    landed = spark.read.text(os.path.join(root, "landing")).where("value <> ''")
+    assert sorted(r["value"] for r in landed.collect()) == sorted(r["line"] for r in ingest_jobs.landed_documents(spark, sf001).collect())
 
 
 def test_alert_stream_restart(spark, sf001, scratch):
@@ -92,3 +95,21 @@ def test_hourly_anomaly_stream_reruns_late_hours(spark, sf001, scratch):
     want = anomaly_jobs.hourly_anomalies(spark, sf001)
     cols = ["log_id", "hour_start", "cluster"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_rerun_hour_without_anomalies_has_an_empty_report(spark, scratch):
+    """A made-up report of one hour, then a second run of it that finds nothing."""
+    from netlens.streaming.anomalies import LOG_SCHEMA, REPORT_SCHEMA, HourlyAnomalyStream
+    job = HourlyAnomalyStream(spark, os.path.join(scratch, "run"))
+    schema = "log_id long, doc_timestamp string, doc_version string, host string, message string, level string, value string, tags array<string>"
+    assert [f.split()[0] for f in schema.split(", ")] == LOG_SCHEMA.names[:-1]
+    job.process(spark.createDataFrame([], schema), 0)
+    assert job.anomalies().count() == 0 and "cluster" in job.anomalies().columns
+    hour = spark.createDataFrame([(1,)], "hour_start int").select(F.timestamp_seconds(F.lit(1770019200)).alias("hour_start"))
+    report = hour.select(*[F.col("hour_start") if f.name == "hour_start" else F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA])
+    job.state.write("runs", hour, 1)
+    job.state.write("reports", report, 1)
+    assert job.anomalies(include_open=False).count() == 1
+    job.state.write("runs", hour, 2)
+    job.state.write("reports", report.where("false"), 2)
+    assert job.anomalies(include_open=False).count() == 0

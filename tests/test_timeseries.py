@@ -131,3 +131,16 @@ def test_select_series(spark):
     assert sorted(r["labels"] for r in TS.select_series(s, "up", matches={"job": "snmp.*"}).collect()) == \
         ["instance=a,job=snmp", "instance=b,job=snmp_wifi"]
     assert [r["labels"] for r in TS.select_series(s, "up", equal={"job": "snmp"}).collect()] == ["instance=a,job=snmp"]
+
+
+def test_alert_group_that_comes_back_is_new(spark):
+    from datetime import datetime, timedelta
+
+    from netlens.operators import alerts
+    start = datetime(2026, 2, 2, 8, 0)
+    # made-up ticks of one group: fires, gains a member, resolves, fires again
+    ticks = [(0, ["a"], []), (30, ["a", "b"], []), (60, [], ["a", "b"]), (3600, ["a"], [])]
+    rows = [(start + timedelta(seconds=s), "r", "x", f, r, len(f), len(r)) for s, f, r in ticks]
+    groups = spark.createDataFrame(rows, "eval_ts timestamp, receiver string, alertname string, firing array<string>, resolved array<string>, n_firing int, n_resolved int")
+    got = [(int((r["notify_ts"] - start).total_seconds()), r["reason"]) for r in alerts.notifications(groups).orderBy("notify_ts").collect()]
+    assert got == [(10, "new"), (60, "changed"), (90, "resolved"), (3610, "new")]
