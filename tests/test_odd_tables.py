@@ -25,8 +25,8 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_job_runs_on_odd_tables(spark, odd, job):
     df = job(spark, odd)
-    rows = df.collect()
-    assert len(rows) >= 0 and df.columns
+    df.collect()
+    assert len(set(df.columns)) == len(df.columns)
 
 
 def test_keys_unique_on_odd_tables(spark, odd):
