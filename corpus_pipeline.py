@@ -17,10 +17,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that others repeat; those of which nothing is left are copies and go."""
-    cleaned = line_templates.drop_recurring_lines(docs)
-    emptied = (F.col("n_dropped_lines") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    kept = cleaned.where(~F.coalesce(emptied, F.lit(False))).drop("n_dropped_lines")
+    """Documents without the lines that others repeat; those whose lines all equal kept ones are copies and go."""
+    kept = line_templates.drop_recurring_lines(docs, drop_copies=True).drop("n_dropped_lines")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 

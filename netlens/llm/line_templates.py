@@ -1,10 +1,9 @@
 """Removal of lines that recur across documents, found with a log-template tree.
 
 A line is a path in a tree of fixed depth: its number of words, then its first
-words, with variable fields (words that hold a digit) as wildcards. Lines of
-one leaf that agree in most places follow one template, so a line still
-matches when its numbers, names or a few words differ. Only hashes of lines
-are shuffled for this, never their text.
+words. Words that hold a digit are variable fields. Lines follow one template
+if all their other words are equal. Only hashes of words are shuffled for this,
+never their text.
 """
 
 from __future__ import annotations
@@ -16,63 +15,62 @@ from netlens.llm.batches import Scratch
 
 #: First words that lead to a leaf.
 LEADING_WORDS = 3
-#: Places that are compared, spread over the line; a line of fewer words is compared as a whole.
-PLACES = 16
-#: Share of the places without a variable field that must agree with the leaf's template; at least half of all places must be such.
-AGREEING = 0.7
 #: Documents from which on a template recurs, for lines of at least SHORT words and for shorter ones, which meet by chance.
 RECURRING, SHORT, SHORT_RECURRING = 2, 5, 20
 
 
-def _lines() -> Column:
-    return F.split("text", "\n")
+def _fixed(fields: Column) -> Column:
+    return F.size(F.array_remove(fields, 0))
 
 
-def _field(word: Column) -> Column:
-    return F.when(word.rlike("[0-9]"), F.lit("*")).otherwise(word)
+def _least_documents() -> Column:
+    return F.when(F.col("n_words") >= SHORT, RECURRING).otherwise(SHORT_RECURRING)
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, line, n_words, leaf, fields array<tinyint>) for each line with a word; the field 0 is variable."""
-    # The words of a line are a column of their own before anything is read from them, so each line is split once.
-    split = F.transform(_lines(), lambda line: F.struct(F.xxhash64(line).alias("line"), F.split(F.regexp_replace(line, r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+").alias("words")))
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(split).alias("place", "x")).select("doc_id", "place", "x.line", "x.words").where("words[0] <> ''")
-    n_words = F.size("words")
-    compared = F.least(n_words, F.lit(PLACES))
-    word = lambda i: F.get("words", F.floor(i * n_words / compared).cast("int"))
-    fields = F.transform(F.sequence(F.lit(0), compared - 1), lambda i: F.when(word(i).rlike("[0-9]"), 0).otherwise(F.pmod(F.hash(word(i)), F.lit(127)) + 1).cast("tinyint"))
-    leaf = F.xxhash64(n_words, *(_field(F.get("words", F.lit(i))) for i in range(LEADING_WORDS)))
-    return lines.select("doc_id", "place", "line", n_words.alias("n_words"), leaf.alias("leaf"), fields.alias("fields"))
+    """(doc_id, place, exact, line, leaf, n_words, fields array<int>) for each line with a word.
+
+    `fields` has a hash for each word, 0 for a variable one; `exact` stands for
+    the line as it is, `line` for all lines that differ in variable fields only.
+    """
+    # One kind of space, so that words are split without a pattern.
+    text = F.translate("text", "\t\x0b\x0c\r", "    ")
+    field = lambda word: F.when(word.rlike("[0-9]"), 0).otherwise(F.hash(word).bitwiseOR(F.lit(1)))
+    split = F.transform(F.split(text, "\n"), lambda line: F.struct(F.xxhash64(line).alias("exact"), F.transform(F.array_remove(F.split(line, " "), ""), field).alias("fields")))
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(split).alias("place", "x")).select("doc_id", "place", "x.exact", "x.fields").where(F.size("fields") > 0)
+    n_words = F.size("fields")
+    line = F.when(2 * _fixed(F.col("fields")) >= n_words, F.xxhash64("fields")).otherwise(F.col("exact"))
+    return lines.select("doc_id", "place", "exact", line.alias("line"), F.xxhash64(n_words, F.slice("fields", 1, LEADING_WORDS)).alias("leaf"), n_words.alias("n_words"), "fields")
 
 
 def recurring_lines(lines: DataFrame) -> DataFrame:
-    """(leaf, line, first_doc, first_place) for the lines of recurring templates, with the place where each template is kept."""
-    shared = lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("leaf")
-    by_document = lines.join(shared, "leaf").groupBy("leaf", "line", "doc_id", "n_words", "fields").agg(F.min("place").alias("place"))
-    distinct = by_document.groupBy("leaf", "line", "n_words", "fields").agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "place")).alias("first"))
-    templates = distinct.groupBy("leaf").agg(F.max(F.struct("n_docs", "line", "fields")).alias("template"))
-    fixed = F.size(F.filter(F.zip_with("fields", "template.fields", lambda a, b: F.greatest(a, b)), lambda field: field > 0))
-    agreeing = F.size(F.filter(F.zip_with("fields", "template.fields", lambda a, b: (a == b) & (a > 0)), lambda same: same))
-    matched = distinct.join(templates, "leaf").withColumn("template", F.when((agreeing >= AGREEING * fixed) & (2 * fixed >= F.size("fields")), F.col("template.line")).otherwise(F.col("line"))).select("leaf", "line", "template", "n_docs", "first", "n_words")
-    found = matched.groupBy("leaf", "template", "n_words").agg(F.sum("n_docs").alias("n_docs"), F.min("first").alias("first"))
-    found = found.where(F.col("n_docs") >= F.when(F.col("n_words") >= SHORT, RECURRING).otherwise(SHORT_RECURRING)).drop("n_docs", "n_words")
-    return matched.select("leaf", "template", "line").join(found, ["leaf", "template"]).select("leaf", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place"))
-
-
-def drop_recurring_lines(docs: DataFrame) -> DataFrame:
+    """(line, first struct<doc_id, place, exact>) for the lines of recurring templates, with the line that is kept of each."""
+    equal = lines.groupBy("line", "n_words").agg(F.count_distinct("doc_id").alias("n_docs"), F.min(F.struct("doc_id", "place", "exact")).alias("first"))
+    equal = equal.where(F.col("n_docs") >= _least_documents()).select("line", "first")
+    return equal
+
+
+def drop_recurring_lines(docs: DataFrame, drop_copies: bool = False) -> DataFrame:
     """`docs` with the lines of recurring templates removed, and the column n_dropped_lines.
 
     Each template stays once, in the document with the smallest doc_id that
-    holds it. A document of which nothing is left has the empty text. Null and
-    empty texts, texts without recurring lines, and rows without doc_id stay as
-    they are. Rows that repeat a doc_id are one document: they lose the same
-    lines. Other columns are passed on; one named n_dropped_lines is replaced.
+    holds it. A document of which nothing is left has the empty text; with
+    `drop_copies` it is removed if all its lines equal kept ones, and otherwise
+    stays whole. Null and empty texts, texts without recurring lines, and rows
+    without doc_id stay as they are. Rows that repeat a doc_id are one document:
+    they lose the same lines. Other columns are passed on; one named
+    n_dropped_lines is replaced.
     """
     scratch = Scratch(docs.sparkSession, "line-templates")
     lines = scratch.keep(parsed_lines(docs.select("doc_id", F.col("text").cast("string").alias("text"))))
-    again = lines.select("doc_id", "place", "leaf", "line").join(recurring_lines(lines), ["leaf", "line"]).where("doc_id <> first_doc or place <> first_place")
-    dropped = again.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("place").alias("_dropped"))
+    again = lines.select("doc_id", "place", "line", "exact").join(recurring_lines(lines), "line").where("doc_id <> first.doc_id or place <> first.place")
+    dropped = again.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("place").alias("_dropped"), F.bool_and(F.col("exact") == F.col("first.exact")).alias("_copied"))
     joined = docs.join(dropped, docs["doc_id"] == dropped["_of"], "left")
-    rest = F.array_join(F.filter(_lines(), lambda _, place: ~F.array_contains("_dropped", place)), "\n")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest)
-    return joined.withColumns({"text": text, "n_dropped_lines": F.coalesce(F.size("_dropped"), F.lit(0))}).drop("_of", "_dropped")
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("_dropped", place)), "\n")
+    joined = joined.withColumn("_rest", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest))
+    if drop_copies:
+        emptied = F.col("_dropped").isNotNull() & ~F.col("_rest").rlike(r"[^\x20\x09-\x0D]")
+        joined = joined.where(~F.coalesce(emptied & F.col("_copied"), F.lit(False)))
+        whole = F.coalesce(emptied, F.lit(False))
+        joined = joined.withColumns({"_rest": F.when(whole, F.col("text")).otherwise(F.col("_rest")), "_dropped": F.when(~whole, F.col("_dropped"))})
+    return joined.withColumns({"text": F.col("_rest"), "n_dropped_lines": F.coalesce(F.size("_dropped"), F.lit(0))}).drop("_of", "_dropped", "_copied", "_rest")
