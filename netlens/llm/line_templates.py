@@ -2,7 +2,8 @@
 
 A line is a path in a tree of fixed depth: its number of words, then its first
 words. Words that hold a digit are variable fields. Lines follow one template
-if all their other words are equal. Only hashes of words are shuffled for this,
+if all their other words are equal, or differ only in places that vary over
+many documents, such as names. Only hashes of words are shuffled for this,
 never their text.
 """
 
@@ -15,6 +16,12 @@ from netlens.llm.batches import Scratch
 
 #: First words that lead to a leaf.
 LEADING_WORDS = 3
+#: Parts of a line by which the lines of a leaf are grouped to find places that vary.
+BANDS = 4
+#: Different words, and lines of different documents, that a place needs to vary; no word may hold it in more than half of the lines.
+VARYING = 5
+#: Share of the words without a digit that a template with varying places must fix; at least half of all words must be fixed in any template.
+AGREEING = 0.7
 #: Documents from which on a template recurs, for lines of at least SHORT words and for shorter ones, which meet by chance.
 RECURRING, SHORT, SHORT_RECURRING = 2, 5, 20
 
@@ -43,11 +50,47 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "place", "exact", line.alias("line"), F.xxhash64(n_words, F.slice("fields", 1, LEADING_WORDS)).alias("leaf"), n_words.alias("n_words"), "fields")
 
 
-def recurring_lines(lines: DataFrame) -> DataFrame:
+def varying_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """(line, first) for lines that are equal but for places that vary over many documents, with the first line of each template.
+
+    The lines of a leaf are grouped as a whole and by each of their bands, so
+    that templates of one leaf come apart. A large template can still hide a
+    smaller one in all its groups; so lines that found one are set aside, and
+    the rest is grouped again until no more lines join.
+    """
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("line").alias("a"), F.max("line").alias("b"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = lines.join(leaves.where((F.col("n") >= VARYING) & (F.col("a") < F.col("b")) & (F.col("low") < F.col("high"))).select("leaf"), "leaf")
+    shared = shared.where(2 * _fixed(F.col("fields")) >= F.col("n_words"))
+    rest = scratch.keep(shared.groupBy("leaf", "line", "n_words", "fields").agg(F.count_distinct("doc_id").alias("n_docs"), F.min(F.struct("doc_id", "place", "exact")).alias("first")))
+    cut = lambda band: F.floor(F.col("n_words") * band / BANDS).cast("int")
+    bands = [F.xxhash64("leaf", F.lit(band), F.slice("fields", cut(band) + 1, cut(band + 1) - cut(band))) for band in range(BANDS)]
+    joined = None
+    while True:
+        grouped = rest.withColumn("group", F.explode(F.array_distinct(F.array("leaf", *bands))))
+        large = grouped.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= VARYING).select("group")
+        members = scratch.keep(grouped.join(large, "group"))
+        words = members.select("group", F.posexplode("fields").alias("at", "word")).groupBy("group", "at", "word").agg(F.count("*").alias("n"))
+        places = words.groupBy("group", "at").agg(F.count("*").alias("words"), F.max("n").alias("most"), F.sum("n").alias("n"))
+        places = places.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("at", ((F.col("words") >= VARYING) & (2 * F.col("most") <= F.col("n"))).alias("varies")))).alias("places"))
+        places = places.where(F.exists("places", lambda place: place.varies))
+        fields = F.zip_with("fields", "places", lambda word, place: F.when(place.varies, 0).otherwise(word))
+        masked = members.join(places, "group").withColumn("fixed", fields)
+        masked = masked.where((_fixed(F.col("fixed")) >= AGREEING * _fixed(F.col("fields"))) & (2 * _fixed(F.col("fixed")) >= F.col("n_words")))
+        masked = masked.select("line", "n_words", "n_docs", "first", F.xxhash64("group", "fixed").alias("template"))
+        templates = masked.groupBy("template", "n_words").agg(F.count_distinct("first.doc_id").alias("n"), F.sum("n_docs").alias("n_docs"), F.min("first").alias("least"))
+        templates = templates.where((F.col("n") >= VARYING) & (F.col("n_docs") >= _least_documents())).select("template", "least")
+        found = scratch.keep(masked.join(templates, "template").groupBy("line").agg(F.min("least").alias("first")))
+        joined = found if joined is None else joined.union(found)
+        if found.isEmpty():
+            return joined
+        rest = scratch.keep(rest.join(found, "line", "left_anti"))
+
+
+def recurring_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """(line, first struct<doc_id, place, exact>) for the lines of recurring templates, with the line that is kept of each."""
     equal = lines.groupBy("line", "n_words").agg(F.count_distinct("doc_id").alias("n_docs"), F.min(F.struct("doc_id", "place", "exact")).alias("first"))
     equal = equal.where(F.col("n_docs") >= _least_documents()).select("line", "first")
-    return equal
+    return equal.union(varying_lines(lines, scratch)).groupBy("line").agg(F.min("first").alias("first"))
 
 
 def drop_recurring_lines(docs: DataFrame, drop_copies: bool = False) -> DataFrame:
@@ -63,7 +106,7 @@ def drop_recurring_lines(docs: DataFrame, drop_copies: bool = False) -> DataFram
     """
     scratch = Scratch(docs.sparkSession, "line-templates")
     lines = scratch.keep(parsed_lines(docs.select("doc_id", F.col("text").cast("string").alias("text"))))
-    again = lines.select("doc_id", "place", "line", "exact").join(recurring_lines(lines), "line").where("doc_id <> first.doc_id or place <> first.place")
+    again = lines.select("doc_id", "place", "line", "exact").join(recurring_lines(lines, scratch), "line").where("doc_id <> first.doc_id or place <> first.place")
     dropped = again.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("place").alias("_dropped"), F.bool_and(F.col("exact") == F.col("first.exact")).alias("_copied"))
     joined = docs.join(dropped, docs["doc_id"] == dropped["_of"], "left")
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("_dropped", place)), "\n")
