@@ -7,10 +7,13 @@ edges of all shards are united. A search walks greedily from the medoid of a
 shard towards a vector, then widens as long as it meets vectors in range.
 What it returns is measured in double precision, and its recall is audited
 against all vectors for a sample; if it is too low, shards overlap more.
+Vectors of dense groups, which spread over many shards, are measured against
+all vectors instead, and so is every vector if no overlap is enough.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -19,15 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netlens.llm.batches import Scratch, map_batches
+from netlens.llm.batches import Scratch, map_batches, slices
 from netlens.llm.components import connected_components
 
 #: Least cosine of linked vectors.
 LEAST_COSINE = 0.93
 #: Vectors of a shard that it is planned for, and centres of all shards at most.
 SHARD, CENTRES = 2_048, 16_384
-#: Shards of a vector at first.
-OVERLAP = 4
+#: Shards of a vector at first and at most.
+OVERLAP, MOST_OVERLAP = 4, 64
+#: Links from which on a vector's group may reach beyond its shards.
+DENSE = SHARD // 4
+#: Bytes of the vectors that are measured against all others at once.
+BLOCK_BYTES = 16 << 20
 #: Edges that a vector keeps in a shard, and how much longer a detour may be before an edge stays.
 DEGREE, DETOUR = 16, 1.2
 #: Vectors that a search keeps in view.
@@ -173,6 +180,62 @@ def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([out, pd.DataFrame({"node": nodes[guests], "n_links": -1, "root": nodes[[root(i) for i in guests]]})]).astype({"n_links": "int64"})
 
 
+def links_with_all(classes: DataFrame, block: DataFrame) -> DataFrame:
+    """(node, near, n) from the vectors of `block`, some rows of `classes`, measured against all of their label.
+
+    The sum of n over a node of the block is the number of rows that it links
+    with, itself included. Each task returns its counts and, of the links, only
+    as many (node, near) as connect the same vectors.
+    """
+    groups: dict[tuple, list[tuple]] = {}
+    for row in block.select("node", "label", "unit").collect():
+        groups.setdefault((row["label"], len(row["unit"])), []).append((row["node"], bytes(row["unit"])))
+    shared = classes.sparkSession.sparkContext.broadcast({key: ([n for n, _ in rows], np.frombuffer(b"".join(u for _, u in rows)).reshape(len(rows), -1)) for key, rows in groups.items()})
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {key: np.zeros(len(nodes), np.int64) for key, (nodes, _) in shared.value.items()}
+        roots = {key: np.arange(len(nodes)) for key, (nodes, _) in shared.value.items()}
+        kind = None
+        for batch in batches:
+            kind = batch.column(0).type
+            for part in slices(batch):
+                nodes, times, labels, units = (column.to_pylist() for column in part.columns)
+                own: dict[tuple, list[int]] = {}
+                for i, (label, unit) in enumerate(zip(labels, units, strict=True)):
+                    if (label, len(unit)) in totals:
+                        own.setdefault((label, len(unit)), []).append(i)
+                linked: list[tuple] = []
+                for key, places in own.items():
+                    names, queries = shared.value[key]
+                    for low in range(0, len(places), 256):
+                        some = places[low : low + 256]
+                        near = np.frombuffer(b"".join(units[i] for i in some)).reshape(len(some), -1) @ queries.T >= LEAST_COSINE
+                        totals[key] += np.array([times[i] for i in some]) @ near
+                        for k in np.flatnonzero(near.any(1)).tolist():
+                            met = np.unique(roots[key][near[k]])
+                            if len(met) > 1:
+                                roots[key][np.isin(roots[key], met)] = met[0]
+                            linked.append((nodes[some[k]], names[met[0]]))
+                yield pa.record_batch([pa.array([a for a, _ in linked], kind), pa.array([b for _, b in linked], kind), pa.array([0] * len(linked), pa.int64())], ["node", "near", "n"])
+        if kind is not None:
+            for key, (names, _) in shared.value.items():
+                yield pa.record_batch([pa.array(names, kind), pa.array([names[r] for r in roots[key].tolist()], kind), pa.array(totals[key])], ["node", "near", "n"])
+
+    kind = classes.schema["node"].dataType.simpleString()
+    return classes.select("node", "times", "label", "unit").mapInArrow(measure, f"node {kind}, near {kind}, n bigint")
+
+
+def measured_links(classes: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """`links_with_all` for all `nodes` (node), block by block; None if there are none."""
+    some = scratch.keep(classes.join(nodes, "node", "left_semi"))
+    blocks = -(-(some.agg(F.sum(F.length("unit"))).first()[0] or 0) // BLOCK_BYTES)
+    found = None
+    for block in range(blocks):
+        links = scratch.keep(links_with_all(classes, some.where(F.pmod(F.xxhash64("node", F.lit("block")), F.lit(blocks)) == block)))
+        found = links if found is None else found.union(links)
+    return found
+
+
 def recall(classes: DataFrame, found: DataFrame) -> float:
     """Share of the links of some vectors that `found` (node, n_links) has, against all vectors of their label."""
     sample = classes.orderBy(F.xxhash64("node", F.lit("audit"))).limit(AUDITED).join(found, "node").select("node", "label", "unit", "n_links").collect()
@@ -217,10 +280,17 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
         edges = edges.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
         found = scratch.keep(dealt.join(edges, "node").groupBy("shard").applyInPandas(search_shard, f"node {kind}, n_links bigint, root {kind}"))
         at_home = found.where("n_links >= 0").select("node", "n_links")
-        if recall(classes, at_home) >= LEAST_RECALL or overlap >= 16 * OVERLAP:
+        enough = recall(classes, at_home) >= LEAST_RECALL
+        if enough or overlap >= MOST_OVERLAP:
             break
         overlap *= 2
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")), scratch)
+    links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    measured = measured_links(classes, at_home.where(F.col("n_links") >= DENSE).select("node") if enough else classes.select("node"), scratch)
+    if measured is not None:
+        links = links.union(measured.select("node", "near"))
+        exact = measured.groupBy("node").agg(F.sum("n").alias("n")).where("n > 0")
+        at_home = at_home.join(exact, "node", "left").select("node", F.coalesce(F.col("n") - 1, "n_links").alias("n_links"))
+    components = connected_components(links, scratch)
     results = at_home.join(components, "node", "left").select("node", "n_links", F.coalesce("component", "node").alias("component_id"))
     members = linkable.join(classes.select("label", "unit", "node"), ["label", "unit"]).select("vec_id", "node").join(results, "node")
     return members.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")).union(lone)

@@ -33,3 +33,17 @@ def test_vectors_equal_brute_force(spark):
     reach = np.linalg.matrix_power(near.astype(float), 16) > 0
     assert [found[i]["component_id"] for i in range(len(units))] == reach.argmax(1).tolist()
     assert all((found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True) for i, _, _ in odd)
+
+
+def test_groups_beyond_the_shards_are_whole(spark, monkeypatch):
+    # Tiny shards, so that a group of 300 near copies spreads over far more than a vector is searched in.
+    for name, value in {"SHARD": 8, "OVERLAP": 1, "MOST_OVERLAP": 1, "DENSE": 4, "BLOCK_BYTES": 1 << 14}.items():
+        monkeypatch.setattr(vector_duplicates, name, value)
+    own = np.random.default_rng(6)
+    vectors = np.concatenate([own.normal(size=16) + 0.1 * own.normal(size=(300, 16)), own.normal(size=(100, 16))])
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = units @ units.T >= 0.93
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = {r["vec_id"]: r for r in vector_duplicates.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    assert [found[i]["n_links"] for i in range(400)] == (near.sum(1) - 1).tolist()
+    assert {found[i]["component_id"] for i in range(300)} == {0}
