@@ -39,8 +39,10 @@ BLOCK_BYTES = 16 << 20
 DEGREE, DETOUR = 16, 1.2
 #: Vectors that a search keeps in view.
 BEAM = 24
-#: Vectors whose links are counted again by brute force, and the least share of them to be found.
-AUDITED, LEAST_RECALL = 200, 0.95
+#: Linked vectors whose links are counted again by brute force, and the least share of them to be found.
+AUDITED, LEAST_RECALL = 300, 0.95
+#: Links up to which a vector's group is small; small and large groups are audited apart.
+FEW = 8
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -236,25 +238,33 @@ def measured_links(classes: DataFrame, nodes: DataFrame, scratch: Scratch) -> Da
     return found
 
 
-def recall(classes: DataFrame, found: DataFrame) -> float:
-    """Share of the links of some vectors that `found` (node, n_links) has, against all vectors of their label."""
-    sample = classes.orderBy(F.xxhash64("node", F.lit("audit"))).limit(AUDITED).join(found, "node").select("node", "label", "unit", "n_links").collect()
-    queries = classes.sparkSession.sparkContext.broadcast([(r["node"], r["label"], bytes(r["unit"])) for r in sample])
+def audited_links(classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """(node, others): how many rows with another vector link with each vector of a sample, by brute force.
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        groups: dict[tuple, list[int]] = {}
-        labels, units = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-        for i, (label, unit) in enumerate(zip(labels, units, strict=True)):
-            groups.setdefault((label, len(unit)), []).append(i)
-        times, total = batch.column(1).to_numpy(), [0] * len(queries.value)
-        own = {key: np.frombuffer(b"".join(units[i] for i in rows)).reshape(len(rows), -1) for key, rows in groups.items()}
-        for q, (_, label, unit) in enumerate(queries.value):
-            if (label, len(unit)) in own:
-                total[q] = int(times[groups[label, len(unit)]][own[label, len(unit)] @ np.frombuffer(unit) >= LEAST_COSINE].sum())
-        return pa.record_batch([pa.array(range(len(total)), pa.int64()), pa.array(total, pa.int64())], ["query", "n"])
-
-    there = {r[0]: r[1] - 1 for r in map_batches(classes.select("node", "times", "label", "unit"), count, "query bigint, n bigint").groupBy("query").agg(F.sum("n")).collect()}
-    return sum(min(r["n_links"], there[i]) for i, r in enumerate(sample)) / max(1, sum(there.values())) if sum(there.values()) else 1.0
+    The sample grows until AUDITED of its vectors have such links, or until it holds all vectors.
+    """
+    total, wanted, low, audited = classes.count(), 4 * AUDITED, 0.0, None
+    while True:
+        high = min(1.0, low + wanted / total)
+        drawn = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(1 << 40)) / float(1 << 40)
+        measured = measured_links(classes, classes.where((drawn >= low) & (drawn < high)).select("node"), scratch)
+        if measured is not None:
+            counts = measured.groupBy("node").agg(F.sum("n").alias("n")).where("n > 0").join(classes.select("node", "times"), "node")
+            linked = scratch.keep(counts.select("node", (F.col("n") - F.col("times")).alias("others")).where("others > 0"))
+            audited = linked if audited is None else audited.union(linked)
+        if high >= 1 or (audited is not None and audited.count() >= AUDITED):
+            return audited
+        low, wanted = high, 2 * wanted
+
+
+def recall(classes: DataFrame, found: DataFrame, audited: DataFrame) -> float:
+    """Share of the links of `audited` that `found` (node, n_links) has: the lower one of vectors with few links and with many.
+
+    Vectors of dense groups don't count, as they are measured against all others anyway.
+    """
+    there = audited.join(found.where(F.col("n_links") < DENSE), "node").join(classes.select("node", "times"), "node")
+    there = there.select("others", F.least("others", F.col("n_links") - F.col("times") + 1).alias("n"), (F.col("others") > FEW).alias("many"))
+    return min((r["share"] for r in there.groupBy("many").agg((F.sum("n") / F.sum("others")).alias("share")).collect()), default=1.0)
 
 
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
@@ -274,13 +284,14 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     lone = units.where("unit is null or vec_id is null").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if classes.isEmpty():
         return lone
+    audited = audited_links(classes, scratch)
     while True:
         dealt = scratch.keep(shards(classes, overlap))
         edges = dealt.groupBy("shard").applyInPandas(build_graph, f"node {kind}, near array<{kind}>")
         edges = edges.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
         found = scratch.keep(dealt.join(edges, "node").groupBy("shard").applyInPandas(search_shard, f"node {kind}, n_links bigint, root {kind}"))
         at_home = found.where("n_links >= 0").select("node", "n_links")
-        enough = recall(classes, at_home) >= LEAST_RECALL
+        enough = recall(classes, at_home, audited) >= LEAST_RECALL
         if enough or overlap >= MOST_OVERLAP:
             break
         overlap *= 2

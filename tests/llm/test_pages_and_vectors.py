@@ -47,3 +47,16 @@ def test_groups_beyond_the_shards_are_whole(spark, monkeypatch):
     found = {r["vec_id"]: r for r in vector_duplicates.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
     assert [found[i]["n_links"] for i in range(400)] == (near.sum(1) - 1).tolist()
     assert {found[i]["component_id"] for i in range(300)} == {0}
+
+
+def test_audit_sees_rare_pairs(spark):
+    # 20 pairs among 4,000 vectors; a search that found none of them must not pass.
+    own = np.random.default_rng(7)
+    base = own.normal(size=(3980, 32))
+    vectors = np.concatenate([base, base[:20] + 0.01])
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    classes = spark.createDataFrame([(i, 1, 1, bytearray(u.tobytes())) for i, u in enumerate(units)], "node bigint, times bigint, label int, unit binary")
+    audited = vector_duplicates.audited_links(classes, vector_duplicates.Scratch(spark, "audit"))
+    assert audited.count() == 40
+    nothing = classes.selectExpr("node", "0L as n_links")
+    assert vector_duplicates.recall(classes, nothing, audited) == 0
