@@ -22,12 +22,13 @@ from netlens.llm.labelled_pages import labelled_pages
 #: Elements that don't end a block, that have no content, and whose content is no text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = ("script", "style", "template", "noscript", "svg", "iframe", "object", "head")
+HIDDEN = ("script", "style", "template", "noscript", "svg", "iframe", "object", "title")
 #: A start tag of the first kind ends an open element of the second, up to the third.
 CLOSED_BY = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dd", ("dl",)), "dd": ("dt", ("dl",)), "td": ("td", ("tr", "table")), "th": ("th", ("tr", "table")), "tr": ("tr", ("table",)), "option": ("option", ("select",))}
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(" + "|".join(HIDDEN) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# A self-closed svg is empty; the other hidden elements ignore the slash.
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(" + "|".join(HIDDEN) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"(class|id|role|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 Block = tuple[tuple[str, ...], str, float]
@@ -64,7 +65,8 @@ def leaf_blocks(page: str) -> list[Block]:
             if any(tag == open_ for open_, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag not in EMPTY and not token[4].endswith("/"):
+        # All that may stand in a head is hidden or empty, so the head needs no end tag.
+        elif tag != "head" and tag not in EMPTY and not token[4].endswith("/"):
             if tag in CLOSES_P:
                 _close(stack, "p", ("table", "td", "button"))
             if tag in CLOSED_BY:

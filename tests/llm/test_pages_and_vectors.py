@@ -19,6 +19,14 @@ def test_main_text(spark):
     assert found[2] == found[3] == found[4] == ""
 
 
+def test_open_head_and_empty_svg():
+    blocks = main_text.leaf_blocks(PAGE)
+    assert main_text.leaf_blocks(PAGE.replace("</head>", "")) == blocks
+    assert main_text.leaf_blocks(PAGE.replace("</head><body>", "")) == [(tuple(e for e in path if e != "body"), *rest) for path, *rest in blocks]
+    assert main_text.leaf_blocks(PAGE.replace("<h1>", '<svg class="a>b" /><svg/><h1>')) == blocks
+    assert main_text.leaf_blocks(PAGE.replace("<h1>", "<svg><text>no</text></svg><h1>")) == blocks
+
+
 def test_vectors_equal_brute_force(spark):
     own = np.random.default_rng(5)
     base = own.normal(size=(300, 16))
