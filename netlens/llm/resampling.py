@@ -20,8 +20,6 @@ from netlens.llm.ngrams import hashed_counts
 
 #: Entries of the models.
 ENTRIES = 1 << 14
-#: Target texts that the target model uses at most, about.
-TARGET_ROWS = 20_000
 #: N-grams whose evidence a text's weight holds: its mean log ratio counts so often, so that long texts don't drown the noise.
 EVIDENCE = 50
 
@@ -54,9 +52,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float) -> DataFrame:
     """
     scratch, texts = Scratch(docs.sparkSession, "resampling"), docs.select("doc_id", F.col("text").cast("string").alias("text"))
     ids = target_ids.where("doc_id is not null").select("doc_id").distinct()
-    some = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * TARGET_ROWS / max(1, ids.count())
-    # The sample of ids has a bounded size, so the texts stay where they are.
-    target = entry_counts(texts.join(F.broadcast(ids.where(some)), "doc_id")) + 1
+    target = entry_counts(texts.join(ids, "doc_id")) + 1
     raw = entry_counts(texts) + 1
     ratios = docs.sparkSession.sparkContext.broadcast(np.log(target / target.sum()) - np.log(raw / raw.sum()))
 
