@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from netlens.llm.batches import map_batches
+from netlens.llm.pieces import pieces
 
 
 def byte_characters() -> list[str]:
@@ -44,12 +45,21 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        # One text at a time: an encoding takes many times the memory of its ids.
-        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for text in texts]
-
-    def encode_with_offsets(self, texts: list[str]) -> list[tuple[list[int], list[tuple[int, int]]]]:
-        """The ids of each text, and the characters that each covers; parts of one character share its place."""
-        return [(e.ids, e.offsets) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # One part at a time: an encoding takes many times the memory of its ids.
+        return [np.concatenate([np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4") for part in pieces(text)]) for text in texts]
+
+    def encode_with_offsets(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each text, and the characters (start, end) that each covers; parts of one character share its place."""
+        found = []
+        for text in texts:
+            ids, places, at = [], [], 0
+            for part in pieces(text):
+                encoding = self.tokenizer.encode(part, add_special_tokens=False)
+                ids.append(np.array(encoding.ids, np.int32))
+                places.append(np.array(encoding.offsets, np.int32).reshape(-1, 2) + at)
+                at += len(part)
+            found.append((np.concatenate(ids), np.concatenate(places)))
+        return found
 
     def decode(self, ids: np.ndarray | list[int]) -> bytes:
         """The bytes of the ids; they are valid UTF-8 only as a whole."""
@@ -69,8 +79,9 @@ def _read(path: str) -> bytes:
 def encode_documents(docs: DataFrame, rank_file: str, *, offsets: bool = False) -> DataFrame:
     """One row (doc_id, ids array<int>[, starts array<int>, ends array<int>]) per row of `docs` (doc_id, text).
 
-    Offsets count characters. Null and empty texts have no ids. Repeated rows
-    stay as many rows; other columns are not read.
+    Offsets count characters. Null and empty texts have no ids. Texts of any
+    length are encoded whole, in parts. Repeated rows stay as many rows, an empty
+    table gives an empty one, and other columns are not read.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_read(rank_file))
     names = ["doc_id", "ids", *(["starts", "ends"] if offsets else [])]
@@ -79,7 +90,7 @@ def encode_documents(docs: DataFrame, rank_file: str, *, offsets: bool = False)
         own, texts = codec(vocabulary.value), pc.fill_null(batch.column(1), "").to_pylist()
         if offsets:
             found = own.encode_with_offsets(texts)
-            lists = [[ids for ids, _ in found], [[a for a, _ in at] for _, at in found], [[b for _, b in at] for _, at in found]]
+            lists = [[ids for ids, _ in found], [at[:, 0] for _, at in found], [at[:, 1] for _, at in found]]
         else:
             lists = [own.encode(texts)]
         return pa.record_batch([batch.column(0), *(pa.array(x, pa.list_(pa.int32())) for x in lists)], names)

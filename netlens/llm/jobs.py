@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm import byte_bpe, line_templates, main_text, mixing, near_duplicates, quality_rules, resampling, token_counts, toxicity, vector_duplicates
+from netlens.llm import byte_bpe, line_templates, main_text, merge_rounds, mixing, near_duplicates, quality_rules, resampling, token_counts, toxicity, vector_duplicates, whitening
 from netlens.llm.batches import map_batches
 from netlens.sources.tables import read_table
 
@@ -96,3 +96,17 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of similar embeddings of the same label."""
     return vector_duplicates.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_merge_round_digests(spark: SparkSession, data_dir: str, *, tokenizers: str | None = None) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document, encoded in merge rounds."""
+    return merge_rounds.encoding_digests(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizers))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each usable embedding and each of the first 32 principal components."""
+    rows = read_table(spark, data_dir, "embeddings")
+    model = whitening.Whitening(rows)
+    shares = F.array(*map(F.lit, model.shares)) if model.shares else F.array().cast("array<double>")
+    found = model.apply(rows).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened", shares[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
