@@ -41,6 +41,25 @@ def catalog_config(catalog: DataFrame) -> list[dict]:
     return [r.asDict(recursive=True) for r in catalog.dropDuplicates(["module", "name"]).collect()]
 
 
+def spread_filters(modules: dict, catalog: list[dict]) -> dict:
+    """Modules whose static filters also cover the metrics that read a filtered column as a lookup.
+
+    Such a metric shares its row indexes with the column, so its other rows
+    would only carry empty labels.
+    """
+    out = {}
+    for module, config in modules.items():
+        filters = []
+        for f in config["filters"]:
+            targets = list(f.get("targets") or [])
+            if f.get("kind") == "static":
+                targets += [c["oid"] for c in catalog if c["module"] == module and c["oid"] not in targets
+                            and any(l["oid"] in targets for l in c.get("lookups") or [] if l.get("labels"))]
+            filters.append({**f, "targets": targets})
+        out[module] = {**config, "filters": filters}
+    return out
+
+
 def _by_module(cases: dict[str, Column], default: Column) -> Column:
     expr = None
     for module, cond in cases.items():
@@ -149,7 +168,7 @@ SPEC_TYPE = ("array<struct<labelname:string,type:string,fixed_size:int,implied:b
 LOOKUP_TYPE = "array<struct<labels:array<string>,labelname:string,oid:string,type:string>>"
 ENUM_TYPE = "array<struct<code:int,text:string>>"
 REGEX_TYPE = "array<struct<suffix:string,regex:string,value:string>>"
-CATALOG_SCHEMA = (f"module string, metric string, metric_type string, cat_oid string, indexes {SPEC_TYPE}, "
+CATALOG_SCHEMA = (f"module string, metric string, shown_as string, metric_type string, cat_oid string, indexes {SPEC_TYPE}, "
                   f"lookups {LOOKUP_TYPE}, enum_values {ENUM_TYPE}, regex_extracts {REGEX_TYPE}, "
                   "spark_pattern string, scale double, offset double, simple_index boolean")
 
@@ -161,7 +180,7 @@ def catalog_table(spark, catalog: list[dict]) -> DataFrame:
     rows = []
     for c in catalog:
         pattern = S.strftime_to_spark(c["datetime_pattern"]) if c.get("datetime_pattern") else None
-        rows.append((c["module"], c["name"], c["type"], c["oid"],
+        rows.append((c["module"], c["name"], c.get("shown_as") or c["name"], c["type"], c["oid"],
                      [dict(labelname=i["labelname"], type=i["type"], fixed_size=i.get("fixed_size"),
                            implied=i.get("implied"), enum_values=i.get("enum_values")) for i in c.get("indexes") or []],
                      [dict(labels=l.get("labels") or [], labelname=l["labelname"], oid=l["oid"], type=l["type"])
@@ -192,7 +211,7 @@ def match_metrics(selected: DataFrame, catalog: list[dict]) -> DataFrame:
     unmatched varbinds are dropped.
     """
     owners = {}
-    for c in sorted(catalog, key=lambda c: c["name"]):
+    for c in sorted(catalog, key=lambda c: c.get("shown_as") or c["name"]):
         owners.setdefault((c["module"], c["oid"]), c)
     entries = []
     for c in owners.values():

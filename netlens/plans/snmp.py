@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from netlens.operators import snmp as N
 from netlens.operators import timeseries as TS
 from netlens.session import apply_job_settings
 from netlens.sources import snmp as src
+from netlens.sources.kept import keep
 
 OUT_KEY = ["target", "module", "scrape_ts", "oid"]
 
@@ -30,6 +33,17 @@ class Walks:
     def selected(self) -> DataFrame:
         return N.select_module_oids(self.varbinds, self.modules)
 
+    def filtered(self) -> DataFrame:
+        """Selected varbinds that pass every filter which covers them.
+
+        Matching, typed values and each lookup read this table, so it is written once.
+        """
+        modules = N.spread_filters(self.modules, self.catalog)
+        selected = N.static_filter(self.selected(), modules)
+        if any(f.get("kind") == "dynamic" for config in modules.values() for f in config["filters"]):
+            selected = N.dynamic_filter(keep(selected, "selected-varbinds"), modules)
+        return keep(selected, "filtered-varbinds")
+
     def matched(self, types: list[str] | None = None, selected: DataFrame | None = None) -> DataFrame:
         """Matched varbinds with their catalogue columns (broadcast join on module, metric)."""
         m = N.match_metrics(self.selected() if selected is None else selected, self.catalog)
@@ -311,7 +325,10 @@ def _one(sample: Column, when: Column | None = None) -> Column:
 
 
 def decode_samples(labelled: DataFrame) -> DataFrame:
-    """Dispatch every matched, labelled varbind to the samples of its metric type; types without numbers are text."""
+    """Dispatch every matched, labelled varbind to the samples of its metric type; types without numbers are text.
+
+    A text, state or flag becomes a label named as the metric, unless there is one of that name.
+    """
     name = F.col("metric")
     t = F.col("metric_type")
 
@@ -326,8 +343,8 @@ def decode_samples(labelled: DataFrame) -> DataFrame:
     has_regex = F.coalesce(F.size("regex_extracts"), F.lit(0)) > 0
     empty = F.array().cast(SAMPLE_TYPE)
     rx = F.transform(F.filter(_regex_rows(), lambda x: x["v"].isNotNull()), lambda x: _sample(x["m"], x["v"]))
-    st = F.transform(_state_rows(), lambda x: _sample(name, x["v"], name, x["s"]))
-    bt = F.transform(_bit_rows(), lambda x: _sample(name, x["v"], name, x["f"]))
+    st = F.transform(_state_rows(), lambda x: _sample(name, x["v"], info_name, x["s"]))
+    bt = F.transform(_bit_rows(), lambda x: _sample(name, x["v"], info_name, x["f"]))
     out = (F.when(t.isin("counter", "gauge", "Float", "Double"), _one(_sample(name, scaled(num)), num.isNotNull()))
            .when(t == "EnumAsInfo", _one(_sample(F.concat(name, F.lit("_info")), F.lit(1.0), info_name, _enum_text())))
            .when(t == "EnumAsStateSet", F.when(F.col("int_value").isNotNull(), st).otherwise(empty))
@@ -337,23 +354,100 @@ def decode_samples(labelled: DataFrame) -> DataFrame:
            .when(t == "ParseDateAndTime", _one(_sample(name, scaled(pat)), pat.isNotNull()))
            .when(has_regex, rx)
            .otherwise(_one(_sample(name, F.lit(1.0), info_name, N.string_label_value(F.col("effective_type"))))))
-    e = with_regex_inputs(labelled).select(*OUT_KEY, "label_list", F.explode(out).alias("s"))
+    rest = [c for c in ("catalog_name", "metric_type") if c in labelled.columns]
+    e = with_regex_inputs(labelled).select(*OUT_KEY, *rest, "label_list", F.explode(out).alias("s"))
     add = N.set_label(F.col("label_list"), F.col("s.lname"), F.col("s.lvalue"), F.array().cast("array<bigint>"))
-    return e.select(*OUT_KEY, F.col("s.metric").alias("metric"), F.col("s.value").alias("value"),
+    return e.select(*OUT_KEY, *rest, F.col("s.metric").alias("metric"), F.col("s.value").alias("value"),
                     F.when(F.col("s.lname").isNotNull(), add).otherwise(F.col("label_list")).alias("label_list"))
 
 
+SAMPLE = [*OUT_KEY, "metric", "labels", "kind", "value"]
+
+
+def labelled_samples(w: Walks, varbinds: DataFrame, replies: DataFrame, catalog: list[dict]) -> DataFrame:
+    """Samples of ``varbinds`` under a catalogue, with the catalogue's own name of their metric.
+
+    Lookups and type codes are read from ``replies``, all filtered varbinds.
+    """
+    matched = N.with_catalog(N.match_metrics(varbinds, catalog), N.catalog_table(w.spark, catalog))
+    typed = N.with_sibling_code(matched, replies, [c["oid"] for c in catalog if c["type"] in N.TYPED])
+    typed = typed.withColumn("effective_type", N.effective_type(F.col("metric_type"), F.col("sibling_code")))
+    labelled = N.lookup_labels(N.index_labels(typed), replies, catalog)
+    named = labelled.withColumns({"catalog_name": F.col("metric"), "metric": F.col("shown_as")})
+    out = target_labels(decode_samples(named), src.read_targets(w.spark, w.data_dir))
+    labels = N.labels_text(F.filter("label_list", lambda l: F.coalesce(l["value"], F.lit("")) != ""))
+    kind = F.when(F.col("metric_type") == "counter", "counter").otherwise("gauge")
+    return out.select("catalog_name", *OUT_KEY, "metric", labels.alias("labels"), kind.alias("kind"), "value")
+
+
+def decoded_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scrape's varbinds as metric samples with index, lookup and target labels.
+
+    Selection, static and dynamic index filters, metric matching, labels and
+    type-specific values. Labels without a value are left out.
+    """
+    w = Walks(spark, data_dir)
+    filtered = w.filtered()
+    return labelled_samples(w, filtered, filtered, w.catalog).select(*SAMPLE)
+
+
 def decode_walks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scrape's varbinds decoded into labelled samples.
+    """The decoded samples without their kind, as a metric store takes them."""
+    return decoded_samples(spark, data_dir).drop("kind")
+
+
+# Overrides whose effect is previewed by default, besides those applied by default.
+PREVIEW_OVERRIDES = [
+    *DEFAULT_OVERRIDES,
+    {"name": "envTemperature", "regex_extracts": [{"suffix": "_celsius", "regex": "([0-9.]+) ?C", "value": "$1"},
+                                                  {"suffix": "_fahrenheit", "regex": "([0-9.]+) ?F", "value": "$1"}]},
+    {"name": "envFirmwareDate", "datetime_pattern": "%d %b %Y"},
+    {"name": "sysName", "help": "Device name"},
+]
 
-    Selection, static and dynamic index filters, metric matching, index and
-    lookup labels, type-specific values, then target identity labels.
+
+def overridden_catalog(catalog: list[dict], overrides: list[dict]) -> list[dict]:
+    """The catalogue after overrides; ``shown_as`` holds the new, cleaned name of each metric that is left."""
+    by_name = {o["name"]: o for o in overrides}
+    out = []
+    for metric in catalog:
+        override = by_name.get(metric["name"], {})
+        if override.get("drop"):
+            continue
+        changed = {k: v for k, v in override.items() if k not in ("name", "drop", "rename")}
+        name = re.sub("[^a-zA-Z0-9_]", "_", override.get("rename") or metric["name"])
+        out.append({**metric, **changed, "shown_as": name})
+    return out
+
+
+def override_impact(spark: SparkSession, data_dir: str, overrides: list[dict] | None = None) -> DataFrame:
+    """Samples of each catalogue metric before and after a set of overrides, and how many stay the same.
+
+    Both decodes read the same filtered varbinds. Varbinds whose metric keeps
+    its definition are decoded once and count as unchanged.
     """
     w = Walks(spark, data_dir)
-    sel = N.dynamic_filter(N.static_filter(w.selected(), w.modules), w.modules)
-    samples = decode_samples(w.labelled(w.typed(w.matched(selected=sel), sel), sel))
-    out = target_labels(samples, src.read_targets(spark, data_dir))
-    return out.select(*OUT_KEY, "metric", N.labels_text(F.col("label_list")).alias("labels"), "value")
+    after = overridden_catalog(w.catalog, PREVIEW_OVERRIDES if overrides is None else overrides)
+    new = {(c["module"], c["name"]): c for c in after}
+    same = {key for key, c in new.items() if c in [{**old, "shown_as": old["name"]} for old in w.catalog]}
+    filtered = w.filtered()
+    owner = lambda catalog, name: N.match_metrics(filtered, catalog).select(*N.KEY, F.col("metric").alias(name))
+    owners = keep(owner(w.catalog, "old").join(owner(after, "new"), N.KEY, "full"), "metric-owners")
+    stays = F.concat_ws("|", "module", "old").isin([f"{m}|{n}" for m, n in same]) & (F.col("old") == F.col("new"))
+    part = lambda condition: filtered.join(owners.where(condition).select(*N.KEY), N.KEY, "left_semi")
+    changing = part(~F.coalesce(stays, F.lit(False)))
+    once = labelled_samples(w, part(stays), filtered, w.catalog).groupBy("module", "catalog_name").agg(F.count("*").alias("before"))
+    once = once.withColumns({"after": F.col("before"), "unchanged": F.col("before")})
+    sides = [labelled_samples(w, changing, filtered, catalog).withColumns({"before": F.lit(a), "after": F.lit(b)})
+             for catalog, a, b in ((w.catalog, 1, 0), (after, 0, 1))]
+    # Equal samples meet in one group, also where a sample occurs several times.
+    equal = sides[0].unionByName(sides[1]).groupBy("catalog_name", *SAMPLE).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    twice = equal.groupBy("module", "catalog_name").agg(F.sum("before").alias("before"), F.sum("after").alias("after"), F.sum(F.least("before", "after")).alias("unchanged"))
+    counts = once.unionByName(twice).groupBy("module", "catalog_name").agg(*(F.sum(c).alias(c) for c in ("before", "after", "unchanged")))
+    rows = [(c["module"], c["name"], *(new[c["module"], c["name"]][k] if (c["module"], c["name"]) in new else None for k in ("shown_as", "type", "help"))) for c in w.catalog]
+    metrics = spark.createDataFrame(rows, "module string, name string, new_name string, new_type string, new_help string")
+    joined = metrics.join(counts.withColumnRenamed("catalog_name", "name"), ["module", "name"], "left")
+    return joined.fillna(0, ["before", "after", "unchanged"])
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.

@@ -9,30 +9,17 @@ micro-batch rewrites exactly what it wrote before: no loss, no duplicates.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netlens.session import checkpoint_dir
+from netlens.sources.kept import run_folder
 from netlens.sources.tables import table_path
 
 
 def stream_root(spark: SparkSession, name: str) -> str:
-    """A fresh run folder for a stream job under the shared checkpoint folder.
-
-    A local session without one gets a new local folder; on a cluster, where
-    executors would each write to their own disk, it must be set.
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        base = tempfile.mkdtemp(prefix="netlens-checkpoints-")
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/netlens-streams/{name}-{uuid.uuid4().hex}"
+    """A fresh run folder for a stream job under the shared checkpoint folder."""
+    return run_folder(spark, "netlens-streams", name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None,
