@@ -161,7 +161,7 @@ def wifi_errors(direction: str, threshold: float, job_pattern: str = "snmp.*", r
         r = _job_matches(src.rates(names, range_s), job_pattern).withColumn("_i", TS.label_value(F.col("labels"), "instance"))
         s = r.groupBy("eval_ts", "_i").agg(
             *[F.sum(F.when(F.col("metric") == n, F.col("value"))).alias(n) for n in names])
-        labels = F.when(F.col("_i") == "", F.lit("")).otherwise(F.concat(F.lit("instance="), F.col("_i")))
+        labels = TS.label_pair("instance", F.col("_i"))
         v = TS.ieee_divide(F.col(names[0]) + F.col(names[1]), F.col(names[2]))
         vec = s.where(_present(*names)).select("eval_ts", labels.alias("labels"), v.alias("value"))
         return _where(vec, ">", threshold)
@@ -244,7 +244,7 @@ def _placeholders(rules) -> list[str]:
 
 
 def annotate(states: DataFrame, rules=RULES) -> DataFrame:
-    """Alert labels (condition labels + alertname + severity) and rendered texts.
+    """Alert labels (condition labels + alertname + severity), rendered texts and the instance.
 
     Rule texts come from a small rules table joined by alert name;
     {{name}} placeholders take the condition's label value ('' if absent).
@@ -262,8 +262,9 @@ def annotate(states: DataFrame, rules=RULES) -> DataFrame:
     kept = F.filter(F.transform(pairs, lambda p: F.regexp_replace(p, "^([^=]*)=", "$1\u0000")),
                     lambda p: ~(p.startswith("alertname\u0000") | p.startswith("severity\u0000")))
     labels = F.replace(F.array_join(F.array_sort(F.concat(kept, extra)), ","), F.lit("\u0000"), F.lit("="))
-    return j.select("eval_ts", "alertname", labels.alias("labels"), "value", "state", "active_at", "resolved_at",
-                    "severity", summary.alias("summary"), description.alias("description"))
+    return j.select("eval_ts", "alertname", TS.plain_labels(labels).alias("labels"), "value", "state", "active_at", "resolved_at",
+                    "severity", summary.alias("summary"), description.alias("description"),
+                    TS.label_value(F.col("labels"), "instance").alias("instance"))
 
 
 def evaluate_rule(rule: Rule, src: SampleSource) -> DataFrame:
@@ -337,3 +338,35 @@ def notifications(groups: DataFrame, group_wait_s: int = 10, group_interval_s: i
     cols = ["notify_ts", "receiver", "alertname", "reason", "firing", "resolved"]
     return heads.select(*cols).unionByName(repeats.select(*cols)).where(
         (F.size("firing") > 0) | (F.size("resolved") > 0))
+
+
+def notification_times(groups: DataFrame, ticks: TS.Ticks, wait_s: int = 10, repeat_s: int = 3600,
+                       end_s: int = 300) -> DataFrame:
+    """Every report of an alert group (see ``group``) with the time it is sent.
+
+    Each tick is checked ``wait_s`` later. A group is reported when it starts to
+    fire, when another member fires or one resolves, and again whenever it has
+    fired for ``repeat_s`` since its last report. Members that fire at the last
+    tick get no more updates; they fire on and resolve ``end_s`` later.
+    """
+    none = F.array().cast("array<string>")
+    last = ticks.ts(F.lit(ticks.count - 1))
+    more = end_s // ticks.step_s
+    after = F.explode(F.sequence(F.lit(1), F.lit(more))).alias("n")
+    ends = groups.where((F.col("eval_ts") == last) & (F.col("n_firing") > 0)).select("eval_ts", "receiver", "alertname", "firing", after)
+    ends = ends.select((F.col("eval_ts") + F.make_dt_interval(secs=F.col("n") * ticks.step_s)).alias("eval_ts"), "receiver", "alertname",
+                       F.when(F.col("n") < more, F.col("firing")).otherwise(none).alias("firing"),
+                       F.when(F.col("n") == more, F.col("firing")).otherwise(none).alias("resolved"))
+    w = Window.partitionBy("receiver", "alertname").orderBy("eval_ts")
+    tick = F.unix_seconds("eval_ts")
+    previous = F.when(F.lag(tick).over(w) == tick - ticks.step_s, F.lag("firing").over(w))
+    g = groups.select(*ends.columns).unionByName(ends).withColumn("_before", F.coalesce(previous, none))
+    fires = F.size("firing") > 0
+    reason = (F.when(fires & (F.size("_before") == 0), "new")
+              .when((F.size(F.array_except("firing", "_before")) > 0) | (F.size("resolved") > 0), "changed"))
+    # Between two changes a group fires at every tick, so repeats are whole periods after the first.
+    period = -(-repeat_s // ticks.step_s) * ticks.step_s
+    g = g.withColumn("reason", reason).withColumn("_since", tick - F.last(F.when(F.col("reason").isNotNull(), tick), ignorenulls=True).over(w))
+    due = F.coalesce("reason", F.when(fires & (F.col("_since") % period == 0), "repeat"))
+    return g.withColumn("reason", due).where("reason is not null").select(
+        (F.col("eval_ts") + F.make_dt_interval(secs=F.lit(wait_s))).alias("sent_at"), "receiver", "alertname", "reason", "firing", "resolved")

@@ -7,54 +7,31 @@ string ``_id`` and object ``_source``; one invalid line rejects the whole
 batch.  In accepted batches the first line of each (_index, _id) in
 processing order is written and later ones are skipped.
 
-A batch arrives as one row and is judged there, before its lines become
-rows, so only de-duplication shuffles: one partial-aggregated ``min`` per key.
+Lines become rows first, so that each is parsed once, by compiled code.  The
+parsed lines of a run are read several times; jobs write them once and hand
+them to the steps below.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netlens.functions import json as J
 from netlens.functions.timefmt import ISO_T_ONLY, iso_instant
 
 
-def judged_batches(batches: DataFrame) -> DataFrame:
-    """Each batch with its non-blank ``lines`` (line_no, line, v, valid), received, error_line, ok and location.
-
-    ``error_line`` is the first invalid line; ``location`` is the folder
-    YYYY/MM/DD/HH of the UTC arrival hour.
-    """
-    raw = F.split(J.strip_ws(F.col("body")), "\n")
-    numbered = F.transform(raw, lambda line, i: F.struct((i + 1).cast("int").alias("line_no"), J.strip_ws(line).alias("line")))
-    parsed = F.transform("_lines", lambda x: F.struct(x["line_no"], x["line"], J.json_object(x["line"]).alias("v")))
-
-    def valid(v: Column) -> Column:
-        texts = (J.jtype(v, "_index") == "STRING") & (J.jtype(v, "_id") == "STRING")
-        return F.coalesce(v.isNotNull() & texts & J.is_json_object(v, "_source"), F.lit(False))
-
-    judged = F.transform("_parsed", lambda x: F.struct(x["line_no"], x["line"], x["v"], valid(x["v"]).alias("valid")))
-    return (batches
-            .select("batch_id", "arrival_ts", F.date_format("arrival_ts", "yyyy/MM/dd/HH").alias("location"),
-                    F.filter(numbered, lambda x: x["line"] != "").alias("_lines"))
-            .withColumn("_parsed", parsed).withColumn("lines", judged)
-            .select("batch_id", "arrival_ts", "location", "lines",
-                    F.coalesce(F.size("lines"), F.lit(0)).alias("received"),
-                    F.get(F.filter("lines", lambda x: ~x["valid"]), 0)["line_no"].alias("error_line"))
-            .withColumn("received", F.greatest("received", F.lit(0)))
-            .withColumn("ok", (F.col("received") > 0) & F.col("error_line").isNull()))
-
-
 def batch_lines(batches: DataFrame) -> DataFrame:
-    """Every non-blank line of every batch, numbered, parsed and with its batch verdict.
+    """Every non-blank line of every batch: numbered, parsed, judged and with its envelope fields.
 
-    Columns: batch_id, arrival_ts, location, line_no, line, valid, envelope
-    fields, received, error_line and ok (see ``judged_batches``).
+    ``location`` is the folder YYYY/MM/DD/HH of the UTC arrival hour.
     """
-    lines = (judged_batches(batches)
-             .select("batch_id", "arrival_ts", "location", "received", "error_line", "ok", F.explode("lines").alias("x")))
-    v = F.col("x.v")
+    place = F.date_format("arrival_ts", "yyyy/MM/dd/HH").alias("location")
+    lines = (batches.select("batch_id", "arrival_ts", place, F.posexplode(F.split(J.strip_ws(F.col("body")), "\n")).alias("at", "raw"))
+             .select("batch_id", "arrival_ts", "location", (F.col("at") + 1).cast("int").alias("line_no"), J.strip_ws(F.col("raw")).alias("line"))
+             .where("line != ''").withColumn("_v", J.json_object(F.col("line"))))
+    v = F.col("_v")
+    texts = (J.jtype(v, "_index") == "STRING") & (J.jtype(v, "_id") == "STRING")
     fields = {
         "_index": J.jstr(v, "_index"),
         "_id": J.jstr(v, "_id"),
@@ -62,19 +39,25 @@ def batch_lines(batches: DataFrame) -> DataFrame:
         "trace_id": J.jstr(v, "_source", "trace_id"),
         "message": J.jstr(v, "_source", "message"),
     }
-    return lines.select("batch_id", "arrival_ts", "location", "received", "error_line", "ok", "x.line_no", "x.line", "x.valid",
-                        *[F.when(F.col("x.valid"), c).alias(k) for k, c in fields.items()])
+    lines = lines.withColumn("valid", F.coalesce(v.isNotNull() & texts & J.is_json_object(v, "_source"), F.lit(False)))
+    return lines.select("batch_id", "arrival_ts", "location", "line_no", "line", "valid",
+                        *[F.when(F.col("valid"), c).alias(k) for k, c in fields.items()])
 
 
-def batch_verdicts(batches: DataFrame) -> DataFrame:
+def batch_verdicts(batches: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """One row per batch: received, ok, error ('empty' or 'invalid'), error_line, location."""
-    error = F.when(F.col("received") == 0, F.lit("empty")).when(~F.col("ok"), F.lit("invalid"))
-    return judged_batches(batches).select("batch_id", "location", "received", "ok", error.alias("error"), "error_line")
+    lines = batch_lines(batches) if lines is None else lines
+    counts = lines.groupBy("batch_id").agg(F.count("*").cast("int").alias("received"), F.min(F.when(~F.col("valid"), F.col("line_no"))).alias("error_line"))
+    judged = (batches.select("batch_id", F.date_format("arrival_ts", "yyyy/MM/dd/HH").alias("location"))
+              .join(counts, "batch_id", "left").fillna(0, ["received"]))
+    error = F.when(F.col("received") == 0, F.lit("empty")).when(F.col("error_line").isNotNull(), F.lit("invalid"))
+    return judged.select("batch_id", "location", "received", error.isNull().alias("ok"), error.alias("error"), "error_line")
 
 
 def accepted_documents(lines: DataFrame) -> DataFrame:
-    """Valid lines of accepted batches."""
-    return lines.where(F.col("ok") & F.col("valid"))
+    """The lines of batches without an invalid line."""
+    rejected = lines.where(~F.col("valid")).select("batch_id").distinct()
+    return lines.where("valid").join(rejected, "batch_id", "left_anti")
 
 
 def written_documents(lines: DataFrame) -> DataFrame:
@@ -84,9 +67,9 @@ def written_documents(lines: DataFrame) -> DataFrame:
     so a key repeated a million times costs one partial row per task.
     """
     docs = accepted_documents(lines)
-    order = F.struct("arrival_ts", "batch_id", "line_no", "line", "location")
+    order = F.struct("arrival_ts", "batch_id", "line_no", "line", "location", "source_timestamp")
     return (docs.groupBy("_index", "_id").agg(F.min(order).alias("w"))
-            .select("w.batch_id", "w.line_no", "_index", "_id", "w.line", "w.location", "w.arrival_ts"))
+            .select("w.batch_id", "w.line_no", "_index", "_id", "w.line", "w.location", "w.arrival_ts", "w.source_timestamp"))
 
 
 def receipts(verdicts: DataFrame, written: DataFrame) -> DataFrame:
@@ -126,24 +109,45 @@ def last_cursor(updates: DataFrame) -> DataFrame:
 def cursor_audit(updates: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Backward moves and invalid values per stream, in seq order.
 
-    The running maximum of earlier valid instants is a blocked scan: a
-    window over per-(stream, seq block) maxima plus a window inside each
-    block, so one busy stream never lands whole in one task.
+    A valid update moves backward if its instant is earlier than that of the
+    valid update before it. That one is found by a blocked scan: a window over
+    the last instants of (stream, seq block) plus a window inside each block,
+    so one busy stream never lands whole in one task.
     """
     u = (updates.withColumn("inst", iso_instant(F.col("last_ingested_iso"), ISO_T_ONLY))
          .withColumn("blk", F.floor(F.col("seq") / block)))
-    blocks = (u.groupBy("stream", "blk").agg(F.max("inst").alias("bmax"))
-              .withColumn("before", F.max("bmax").over(
-                  _w_prefix(["stream"], "blk"))))
-    inner = F.max("inst").over(_w_prefix(["stream", "blk"], "seq"))
+    last_valid = F.max_by("inst", F.when(F.col("inst").isNotNull(), F.col("seq")))
+    blocks = (u.groupBy("stream", "blk").agg(last_valid.alias("ends_at"))
+              .withColumn("before", F.last("ends_at", ignorenulls=True).over(_w_prefix(["stream"], "blk"))))
+    inner = F.last("inst", ignorenulls=True).over(_w_prefix(["stream", "blk"], "seq"))
     scanned = (u.withColumn("inner_before", inner)
                .join(blocks.select("stream", "blk", "before"), ["stream", "blk"]))
-    earlier = F.greatest(F.col("before"), F.col("inner_before"))
+    previous = F.coalesce("inner_before", "before")
     return (scanned.groupBy("stream")
             .agg(F.count(F.lit(1)).alias("updates"),
                  F.count_if(F.col("inst").isNull()).alias("invalid_values"),
-                 F.count_if(F.col("inst").isNotNull() & (F.col("inst") < earlier)).alias("backward_moves"),
-                 F.max_by("inst", F.when(F.col("inst").isNotNull(), F.col("seq"))).alias("latest_instant")))
+                 F.count_if(F.col("inst") < previous).alias("backward_moves"),
+                 last_valid.alias("latest_instant")))
+
+
+def cursor_lag(written: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per document stream, how far its cursor is behind the landed documents.
+
+    ``after_cursor`` counts the documents that a reader which resumes at the
+    cursor still has to fetch: all dated ones if the last written cursor isn't a
+    valid time. A cursor ahead of all documents has a negative lag.
+    """
+    cursors = last_cursor(updates).select(F.col("stream").alias("name"), iso_instant(F.col("last_ingested_iso"), ISO_T_ONLY).alias("cursor"))
+    # Counted per instant first, so that a busy stream is small when it meets its cursor.
+    times = (written.select(F.col("_index").alias("name"), iso_instant(F.col("source_timestamp"), ISO_T_ONLY).alias("time"))
+             .groupBy("name", "time").agg(F.count("*").alias("n")))
+    joined = cursors.join(times, "name", "full")
+    later = F.col("time").isNotNull() & (F.col("cursor").isNull() | (F.col("time") > F.col("cursor")))
+    some = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    counts = joined.groupBy("name").agg(
+        some(F.lit(True)).alias("documents"), some(F.col("time").isNull()).alias("undated"), some(later).alias("after_cursor"),
+        F.max("cursor").alias("cursor"), F.max("time").alias("latest_document"))
+    return counts.withColumn("lag_seconds", (F.unix_micros("latest_document") - F.unix_micros("cursor")) / F.lit(1e6))
 
 
 def _w_prefix(keys, order):

@@ -64,29 +64,45 @@ class Ticks:
         return F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>")))
 
 
-def within_reach(samples: DataFrame, ticks: Ticks, reach_s: int = LOOKBACK_S, metrics: list[str] | None = None) -> DataFrame:
+def within_reach(samples: DataFrame, ticks: Ticks, reach_s: int = LOOKBACK_S, metrics: list[str] | None = None,
+                 ts: str = "ts") -> DataFrame:
     """Samples that can matter at the ticks. The bounds are literals, so the filters reach the scan."""
     first, last = ticks.start_us - reach_s * 1_000_000, ticks.start_us + (ticks.count - 1) * ticks.step_us
     at = lambda us: F.lit(datetime.fromtimestamp(us // 1_000_000, UTC) + timedelta(microseconds=us % 1_000_000))
-    out = samples.where((F.col("ts") > at(first)) & (F.col("ts") <= at(last)))
+    out = samples.where((F.col(ts) > at(first)) & (F.col(ts) <= at(last)))
     return out if metrics is None else out.where(F.col("metric").isin(metrics))
 
 
+# Stands for a comma inside a label value, so that pairs can still be told apart.
+COMMA = "\u0001"
+
+
+def plain_labels(labels_text: Column) -> Column:
+    """Label set text as it is shown, with the commas that values hold."""
+    return F.translate(labels_text, COMMA, ",")
+
+
+def label_pair(name: str, value: Column) -> Column:
+    """Label set text of a single label; '' without a value."""
+    return F.when(value == "", F.lit("")).otherwise(F.concat(F.lit(f"{name}="), F.translate(value, ",", COMMA)))
+
+
 def canonical_labels(labels: Column) -> Column:
     """Label set text: non-empty pairs sorted by name as name=value joined by ','.
 
+    Commas inside values are replaced until ``plain_labels`` shows the text.
     One pass over the pairs: empty values become null (skipped by the join)
     and pairs sort as name + NUL + value, which orders names exactly.
     """
     pairs = F.transform(labels, lambda l: F.when(F.coalesce(l["value"], F.lit("")) != "",
-                                                 F.concat(l["name"], F.lit("\u0000"), l["value"])))
+                                                 F.concat(l["name"], F.lit("\u0000"), F.translate(l["value"], ",", COMMA))))
     return F.replace(F.array_join(F.array_sort(pairs), ","), F.lit("\u0000"), F.lit("="))
 
 
 def label_value(labels_text: Column, name: str) -> Column:
     """Value of one label in canonical text; '' when absent."""
-    return F.coalesce(F.regexp_extract(F.concat(F.lit(","), labels_text),
-                                       f",{name}=([^,]*)", 1), F.lit(""))
+    return plain_labels(F.coalesce(F.regexp_extract(F.concat(F.lit(","), labels_text),
+                                                    f",{name}=([^,]*)", 1), F.lit("")))
 
 
 def normalize_samples(samples: DataFrame) -> DataFrame:
@@ -267,5 +283,4 @@ def sum_by(vec: DataFrame, label: str) -> DataFrame:
     """Sum per tick and one label; other labels are dropped."""
     v = vec.withColumn("_g", label_value(F.col("labels"), label))
     s = v.groupBy("eval_ts", "_g").agg(F.sum("value").alias("value"))
-    return s.select("eval_ts", F.when(F.col("_g") == "", F.lit(""))
-                    .otherwise(F.concat(F.lit(f"{label}="), F.col("_g"))).alias("labels"), "value")
+    return s.select("eval_ts", label_pair(label, F.col("_g")).alias("labels"), "value")

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netlens.operators import alerts as A
+from netlens.operators import incidents as I
 from netlens.operators import timeseries as TS
+from netlens.operators.logs import parse_index_logs
+from netlens.plans import snmp
+from netlens.plans.logs import between
 from netlens.session import apply_job_settings
+from netlens.sinks.files import write_notifications
+from netlens.sources.logs import scan_log_index
 from netlens.sources.tables import read_table
 
 OUT = A.ALERT_COLUMNS
@@ -31,19 +37,19 @@ def instant_vector(spark: SparkSession, data_dir: str, start: str = TS.DEFAULT_S
                    end: str = TS.DEFAULT_END) -> DataFrame:
     """Every series at every 30 s tick: its latest sample of the previous five minutes."""
     return TS.instant_vector(read_samples(spark, data_dir, TS.Ticks(start, end)), TS.Ticks(start, end)) \
-        .select("eval_ts", "metric", "labels", "value")
+        .select("eval_ts", "metric", TS.plain_labels(F.col("labels")).alias("labels"), "value")
 
 
 def range_changes(spark: SparkSession, data_dir: str, metric: str = "ifOperStatus") -> DataFrame:
     """Changes of each interface status series over the two minutes before each tick."""
     s = read_samples(spark, data_dir, TS.Ticks(), [metric])
-    return TS.range_changes(s, TS.Ticks()).select("eval_ts", "labels", "value")
+    return TS.range_changes(s, TS.Ticks()).select("eval_ts", TS.plain_labels(F.col("labels")).alias("labels"), "value")
 
 
 def instant_rate(spark: SparkSession, data_dir: str, prefix: str = "unifiVap") -> DataFrame:
     """Per-second rate of each wireless counter at each tick from its last two samples."""
     s = read_samples(spark, data_dir, TS.Ticks()).where(F.col("metric").startswith(prefix))
-    return TS.instant_rate(s, TS.Ticks()).select("eval_ts", "metric", "labels", "value")
+    return TS.instant_rate(s, TS.Ticks()).select("eval_ts", "metric", TS.plain_labels(F.col("labels")).alias("labels"), "value")
 
 
 def hold_for(spark: SparkSession, data_dir: str, metric: str = "hrProcessorLoad",
@@ -51,7 +57,7 @@ def hold_for(spark: SparkSession, data_dir: str, metric: str = "hrProcessorLoad"
     """Pending, firing and resolved states of 'metric > threshold' with a hold time."""
     src = source(spark, data_dir, metrics=[metric])
     cond = src.instant(metric).where(TS.passes(F.col("value"), ">", threshold))
-    return TS.hold_for(cond, hold_s, src.ticks)
+    return TS.hold_for(cond, hold_s, src.ticks).withColumn("labels", TS.plain_labels(F.col("labels")))
 
 
 def _rule(name: str):
@@ -114,9 +120,31 @@ def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``netlens.sinks.files.write_alerts`` stores it partitioned by alertname.
     """
-    return A.evaluate_rules(source(spark, data_dir, metrics=A.metrics_of(A.RULES), reach_s=A.reach_s(A.RULES))).select(*OUT)
+    return A.evaluate_rules(_rule_source(spark, data_dir)).select(*OUT)
 
 
+def _rule_source(spark: SparkSession, data_dir: str) -> A.SampleSource:
+    return source(spark, data_dir, metrics=A.metrics_of(A.RULES), reach_s=A.reach_s(A.RULES))
+
+
+def scrape_alerts(spark: SparkSession, data_dir: str, start: str = "2026-02-02T08:00:00Z",
+                  end: str = "2026-02-02T16:00:00Z", step_s: int = 30) -> DataFrame:
+    """Alert states straight from recorded scrapes: decoded walks and whether each device answered."""
+    ticks = TS.Ticks(start, end, step_s)
+    reach = A.reach_s(A.RULES)
+    samples = snmp.scrape_samples(spark, data_dir, A.metrics_of(A.RULES),
+                                  lambda rows: TS.within_reach(rows, ticks, reach, ts="scrape_ts"))
+    return A.evaluate_rules(A.SampleSource(TS.normalize_samples(samples), ticks)).select(*OUT)
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per fired alert: its times and peak, and what its device logged meanwhile."""
+    src = _rule_source(spark, data_dir)
+    alerts = A.annotate(A.rule_states(src))
+    hosts = read_table(spark, data_dir, "snmp_targets").select(F.col("target").alias("instance"), "hostname")
+    logs = parse_index_logs(between(scan_log_index(spark, data_dir), src.ticks.start, src.ticks.end))
+    return I.with_log_activity(I.incidents(alerts).join(hosts, "instance", "left").drop("instance"), logs, src.ticks)
+
 
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firing and resolved alerts with their receiver chosen by severity."""
@@ -134,11 +162,23 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.notifications(A.group(A.route(evaluate_alert_rules(spark, data_dir))))
 
 
+def notification_outbox_timing(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every notification with its exact time: first report, report on change, hourly repeat, resolution.
+
+    With ``path`` the outbox is also written there, separately for each receiver.
+    """
+    src = _rule_source(spark, data_dir)
+    outbox = A.notification_times(A.group(A.route(A.evaluate_rules(src))), src.ticks)
+    if path:
+        write_notifications(outbox, path)
+    return outbox
+
+
 def series_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: rows, distinct samples, repeats, stale markers, long gaps, counter resets."""
     apply_job_settings(spark)
     raw = read_table(spark, data_dir, "samples").select(
-        "ts", "metric", "kind", TS.canonical_labels(F.col("labels")).alias("labels"), "value")
+        "ts", "metric", "kind", TS.plain_labels(TS.canonical_labels(F.col("labels"))).alias("labels"), "value")
     totals = raw.groupBy("metric", "labels").agg(
         F.count(F.lit(1)).alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.max(F.col("kind") == "counter").alias("_counter"))

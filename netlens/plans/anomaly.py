@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netlens.operators import anomaly as A
 from netlens.operators import logs as L
+from netlens.operators.hourly_model import outliers
 from netlens.session import apply_job_settings
+from netlens.sinks.files import write_anomalies
+from netlens.sources.kept import keep
 from netlens.sources.logs import scan_log_index
 
 CONTEXT = ["event_time", "doc_timestamp", "message", "host", "peer_ip", "router_id", "event_type"]
@@ -70,6 +74,26 @@ def hourly_anomalies(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
     return detect_hourly_anomalies(scan_log_index(spark, data_dir), k, seed, q)
 
 
+def hourly_anomaly_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Each hour's logs beyond the 95th-percentile distance from their centre, one row per repeated event.
+
+    With ``path`` the report is also written there, as JSON per hour.
+    """
+    apply_job_settings(spark)
+    report = report_anomalies(scan_log_index(spark, data_dir))
+    if path:
+        report = keep(report, "anomaly-report")
+        hours = scan_log_index(spark, data_dir).select(F.date_trunc("hour", L.index_event_time(F.col("doc_timestamp"))).alias("hour_start")).distinct()
+        write_anomalies(report, path, hours)
+    return report
+
+
+def report_anomalies(logs: DataFrame) -> DataFrame:
+    """The anomaly report of all hours in ``logs``."""
+    features = log_features(logs).select("log_id", "hour_start", *A.FEATURES, *CONTEXT)
+    return A.dedupe_anomalies(outliers(features)).select(*A.ANOMALY_COLUMNS)
+
+
 # Centres used when scoring coordinates against a fixed model.
 DEFAULT_CENTRES = [(5.0, 2.0), (10.0, 4.0), (20.0, 6.0)]
 

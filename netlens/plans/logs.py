@@ -40,6 +40,11 @@ def _time_slice(logs: DataFrame, start, end) -> DataFrame:
             .where((t >= ts_literal(start)) & (t < ts_literal(end))))
 
 
+def between(logs: DataFrame, start: str, end: str) -> DataFrame:
+    """Indexed logs from ``start`` to ``end``, both ISO instants included."""
+    return _time_slice(logs, parse_utc(start), parse_utc(end) + timedelta(microseconds=1))
+
+
 def previous_hour_slice(logs: DataFrame, now: str = DEFAULT_NOW, zone: str = LOCAL_ZONE) -> DataFrame:
     """Indexed logs of the last complete ``zone`` hour ending by ``now``, labelled with
     the hour's local day and 'HH-HH' window."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -364,12 +365,18 @@ def decode_samples(labelled: DataFrame) -> DataFrame:
 SAMPLE = [*OUT_KEY, "metric", "labels", "kind", "value"]
 
 
-def labelled_samples(w: Walks, varbinds: DataFrame, replies: DataFrame, catalog: list[dict]) -> DataFrame:
+def labelled_samples(w: Walks, varbinds: DataFrame, replies: DataFrame, catalog: list[dict],
+                     metrics: list[str] | None = None) -> DataFrame:
     """Samples of ``varbinds`` under a catalogue, with the catalogue's own name of their metric.
 
     Lookups and type codes are read from ``replies``, all filtered varbinds.
+    ``metrics`` limits the result to those names.
     """
-    matched = N.with_catalog(N.match_metrics(varbinds, catalog), N.catalog_table(w.spark, catalog))
+    matched = N.match_metrics(varbinds, catalog)
+    if metrics is not None:
+        # A sample is named as its metric, or has a suffix.
+        matched = matched.where(F.col("metric").isin([c["name"] for c in catalog if any(m.startswith(c.get("shown_as") or c["name"]) for m in metrics)]))
+    matched = N.with_catalog(matched, N.catalog_table(w.spark, catalog))
     typed = N.with_sibling_code(matched, replies, [c["oid"] for c in catalog if c["type"] in N.TYPED])
     typed = typed.withColumn("effective_type", N.effective_type(F.col("metric_type"), F.col("sibling_code")))
     labelled = N.lookup_labels(N.index_labels(typed), replies, catalog)
@@ -377,7 +384,8 @@ def labelled_samples(w: Walks, varbinds: DataFrame, replies: DataFrame, catalog:
     out = target_labels(decode_samples(named), src.read_targets(w.spark, w.data_dir))
     labels = N.labels_text(F.filter("label_list", lambda l: F.coalesce(l["value"], F.lit("")) != ""))
     kind = F.when(F.col("metric_type") == "counter", "counter").otherwise("gauge")
-    return out.select("catalog_name", *OUT_KEY, "metric", labels.alias("labels"), kind.alias("kind"), "value")
+    out = out if metrics is None else out.where(F.col("metric").isin(metrics))
+    return out.select("catalog_name", *OUT_KEY, "metric", labels.alias("labels"), kind.alias("kind"), "value", "label_list")
 
 
 def decoded_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,6 +399,22 @@ def decoded_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_samples(w, filtered, filtered, w.catalog).select(*SAMPLE)
 
 
+def scrape_samples(spark: SparkSession, data_dir: str, metrics: list[str], within: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Samples (ts, metric, kind, labels array, value) of some metrics, and one of 'up' for each scrape.
+
+    ``within`` limits the scrapes by their time.
+    """
+    w = Walks(spark, data_dir)
+    w.varbinds = within(w.varbinds)
+    filtered = w.filtered()
+    decoded = labelled_samples(w, filtered, filtered, w.catalog, metrics)
+    scrapes = within(src.read_scrapes(spark, data_dir)).select("target", "module", "scrape_ts", "ok").distinct()
+    module = F.array(F.struct(F.lit("module").alias("name"), F.col("module").alias("value")))
+    up = target_labels(scrapes.withColumn("label_list", module), src.read_targets(spark, data_dir)) \
+        .select("scrape_ts", F.lit("up").alias("metric"), F.lit("gauge").alias("kind"), "label_list", F.col("ok").cast("int").cast("double").alias("value"))
+    return decoded.select(*up.columns).unionByName(up).withColumnsRenamed({"scrape_ts": "ts", "label_list": "labels"})
+
+
 def decode_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded samples without their kind, as a metric store takes them."""
     return decoded_samples(spark, data_dir).drop("kind")

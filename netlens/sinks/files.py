@@ -6,6 +6,8 @@ write in the same call.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,18 @@ def write_vectors(vectors: DataFrame, path: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(path))
 
 
-def write_anomalies(anomalies: DataFrame, path: str) -> None:
-    """Store anomaly reports as JSON lines, replacing only the hours present."""
-    (anomalies.withColumn("hour", F.date_format("hour_start", "yyyy-MM-dd-HH"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").json(path))
+def write_anomalies(anomalies: DataFrame, path: str, hours: DataFrame | None = None) -> None:
+    """Store anomaly reports as JSON lines, replacing only the hours present.
+
+    ``hours`` (hour_start) names all hours that the report covers; those
+    without anomalies become empty, whatever an earlier run found in them.
+    """
+    named = anomalies.withColumn("hour", F.date_format("hour_start", "yyyy-MM-dd-HH"))
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").json(path)
+    if hours is not None:
+        quiet = hours.select(F.date_format("hour_start", "yyyy-MM-dd-HH").alias("hour")).distinct().join(named.select("hour"), "hour", "left_anti")
+        for row in quiet.where("hour is not null").collect():
+            anomalies.limit(0).write.mode("overwrite").json(f"{path.rstrip('/')}/hour={row['hour']}")
 
 
 def snapshot_folder(now: str) -> str:
@@ -65,6 +75,36 @@ def write_raw_batches(written: DataFrame, path: str, mode: str = "append") -> No
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day", "hour").text(path))
 
 
+def land_batches(written: DataFrame, path: str) -> None:
+    """Land written NDJSON lines unchanged in the folders YYYY/MM/DD/HH of their UTC arrival.
+
+    Spark names the folders it writes ``key=value``. So the files are written to
+    a staging folder below ``path`` and then moved, each under a name of its own;
+    earlier files stay. Only hours with new lines get a file.
+    """
+    spark, run = written.sparkSession, uuid.uuid4().hex
+    stage = f"{path.rstrip('/')}/_staging-{run}"
+    written.select(F.col("line").alias("value"), F.replace("location", F.lit("/"), F.lit("-")).alias("hour")) \
+        .write.partitionBy("hour").text(stage)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(stage).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in files.listStatus(hadoop.Path(stage)):
+        if not folder.isDirectory():
+            continue
+        hour = hadoop.Path(f"{path.rstrip('/')}/{folder.getPath().getName().removeprefix('hour=').replace('-', '/')}")
+        files.mkdirs(hour)
+        for file in files.listStatus(folder.getPath()):
+            if not files.rename(file.getPath(), hadoop.Path(hour, f"{run}-{file.getPath().getName()}")):
+                raise OSError(f"could not move {file.getPath()} to {hour}")
+    # What is left is the staging folder of this call.
+    files.delete(hadoop.Path(stage), True)
+
+
+def write_notifications(outbox: DataFrame, path: str) -> None:
+    """Write the notification outbox separately for each receiver."""
+    outbox.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("receiver").json(path)
+
+
 def write_ecs_csv(rows: DataFrame, path: str) -> None:
     """Write flat ECS rows with a header, all fields quoted, newlines in message as spaces."""
     out = rows.withColumn("message", F.regexp_replace(F.col("message"), r"[\r\n]+", " "))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from netlens.operators import ingest as I
 from netlens.session import apply_job_settings
 from netlens.sinks.files import write_raw_batches
+from netlens.sources.kept import keep
 from netlens.streaming.common import EpochTables
 
 SCHEMAS = {
@@ -55,8 +56,9 @@ class IngestStream:
         """foreachBatch body: judge new request batches, note their keys, land what changed."""
         known = self.state.read("verdicts", epoch).select("batch_id")
         fresh = batch.select("batch_id", "arrival_ts", "body").dropDuplicates(["batch_id"]).join(known, "batch_id", "left_anti")
-        self.state.write("firsts", I.written_documents(I.batch_lines(fresh)), epoch)
-        self.state.write("verdicts", I.batch_verdicts(fresh), epoch)
+        lines = keep(I.batch_lines(fresh), "batch-lines")
+        self.state.write("firsts", I.written_documents(lines), epoch)
+        self.state.write("verdicts", I.batch_verdicts(fresh, lines), epoch)
         self._land(epoch)
 
     def _land(self, epoch: int) -> None:

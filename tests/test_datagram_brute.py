@@ -123,16 +123,15 @@ def test_cursor_audit_matches_python(spark):
     iso_t = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
     want = {}
     for r in sorted(rows, key=lambda x: x["seq"]):
-        st = want.setdefault(r["stream"], {"updates": 0, "invalid": 0, "back": 0, "max": None, "latest": None})
+        st = want.setdefault(r["stream"], {"updates": 0, "invalid": 0, "back": 0, "latest": None})
         st["updates"] += 1
         v = r["last_ingested_iso"]
         inst = _instant(v) if iso_t.match(v) else None
         if inst is None:
             st["invalid"] += 1
             continue
-        if st["max"] is not None and inst < st["max"]:
+        if st["latest"] is not None and inst < st["latest"]:
             st["back"] += 1
-        st["max"] = inst if st["max"] is None else max(st["max"], inst)
         st["latest"] = inst
     got = {r["stream"]: r for r in I.cursor_audit(read_cursor_updates(spark, d)).collect()}
     for s, st in want.items():

@@ -108,6 +108,13 @@ def test_cursor_audit(spark):
     assert last == {"s": "2026-02-02T09:30:00+06:00", "t": "2026-02-30T00:00:00"}
 
 
+def test_only_the_previous_valid_update_counts(spark):
+    hours = ["10", "08", "bad", "09"]
+    df = spark.createDataFrame([(i, "s", f"2026-02-02T{h}:00:00Z") for i, h in enumerate(hours)], "seq long, stream string, last_ingested_iso string")
+    # A block of one update, so that the previous one always lies in another block.
+    assert [I.cursor_audit(df, block).first()["backward_moves"] for block in (1 << 16, 1, 2)] == [1, 1, 1]
+
+
 def test_seen_keys_survive_runs(spark, scratch):
     import os
     from netlens.plans.ingest import ingest_into
