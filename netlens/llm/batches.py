@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Text bytes that one step of a batch function looks at together.
 SLICE_BYTES = 1 << 20
@@ -44,6 +45,20 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, rows)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, with as many leading underscores as keep them apart from the columns of `df`."""
+    prefix, taken = "_", {column.lower() for column in df.columns}
+    while any(prefix + name in taken for name in names):
+        prefix += "_"
+    return [prefix + name for name in names]
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About `size` of the rows at most, drawn by a hash of `key`; few enough to be sent to every executor."""
+    share = size / max(size, rows.count())
+    return rows if share == 1 else rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 class Scratch:
     """Tables written once and read several times, in the folder that all executors share.
 
