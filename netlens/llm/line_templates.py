@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlens.llm.batches import Scratch
+from netlens.llm.batches import Scratch, unused_names
 
 #: First words that lead to a leaf.
 LEADING_WORDS = 3
@@ -53,10 +53,11 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
 def varying_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """(line, first) for lines that are equal but for places that vary over many documents, with the first line of each template.
 
-    The lines of a leaf are grouped as a whole and by each of their bands, so
-    that templates of one leaf come apart. A large template can still hide a
-    smaller one in all its groups; so lines that found one are set aside, and
-    the rest is grouped again until no more lines join.
+    The lines of a leaf are grouped as a whole, then by each of their bands in
+    turn, so that templates of one leaf come apart; a line is in one group at a
+    time. A large template can still hide a smaller one in all its groups; so
+    lines that found one are set aside, and the rest is grouped again until no
+    grouping joins any more.
     """
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("line").alias("a"), F.max("line").alias("b"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = lines.join(leaves.where((F.col("n") >= VARYING) & (F.col("a") < F.col("b")) & (F.col("low") < F.col("high"))).select("leaf"), "leaf")
@@ -64,9 +65,9 @@ def varying_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     rest = scratch.keep(shared.groupBy("leaf", "line", "n_words", "fields").agg(F.count_distinct("doc_id").alias("n_docs"), F.min(F.struct("doc_id", "place", "exact")).alias("first")))
     cut = lambda band: F.floor(F.col("n_words") * band / BANDS).cast("int")
     bands = [F.xxhash64("leaf", F.lit(band), F.slice("fields", cut(band) + 1, cut(band + 1) - cut(band))) for band in range(BANDS)]
-    joined = None
-    while True:
-        grouped = rest.withColumn("group", F.explode(F.array_distinct(F.array("leaf", *bands))))
+    joined, groupings, in_vain, turn = None, [F.col("leaf"), *bands], 0, 0
+    while in_vain < len(groupings):
+        grouped, turn = rest.withColumn("group", groupings[turn % len(groupings)]), turn + 1
         large = grouped.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= VARYING).select("group")
         members = scratch.keep(grouped.join(large, "group"))
         words = members.select("group", F.posexplode("fields").alias("at", "word")).groupBy("group", "at", "word").agg(F.count("*").alias("n"))
@@ -81,16 +82,26 @@ def varying_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
         templates = templates.where((F.col("n") >= VARYING) & (F.col("n_docs") >= _least_documents())).select("template", "least")
         found = scratch.keep(masked.join(templates, "template").groupBy("line").agg(F.min("least").alias("first")))
         joined = found if joined is None else joined.union(found)
-        if found.isEmpty():
-            return joined
-        rest = scratch.keep(rest.join(found, "line", "left_anti"))
+        in_vain = in_vain + 1 if found.isEmpty() else 0
+        if not in_vain:
+            rest = scratch.keep(rest.join(found, "line", "left_anti"))
+    return joined
 
 
-def recurring_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """(line, first struct<doc_id, place, exact>) for the lines of recurring templates, with the line that is kept of each."""
-    equal = lines.groupBy("line", "n_words").agg(F.count_distinct("doc_id").alias("n_docs"), F.min(F.struct("doc_id", "place", "exact")).alias("first"))
-    equal = equal.where(F.col("n_docs") >= _least_documents()).select("line", "first")
-    return equal.union(varying_lines(lines, scratch)).groupBy("line").agg(F.min("first").alias("first"))
+def recurring_lines(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The lines of recurring templates as (line, first) and (exact, first), with the line that is kept of each.
+
+    Lines that differ in numbers may state different facts. They are one
+    template only if VARYING documents hold them; below that, equal lines among
+    them still recur.
+    """
+    first = F.min(F.struct("doc_id", "place", "exact")).alias("first")
+    equal = lines.groupBy("line", "n_words").agg(F.count_distinct("doc_id").alias("n_docs"), first, (F.min("exact") < F.max("exact")).alias("differs"))
+    equal = scratch.keep(equal.where(F.col("n_docs") >= _least_documents()))
+    few = F.col("differs") & (F.col("n_docs") < VARYING)
+    exact = lines.join(equal.where(few).select("line"), "line").groupBy("exact", "n_words").agg(F.count_distinct("doc_id").alias("n_docs"), first)
+    by_line = equal.where(~few).select("line", "first").union(varying_lines(lines, scratch)).groupBy("line").agg(F.min("first").alias("first"))
+    return by_line, exact.where(F.col("n_docs") >= _least_documents()).select("exact", "first")
 
 
 def drop_recurring_lines(docs: DataFrame, drop_copies: bool = False) -> DataFrame:
@@ -106,14 +117,16 @@ def drop_recurring_lines(docs: DataFrame, drop_copies: bool = False) -> DataFram
     """
     scratch = Scratch(docs.sparkSession, "line-templates")
     lines = scratch.keep(parsed_lines(docs.select("doc_id", F.col("text").cast("string").alias("text"))))
-    again = lines.select("doc_id", "place", "line", "exact").join(recurring_lines(lines, scratch), "line").where("doc_id <> first.doc_id or place <> first.place")
-    dropped = again.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("place").alias("_dropped"), F.bool_and(F.col("exact") == F.col("first.exact")).alias("_copied"))
-    joined = docs.join(dropped, docs["doc_id"] == dropped["_of"], "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("_dropped", place)), "\n")
-    joined = joined.withColumn("_rest", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest))
+    by_line, by_exact = recurring_lines(lines, scratch)
+    again = lines.select("doc_id", "place", "line", "exact")
+    again = again.join(by_line, "line").unionByName(again.join(by_exact, "exact")).where("doc_id <> first.doc_id or place <> first.place")
+    of, dropped, copied, rest = unused_names(docs, "of", "dropped", "copied", "rest")
+    found = again.groupBy(F.col("doc_id").alias(of)).agg(F.collect_set("place").alias(dropped), F.bool_and(F.col("exact") == F.col("first.exact")).alias(copied))
+    joined = docs.join(found, docs["doc_id"] == found[of], "left")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains(dropped, place)), "\n")
+    joined = joined.withColumn(rest, F.when(F.col(dropped).isNull(), F.col("text")).otherwise(left))
     if drop_copies:
-        emptied = F.col("_dropped").isNotNull() & ~F.col("_rest").rlike(r"[^\x20\x09-\x0D]")
-        joined = joined.where(~F.coalesce(emptied & F.col("_copied"), F.lit(False)))
-        whole = F.coalesce(emptied, F.lit(False))
-        joined = joined.withColumns({"_rest": F.when(whole, F.col("text")).otherwise(F.col("_rest")), "_dropped": F.when(~whole, F.col("_dropped"))})
-    return joined.withColumns({"text": F.col("_rest"), "n_dropped_lines": F.coalesce(F.size("_dropped"), F.lit(0))}).drop("_of", "_dropped", "_copied", "_rest")
+        emptied = F.coalesce(F.col(dropped).isNotNull() & ~F.col(rest).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+        joined = joined.where(~(emptied & F.coalesce(copied, F.lit(False))))
+        joined = joined.withColumns({rest: F.when(emptied, F.col("text")).otherwise(F.col(rest)), dropped: F.when(~emptied, F.col(dropped))})
+    return joined.withColumns({"text": F.col(rest), "n_dropped_lines": F.coalesce(F.size(dropped), F.lit(0))}).drop(of, dropped, copied, rest)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netlens.llm.batches import Scratch
+from netlens.llm.batches import Scratch, unused_names
 
 #: Weights of the sources in order of their names.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -135,6 +135,7 @@ def _fly(last: bool):
 
 def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of `docs`, each as often as `mix` takes it."""
-    chosen = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("fingerprint").alias("_print"), "copies").withColumnRenamed("copies", "_copies")
-    same = docs["doc_id"].eqNullSafe(chosen["_id"]) & docs["source"].eqNullSafe(chosen["_source"]) & (F.xxhash64(docs["text"]) == chosen["_print"])
-    return docs.join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns))
+    key, group, text, copies, copy = unused_names(docs, "id", "source", "print", "copies", "copy")
+    chosen = mix.where("copies > 0").select(F.col("doc_id").alias(key), F.col("source").alias(group), F.col("fingerprint").alias(text), F.col("copies").alias(copies))
+    same = docs["doc_id"].eqNullSafe(chosen[key]) & docs["source"].eqNullSafe(chosen[group]) & (F.xxhash64(docs["text"]) == chosen[text])
+    return docs.join(chosen, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*(docs[c] for c in docs.columns))
