@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,76 +21,135 @@ from pyspark.sql import DataFrame
 from netlens.llm.batches import map_batches
 from netlens.llm.labelled_pages import labelled_pages
 
-#: Elements that don't end a block, that have no content, and whose content is no text.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that don't end a block, that have no content, and whose content is no text of the page.
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em embed font i img input ins kbd label mark picture q rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = ("script", "style", "template", "noscript", "svg", "iframe", "object", "title")
+HIDDEN = frozenset("script style template noscript svg iframe object title button select textarea".split())
+#: Hidden elements that hold code, so that all up to the page's end is theirs if they have no end tag.
+CODE = frozenset(("script", "style"))
 #: A start tag of the first kind ends an open element of the second, up to the third.
 CLOSED_BY = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dd", ("dl",)), "dd": ("dt", ("dl",)), "td": ("td", ("tr", "table")), "th": ("th", ("tr", "table")), "tr": ("tr", ("table",)), "option": ("option", ("select",))}
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+#: Open elements at most; as in browsers, further ones count as their neighbours' siblings.
+DEEPEST = 512
 
-# A self-closed svg is empty; the other hidden elements ignore the slash.
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(" + "|".join(HIDDEN) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# A quote counts only after an equals sign. What has matched is never given back, so a tag is read once.
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+)>")
+_START = re.compile("</?[a-zA-Z]")
 _NAMED = re.compile(r"(class|id|role|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in HIDDEN}
 
 Block = tuple[tuple[str, ...], str, float]
 
 
+def tags(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """(start, end, name, is end tag, attributes) of what isn't text, in one forward scan.
+
+    Comments and hidden elements have no name. A hidden element without an end
+    tag hides nothing, unless it holds code. A tag or comment that never ends
+    takes the rest of the page.
+    """
+    endless: set[str] = set()
+    at = page.find("<")
+    while at >= 0:
+        end, name, closes, attributes = at + 1, "", False, ""
+        if page.startswith("<!--", at):
+            # "<!-->" is a whole comment.
+            short = next((s for s in (">", "->") if page.startswith(s, at + 4)), "")
+            found = page.find("-->", at + 4)
+            end = at + 4 + len(short) if short else len(page) if found < 0 else found + 3
+        elif _START.match(page, at):
+            found = _TAG.match(page, at)
+            if not found:
+                yield at, len(page), "", False, ""
+                return
+            end, name, closes, attributes = found.end(), found[2].lower(), bool(found[1]), found[3]
+            if name in HIDDEN and not closes and not (name == "svg" and attributes.endswith("/")):
+                hidden = None if name in endless else _END[name].search(page, end)
+                if hidden:
+                    end = hidden.end()
+                elif name in CODE:
+                    end = len(page)
+                else:
+                    endless.add(name)
+            if name in HIDDEN:
+                name = ""
+        elif page[at + 1 : at + 2] in ("!", "?", "/"):
+            end = page.find(">", at) + 1 or len(page)
+        else:
+            at = page.find("<", end)
+            continue
+        yield at, end, name, closes, attributes
+        at = page.find("<", end)
+
+
+class _Open:
+    """The open elements, innermost last."""
+
+    def __init__(self):
+        self.elements: list[tuple[str, str]] = []
+        self.count: Counter[str] = Counter()
+
+    def add(self, tag: str, attributes: str) -> None:
+        if len(self.elements) < DEEPEST:
+            names = " ".join(f"{'=' if kind.lower() == 'data-main' else ''}{a or b or c}" for kind, a, b, c in _NAMED.findall(attributes)) if attributes else ""
+            self.elements.append((tag, f"{tag} {names}" if names else tag))
+            self.count[tag] += 1
+
+    def close(self, tag: str, up_to: tuple[str, ...] = ()) -> None:
+        """Close the innermost `tag` and all inside it, if it isn't outside an element of `up_to`."""
+        if not self.count[tag]:
+            return
+        for i in range(len(self.elements) - 1, -1, -1):
+            if self.elements[i][0] == tag:
+                self.count.subtract(name for name, _ in self.elements[i:])
+                del self.elements[i:]
+                return
+            if self.elements[i][0] in up_to:
+                return
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """(ancestors, text, share of the text in links) of each block with text, in page order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    stack = _Open()
     parts: list[str] = []
-    linked = at = 0
-    path: tuple[str, ...] = ()
+    linked = at = depth = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((path, text, min(1.0, linked / len(text))))
+            blocks.append((tuple(element for _, element in stack.elements[:depth]), text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            parts.append(page[at : token.start()])
-            if any(tag == "a" for tag, _ in stack):
-                linked += token.start() - at
-        at = token.end()
-        tag = (token[3] or "").lower()
+    for start, end, tag, closes, attributes in tags(page):
+        if start > at:
+            parts.append(page[at:start])
+            if stack.count["a"]:
+                linked += start - at
+        at = end
         if not tag:
             continue
         if tag not in INLINE:
             flush()
-        if token[2]:
-            if any(tag == open_ for open_, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+        if closes:
+            stack.close(tag)
         # All that may stand in a head is hidden or empty, so the head needs no end tag.
-        elif tag != "head" and tag not in EMPTY and not token[4].endswith("/"):
+        elif tag != "head" and tag not in EMPTY and not attributes.endswith("/"):
             if tag in CLOSES_P:
-                _close(stack, "p", ("table", "td", "button"))
+                stack.close("p", ("table", "td", "button"))
             if tag in CLOSED_BY:
-                _close(stack, *CLOSED_BY[tag])
-            names = " ".join(f"{'=' if kind.lower() == 'data-main' else ''}{a or b or c}" for kind, a, b, c in _NAMED.findall(token[4])) if token[4] else ""
-            stack.append((tag, names))
+                stack.close(*CLOSED_BY[tag])
+            stack.add(tag, attributes)
         if tag not in INLINE:
-            path = tuple(f"{tag} {names}" if names else tag for tag, names in stack)
+            depth = len(stack.elements)
     parts.append(page[at:])
     flush()
     return blocks
 
 
-def _close(stack: list[tuple[str, str]], tag: str, up_to: tuple[str, ...]) -> None:
-    for i in range(len(stack) - 1, -1, -1):
-        if stack[i][0] == tag:
-            del stack[i:]
-            return
-        if stack[i][0] in up_to:
-            return
-
-
 def path_features(path: tuple[str, ...]) -> set[str]:
     """Tags of the ancestors, and the words of their classes, ids and roles without a plural s."""
     found = {f"parent {path[-1].split(' ')[0]}"} if path else {"parent"}

@@ -1,5 +1,7 @@
 """Main text of pages and near-duplicate vectors on small made-up rows."""
 
+import time
+
 import numpy as np
 
 from netlens.llm import main_text, vector_duplicates
@@ -27,6 +29,27 @@ def test_open_head_and_empty_svg():
     assert main_text.leaf_blocks(PAGE.replace("<h1>", "<svg><text>no</text></svg><h1>")) == blocks
 
 
+def texts(page):
+    return [text for _, text, _ in main_text.leaf_blocks(page)]
+
+
+def test_flawed_markup():
+    # Made-up fragments with common mistakes.
+    for flaw in ('<a href="x"">', "<a title=it's>", '<a title = "a>b" x=\'>\'>', "<a b==c>", "<!-->", "<!--->", "<!-- > -->", "<img src=x>", "<button>Share</button>", "<object>", "<noscript>", "<svg/>", "<?x?>", "</>", "</1>"):
+        assert texts(f"<p>par{flaw}agraph</p><p>Next.</p>") == ["paragraph", "Next."], flaw
+    assert texts("<p>1 < 2 <3 <é and a<b>c</b></p>") == ["1 < 2 <3 <é and ac"]
+    assert texts("<p>One</p><script>if (a < b) <p>no</p>") == ["One"]
+    assert texts("<p>One</p><p class='x") == ["One"] and texts("<p>One</p><!-- no") == ["One"]
+
+
+def test_large_broken_pages_take_no_long():
+    start = time.process_time()
+    for part in ("<a ", "<a b=", "<div>", "<b>", "<object>", '<a b="', "<p><b>x", "</", "<!--", "<svg ", "<aé"):
+        main_text.leaf_blocks(part * ((1 << 20) // len(part)))
+    assert time.process_time() - start < 20
+    assert len(main_text.leaf_blocks("<div>" * 5000 + "x")[0][0]) == main_text.DEEPEST
+
+
 def test_vectors_equal_brute_force(spark):
     own = np.random.default_rng(5)
     base = own.normal(size=(300, 16))
