@@ -340,33 +340,55 @@ def notifications(groups: DataFrame, group_wait_s: int = 10, group_interval_s: i
         (F.size("firing") > 0) | (F.size("resolved") > 0))
 
 
-def notification_times(groups: DataFrame, ticks: TS.Ticks, wait_s: int = 10, repeat_s: int = 3600,
-                       end_s: int = 300) -> DataFrame:
-    """Every report of an alert group (see ``group``) with the time it is sent.
-
-    Each tick is checked ``wait_s`` later. A group is reported when it starts to
-    fire, when another member fires or one resolves, and again whenever it has
-    fired for ``repeat_s`` since its last report. Members that fire at the last
-    tick get no more updates; they fire on and resolve ``end_s`` later.
-    """
+def last_members_end(groups: DataFrame, ticks: TS.Ticks, end_s: int = 300) -> DataFrame:
+    """The ticks after the last one for members firing at it: they get no more updates, fire on and resolve ``end_s`` later."""
     none = F.array().cast("array<string>")
-    last = ticks.ts(F.lit(ticks.count - 1))
     more = end_s // ticks.step_s
-    after = F.explode(F.sequence(F.lit(1), F.lit(more))).alias("n")
-    ends = groups.where((F.col("eval_ts") == last) & (F.col("n_firing") > 0)).select("eval_ts", "receiver", "alertname", "firing", after)
-    ends = ends.select((F.col("eval_ts") + F.make_dt_interval(secs=F.col("n") * ticks.step_s)).alias("eval_ts"), "receiver", "alertname",
+    ends = groups.where((F.col("eval_ts") == ticks.ts(F.lit(ticks.count - 1))) & (F.size("firing") > 0)).select(
+        "eval_ts", "receiver", "alertname", "firing", F.explode(F.sequence(F.lit(1), F.lit(more))).alias("n"))
+    return ends.select((F.col("eval_ts") + F.make_dt_interval(secs=F.col("n") * ticks.step_s)).alias("eval_ts"), "receiver", "alertname",
                        F.when(F.col("n") < more, F.col("firing")).otherwise(none).alias("firing"),
                        F.when(F.col("n") == more, F.col("firing")).otherwise(none).alias("resolved"))
+
+
+def group_reports(groups: DataFrame, step_s: int, carry: DataFrame | None = None, repeat_s: int = 3600) -> DataFrame:
+    """Alert groups (see ``group``) with the ``reason`` for which each is reported at a tick; null if it isn't.
+
+    A group is reported when it starts to fire, when another member fires or one
+    resolves, and again whenever it has fired for ``repeat_s`` since its last
+    report. ``changed_at`` is the second of its last report that wasn't a repeat.
+    ``carry`` (eval_ts, receiver, alertname, firing, changed_at) holds groups that
+    fire at the tick before the first one, so that reports go on across calls.
+    """
+    none = F.array().cast("array<string>")
+    members = ["eval_ts", "receiver", "alertname", "firing", "resolved"]
+    g = groups.select(*members, F.lit(None).cast("long").alias("_carried"))
+    if carry is not None:
+        g = g.unionByName(carry.select(*members[:4], none.alias("resolved"), F.col("changed_at").alias("_carried")))
     w = Window.partitionBy("receiver", "alertname").orderBy("eval_ts")
     tick = F.unix_seconds("eval_ts")
-    previous = F.when(F.lag(tick).over(w) == tick - ticks.step_s, F.lag("firing").over(w))
-    g = groups.select(*ends.columns).unionByName(ends).withColumn("_before", F.coalesce(previous, none))
+    previous = F.when(F.lag(tick).over(w) == tick - step_s, F.lag("firing").over(w))
+    g = g.withColumn("_before", F.coalesce(previous, none))
     fires = F.size("firing") > 0
-    reason = (F.when(fires & (F.size("_before") == 0), "new")
+    reason = (F.when(F.col("_carried").isNotNull(), None)
+              .when(fires & (F.size("_before") == 0), "new")
               .when((F.size(F.array_except("firing", "_before")) > 0) | (F.size("resolved") > 0), "changed"))
+    g = g.withColumn("reason", reason)
+    changed = F.coalesce("_carried", F.when(F.col("reason").isNotNull(), tick))
+    g = g.withColumn("changed_at", F.last(changed, ignorenulls=True).over(w)).where("_carried is null")
     # Between two changes a group fires at every tick, so repeats are whole periods after the first.
-    period = -(-repeat_s // ticks.step_s) * ticks.step_s
-    g = g.withColumn("reason", reason).withColumn("_since", tick - F.last(F.when(F.col("reason").isNotNull(), tick), ignorenulls=True).over(w))
-    due = F.coalesce("reason", F.when(fires & (F.col("_since") % period == 0), "repeat"))
-    return g.withColumn("reason", due).where("reason is not null").select(
+    period = -(-repeat_s // step_s) * step_s
+    repeats = fires & ((tick - F.col("changed_at")) % period == 0)
+    return g.select(*members, F.coalesce("reason", F.when(repeats, "repeat")).alias("reason"), "changed_at")
+
+
+def sent_reports(reports: DataFrame, wait_s: int = 10) -> DataFrame:
+    """The notifications of ``group_reports``: each tick is checked ``wait_s`` later."""
+    return reports.where("reason is not null").select(
         (F.col("eval_ts") + F.make_dt_interval(secs=F.lit(wait_s))).alias("sent_at"), "receiver", "alertname", "reason", "firing", "resolved")
+
+
+def notification_times(groups: DataFrame, ticks: TS.Ticks) -> DataFrame:
+    """Every report of an alert group (see ``group``) with the time it is sent."""
+    ends = last_members_end(groups, ticks)
+    return sent_reports(group_reports(groups.select(*ends.columns).unionByName(ends), ticks.step_s))

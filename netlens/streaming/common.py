@@ -56,6 +56,10 @@ class EpochTables:
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df if before is None else df.where(F.col("epoch") < before)
 
-    def write(self, name: str, df: DataFrame, epoch: int) -> None:
+    def write(self, name: str, df: DataFrame, epoch: int, by: str | None = None) -> None:
+        """Write the rows of one micro-batch; with ``by``, in one folder for each value of that column."""
         cols = [f.name for f in self.schemas[name].fields]
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/epoch={epoch}")
+        writer = df.select(*cols).write.mode("overwrite")
+        if by:
+            writer = writer.partitionBy(by)
+        writer.parquet(f"{self.path(name)}/epoch={epoch}")

@@ -16,8 +16,10 @@ from netlens.sources.logs import DATAGRAM_SCHEMA
 from netlens.streaming import normalize
 from netlens.streaming.alerts import AlertStream
 from netlens.streaming.anomalies import HourlyAnomalyStream
+from netlens.streaming.anomaly_report import HourlyReportStream
 from netlens.streaming.common import stream_root, stream_table
 from netlens.streaming.ingest import IngestStream
+from netlens.streaming.notifications import NotificationStream
 
 RECEIPT_COLUMNS = ["batch_id", "ok", "error", "error_line", "received", "written", "skipped", "location"]
 
@@ -65,3 +67,29 @@ def stream_alerts(spark: SparkSession, data_dir: str, root: str | None = None, l
     _run_foreach(stream_table(spark, data_dir, "samples", None, max_files_per_trigger),
                  job.process, f"{root}/checkpoint")
     return job.alerts().select(*ALERT_COLUMNS)
+
+
+def stream_hourly_anomalies_report(spark: SparkSession, data_dir: str, root: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The hourly anomaly report kept current on the log stream; the latest hour is still open."""
+    root = root or stream_root(spark, "anomaly-report")
+    job = HourlyReportStream(spark, root)
+    _run_foreach(stream_table(spark, data_dir, "log_index", None, max_files_per_trigger),
+                 job.process, f"{root}/checkpoint")
+    return job.report().select(*ANOMALY_COLUMNS)
+
+
+def stream_notifications(spark: SparkSession, data_dir: str, root: str | None = None, lateness_s: int = 600,
+                         max_files_per_trigger: int | None = None, end: bool = True) -> DataFrame:
+    """The notification outbox kept current on the sample stream.
+
+    With ``end`` the stream is over after the samples at hand; otherwise a later
+    run with the same ``root`` goes on.
+    """
+    root = root or stream_root(spark, "notifications")
+    job = NotificationStream(spark, root, lateness_s=lateness_s)
+    _run_foreach(stream_table(spark, data_dir, "samples", None, max_files_per_trigger),
+                 job.process, f"{root}/checkpoint")
+    if end:
+        job.end()
+    return job.outbox()
