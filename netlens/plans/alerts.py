@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netlens.operators import alerts as A
+from netlens.operators import backtest
 from netlens.operators import incidents as I
+from netlens.operators import rollups
 from netlens.operators import timeseries as TS
 from netlens.operators.logs import parse_index_logs
 from netlens.plans import snmp
 from netlens.plans.logs import between
 from netlens.session import apply_job_settings
-from netlens.sinks.files import write_notifications
+from netlens.sinks.files import write_notifications, write_rollups
 from netlens.sources.logs import scan_log_index
 from netlens.sources.tables import read_table
 
@@ -174,6 +176,25 @@ def notification_outbox_timing(spark: SparkSession, data_dir: str, path: str | N
     return outbox
 
 
+def alert_threshold_backtest(spark: SparkSession, data_dir: str, factors=(0.5, 0.75, 1.0, 1.5, 2.0),
+                             holds_s=(0, 120, 300, 600)) -> DataFrame:
+    """How often the threshold rules would have fired under other thresholds and hold times."""
+    return backtest.threshold_backtest(_rule_source(spark, data_dir), factors, holds_s)
+
+
+def metric_rollups(spark: SparkSession, data_dir: str, bucket_s: int = 300, path: str | None = None) -> DataFrame:
+    """Every series condensed to five-minute values, for a longer history than raw samples have.
+
+    With ``path`` the rollups are also written to the history table there; days
+    that they cover are replaced, others stay.
+    """
+    apply_job_settings(spark)
+    condensed = rollups.rollups(read_table(spark, data_dir, "samples"), bucket_s)
+    if path:
+        write_rollups(condensed, path)
+    return condensed
+
+
 def series_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: rows, distinct samples, repeats, stale markers, long gaps, counter resets."""
     apply_job_settings(spark)
@@ -254,3 +275,19 @@ shape AS (SELECT metric, labels,
 SELECT tot.metric, tot.labels, "rows", samples, "rows" - samples AS duplicates, stale, first_ts, last_ts,
        coalesce(gaps, 0) AS gaps, CASE WHEN is_counter THEN coalesce(resets, 0) ELSE 0 END AS resets
 FROM tot JOIN per USING (metric, labels) LEFT JOIN shape USING (metric, labels)"""
+
+
+METRIC_ROLLUPS_SQL = """
+WITH s AS (
+  SELECT metric, kind, ts, value,
+    replace(array_to_string(list_sort(list_transform(
+      list_filter(labels, lambda l: coalesce(l.value, '') <> ''),
+      lambda l: l.name || chr(0) || l.value)), ','), chr(0), '=') AS labels
+  FROM samples WHERE value IS NOT NULL AND NOT isnan(value)),
+d AS (SELECT metric, labels, kind, ts, max(value) AS value FROM s GROUP BY ALL),
+g AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels, kind ORDER BY ts) AS previous FROM d)
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS bucket_start, metric, labels, kind, count(*) AS samples,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value, arg_max(value, ts) AS last_value,
+       CASE WHEN kind = 'counter' THEN sum(CASE WHEN previous IS NULL THEN 0 WHEN value < previous THEN value
+                                                ELSE value - previous END) END AS increase
+FROM g GROUP BY bucket_start, metric, labels, kind"""

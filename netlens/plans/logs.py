@@ -11,6 +11,8 @@ from netlens.functions import json as J
 from netlens.functions import logtext as T
 from netlens.functions.timefmt import ISO_T_OR_SPACE, last_complete_local_hour, parse_utc, ts_literal
 from netlens.operators import logs as L
+from netlens.operators.outages import outages
+from netlens.operators.patterns import first_seen_patterns
 from netlens.session import apply_job_settings
 from netlens.sources.logs import scan_log_index, read_log_datagrams
 
@@ -237,3 +239,17 @@ def ecs_flat_rows(spark: SparkSession, data_dir: str, default_host_ip: str = "un
     apply_job_settings(spark)
     d = read_log_datagrams(spark, data_dir)
     return L.ecs_flatten(d.select("log_id", "message"), default_host_ip, keep=["log_id"])
+
+
+def correlated_outages(spark: SparkSession, data_dir: str, within_s: int = 120) -> DataFrame:
+    """Network outages: fault logs that share a router or peer within two minutes, and where each began."""
+    apply_job_settings(spark)
+    parsed = L.parse_index_logs(scan_log_index(spark, data_dir))
+    return outages(parsed.where("event_type is not null or has_keyword_error"), within_s)
+
+
+def novel_log_patterns(spark: SparkSession, data_dir: str, since: str = "2026-02-03T00:00:00Z") -> DataFrame:
+    """Kinds of log messages that a router sent for the first time since an instant."""
+    apply_job_settings(spark)
+    found = first_seen_patterns(L.parse_index_logs(scan_log_index(spark, data_dir)))
+    return found.where(F.col("first_seen") >= ts_literal(parse_utc(since)))

@@ -120,3 +120,9 @@ def write_message_text(records: DataFrame, path: str, column: str = "msg") -> No
 def write_alerts(alerts: DataFrame, path: str) -> None:
     """Write the alert-state table partitioned by alertname."""
     alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("alertname").parquet(path)
+
+
+def write_rollups(rollups: DataFrame, path: str) -> None:
+    """Write rollups to a history table with a folder for each day, replacing only the days present."""
+    (rollups.withColumn("day", F.to_date("bucket_start")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))

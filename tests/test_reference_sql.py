@@ -18,6 +18,7 @@ CASES = [
     (snmp.override_metrics, snmp.OVERRIDE_METRICS_SQL),
     (ingest.stream_cursors, ingest.STREAM_CURSORS_SQL),
     (alerts.series_quality_report, alerts.SERIES_QUALITY_REPORT_SQL),
+    (alerts.metric_rollups, alerts.METRIC_ROLLUPS_SQL),
 ]
 
 

@@ -26,21 +26,21 @@ def test_report_stream_equals_the_batch_report(spark, sf001, scratch):
 
 
 def test_late_logs_can_empty_a_report(spark, scratch):
-    """Made-up logs: one odd address among many; late logs then make it common."""
+    """Made-up logs: one peer between two groups stands out, until late logs make it common."""
     job = HourlyReportStream(spark, os.path.join(scratch, "run"))
     schema = "log_id long, doc_timestamp string, doc_version string, host string, message string, level string, value string, tags array<string>"
 
     def logs(first, count, hour, peer):
-        text = '{"msg": "peer %s is down", "router_id": "%s"}' % (peer, peer)
+        text = '{"msg": "BGP neighbor 10.0.0.%d went down", "hostname": "r1"}' % peer
         return [(first + i, f"2026-02-02T{hour:02d}:10:00Z", "1", "h", text, "info", None, None) for i in range(count)]
 
-    job.process(spark.createDataFrame(logs(0, 40, 9, "10.0.0.1") + logs(100, 1, 9, "10.0.0.2"), schema), 0)
+    early = logs(0, 40, 9, 100) + logs(100, 40, 9, 150) + logs(200, 40, 9, 200) + logs(300, 1, 9, 160)
+    job.process(spark.createDataFrame(early, schema), 0)
     assert job.report().count() == 0  # the hour is open
-    job.process(spark.createDataFrame(logs(200, 1, 11, "10.0.0.1"), schema), 1)
-    first = anomaly.report_anomalies(spark.createDataFrame(logs(0, 40, 9, "10.0.0.1") + logs(100, 1, 9, "10.0.0.2"), schema))
-    assert _rows(job.report(), ["log_id"]) == _rows(first, ["log_id"])
+    job.process(spark.createDataFrame(logs(400, 1, 11, 100), schema), 1)
+    assert [r["log_id"] for r in job.report().collect()] == [300]
     for _ in range(2):  # the same micro-batch again, as after a crash
-        job.process(spark.createDataFrame(logs(300, 40, 9, "10.0.0.2"), schema), 2)
+        job.process(spark.createDataFrame(logs(500, 40, 9, 160), schema), 2)
         assert job.report().count() == 0
 
 
