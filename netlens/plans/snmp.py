@@ -12,6 +12,8 @@ from netlens.functions import snmp as S
 from netlens.functions import snmp_sql as Q
 from netlens.operators import snmp as N
 from netlens.operators import timeseries as TS
+from netlens.operators.capacity import forecast
+from netlens.operators.periods import value_periods
 from netlens.session import apply_job_settings
 from netlens.sources import snmp as src
 from netlens.sources.kept import keep
@@ -249,9 +251,14 @@ def label_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interface_traffic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-interface in/out byte rates between consecutive scrapes (resets restart)."""
-    w = Walks(spark, data_dir)
-    n = w.numeric().where(F.col("metric").isin("ifHCInOctets", "ifHCOutOctets"))
-    n = n.withColumn("if_index", F.get(F.col("index_arcs"), 0))
+    return _traffic_rates(_interface_values(Walks(spark, data_dir), ["ifHCInOctets", "ifHCOutOctets"]))
+
+
+def _interface_values(w: Walks, metrics: list[str]) -> DataFrame:
+    return w.numeric().where(F.col("metric").isin(metrics)).withColumn("if_index", F.get(F.col("index_arcs"), 0))
+
+
+def _traffic_rates(n: DataFrame) -> DataFrame:
     win = Window.partitionBy("target", "if_index", "metric").orderBy("scrape_ts")
     prev_v = F.lag("value").over(win)
     prev_t = F.lag("scrape_ts").over(win)
@@ -263,6 +270,16 @@ def interface_traffic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max(F.when(F.col("metric") == "ifHCOutOctets", F.col("rate"))).alias("out_bytes_per_s")))
 
 
+def interface_capacity_forecast(spark: SparkSession, data_dir: str, full_at: float = 0.9) -> DataFrame:
+    """Per interface: usual and peak load, share of the line speed, trend, and days until ``full_at`` of the speed."""
+    octets = ["ifHCInOctets", "ifHCOutOctets"]
+    values = keep(_interface_values(Walks(spark, data_dir), [*octets, "ifSpeed"])
+                  .select("target", "if_index", "scrape_ts", "metric", "value"), "interface-values")
+    speeds = values.where("metric = 'ifSpeed' and value > 0").groupBy("target", "if_index").agg(
+        F.max_by("value", F.struct("scrape_ts", "value")).alias("speed_bits_per_s"))
+    return forecast(_traffic_rates(values.where(F.col("metric").isin(octets))), speeds, full_at)
+
+
 def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scrape: answered or not, varbinds returned, timings and the target's job."""
     apply_job_settings(spark)
@@ -278,6 +295,20 @@ def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
                     "walk_seconds", "total_seconds", "packets", "retries"))
 
 
+def device_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, versions, addresses and states of every device, as periods with a start and an end."""
+    w = Walks(spark, data_dir)
+    selected = keep(w.selected(), "selected-varbinds")
+    kind = F.col("metric_type")
+    text = kind.isin("DisplayString", "OctetString", "PhysAddress48") & (F.coalesce(F.size("regex_extracts"), F.lit(0)) <= 0)
+    text = text | kind.isin(N.TYPED)
+    named = (F.coalesce(F.size("enum_values"), F.lit(0)) > 0) & (kind != "Bits")
+    watched = w.typed(w.matched(selected=selected).withColumn("is_text", text).where(F.col("is_text") | named), selected)
+    value = F.when(F.col("is_text"), N.string_label_value(F.col("effective_type"))).otherwise(_enum_text())
+    scrapes = selected.select("target", "module", "scrape_ts").distinct()
+    return value_periods(watched.select(*OUT_KEY, "metric", F.coalesce(value, F.lit("")).alias("value")), scrapes)
+
+
 # Metric overrides applied by default: drop, rename, retype and rescale.
 DEFAULT_OVERRIDES = [
     {"name": "ifPhysAddress", "drop": True},
