@@ -3,6 +3,7 @@
 import pytest
 
 from netlens.plans import alerts, anomaly, ingest, logs, snmp
+from netlens.streaming import jobs as streams
 
 JOBS = [
     logs.hourly_parsed_logs, logs.preview_logs, logs.log_null_profile, logs.event_type_hourly_counts,
@@ -19,6 +20,8 @@ JOBS = [
     alerts.instant_vector, alerts.range_changes, alerts.instant_rate, alerts.hold_for,
     alerts.evaluate_alert_rules, alerts.route_alerts, alerts.group_alerts, alerts.alert_notifications,
     alerts.series_quality_report, alerts.device_availability, alerts.scrape_duration_quantiles,
+    alerts.metric_rollups, alerts.alert_threshold_backtest, logs.correlated_outages, logs.novel_log_patterns,
+    snmp.interface_capacity_forecast, snmp.device_change_history,
 ]
 
 
@@ -36,3 +39,15 @@ def test_keys_unique_on_odd_tables(spark, odd):
     assert landed.count() == landed.select("_index", "_id").distinct().count()
     parsed = logs.normalize_syslog(spark, odd)
     assert parsed.count() == spark.read.parquet(f"{odd}/log_datagrams.parquet").count()
+
+
+def test_empty_tables(spark, odd, scratch):
+    for name in ("log_index", "samples", "varbinds"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for name in ("snmp_modules", "metric_catalog"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    for job in (alerts.metric_rollups, logs.correlated_outages, logs.novel_log_patterns, snmp.interface_capacity_forecast,
+                snmp.device_change_history, streams.stream_hourly_anomalies_report, streams.stream_notifications):
+        assert job(spark, scratch).count() == 0, job.__name__
+    replayed = alerts.alert_threshold_backtest(spark, scratch).collect()
+    assert len(replayed) == 140 and not any(r["firing_ticks"] for r in replayed)
