@@ -53,10 +53,9 @@ def unused_names(df: DataFrame, *names: str) -> list[str]:
     return [prefix + name for name in names]
 
 
-def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """About `size` of the rows at most, drawn by a hash of `key`; few enough to be sent to every executor."""
-    share = size / max(size, rows.count())
-    return rows if share == 1 else rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+def join_by_id(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `texts` whose doc_id is in `ids`, with its other columns; both sides are shuffled, so either may be large."""
+    return texts.join(ids.hint("shuffle_hash"), "doc_id")
 
 
 class Scratch:

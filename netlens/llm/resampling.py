@@ -15,15 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netlens.llm.batches import Scratch, bounded_sample, map_batches, slices
+from netlens.llm.batches import Scratch, join_by_id, map_batches, slices
 from netlens.llm.ngrams import hashed_counts
 
 #: Entries of the models.
 ENTRIES = 1 << 14
 #: N-grams whose evidence a text's weight holds: its mean log ratio counts so often, so that long texts don't drown the noise.
 EVIDENCE = 50
-#: Target texts that the target's model counts at most; its few entries need no more.
-TARGET_ROWS = 50_000
 
 
 def entry_counts(texts: DataFrame) -> np.ndarray:
@@ -47,16 +45,14 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float) -> DataFrame:
     """(doc_id, log_weight, sample_key, kept) per row of `docs` (doc_id, text); about `share` of the rows is kept.
 
     `target_ids` (doc_id) names the target texts; the model of the target counts
-    TARGET_ROWS of them, drawn by hash, or all if there are fewer. Exactly round(share * rows)
-    rows with the largest keys are kept; rows that repeat a doc_id and its text
+    all of them. Exactly round(share * rows) rows with the largest keys are kept; rows that repeat a doc_id and its text
     have one key and share their fate. Texts without words have the weight 0 of
     an average text minus the evidence, so they go last. Null doc_ids are
     allowed. Equal input gives the same sample.
     """
     scratch, texts = Scratch(docs.sparkSession, "resampling"), docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    ids = bounded_sample(target_ids.where("doc_id is not null").select("doc_id").distinct(), "doc_id", TARGET_ROWS)
-    # The sample has a bounded size, so the texts stay where they are.
-    target = entry_counts(texts.join(F.broadcast(ids), "doc_id")) + 1
+    ids = target_ids.where("doc_id is not null").select("doc_id").distinct()
+    target = entry_counts(join_by_id(texts, ids)) + 1
     raw = entry_counts(texts) + 1
     ratios = docs.sparkSession.sparkContext.broadcast(np.log(target / target.sum()) - np.log(raw / raw.sum()))
 

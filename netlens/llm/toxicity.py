@@ -16,10 +16,13 @@ from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlens.llm.batches import Scratch, bounded_sample, map_batches
+from netlens.llm.batches import Scratch, join_by_id, map_batches
 
 #: Letters of an n-gram.
 ORDER = 5
@@ -27,13 +30,15 @@ ORDER = 5
 DISCOUNT = 0.75
 #: Entries of the table that scoring uses; n-grams share an entry by their CRC.
 ENTRIES = 1 << 22
-#: Labelled texts that are learnt from at most, and those of them that the calibration uses.
-LABELLED_ROWS, CALIBRATION_ROWS = 100_000, 20_000
 #: Scores from which on a text counts as toxic.
 TOXIC_SCORE = 0.7
 #: Words whose ratios a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
+#: Suffixes of what is learnt from all texts and from each half of them, and the counts of the halves.
+HALVES = ("", "_0", "_1")
+COUNTS = ("toxic_0", "toxic_1", "ordinary_0", "ordinary_1")
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -43,26 +48,29 @@ def words(text: str) -> list[str]:
 
 
 def word_counts(labelled: DataFrame) -> DataFrame:
-    """(word, toxic, ordinary): labelled texts (text, toxic) of each kind that hold the word."""
+    """(word, toxic_0, toxic_1, ordinary_0, ordinary_1): labelled texts (text, toxic, half) of each kind and half that hold the word."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts: dict[str, list[int]] = {}
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        for text, toxic, half in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             for word in set(words(text or "")):
-                counts.setdefault(word, [0, 0])[toxic != 1] += 1
-        return pa.record_batch([pa.array(counts, pa.string()), *(pa.array([c[i] for c in counts.values()], pa.int64()) for i in (0, 1))], ["word", "toxic", "ordinary"])
+                counts.setdefault(word, [0] * 4)[2 * (toxic != 1) + half] += 1
+        return pa.record_batch([pa.array(counts, pa.string()), *(pa.array([c[i] for c in counts.values()], pa.int64()) for i in range(4))], ["word", *COUNTS])
 
-    return map_batches(labelled.select("text", "toxic"), count, "word string, toxic bigint, ordinary bigint").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    found = map_batches(labelled.select("text", "toxic", "half"), count, ", ".join(["word string", *(f"{c} bigint" for c in COUNTS)]))
+    return found.groupBy("word").agg(*(F.sum(c).alias(c) for c in COUNTS))
 
 
 def log_ratios(counts: DataFrame, scratch: Scratch) -> DataFrame:
-    """(entry, ratio): log P(letter | context, toxic) - log P(letter | context, ordinary), by the CRC of the n-gram.
+    """(entry, ratio, ratio_0, ratio_1): log P(letter | context, toxic) - log P(letter | context, ordinary), by the CRC of the n-gram.
 
-    The entry of a context alone holds the ratio of a letter that neither kind has after it.
+    The first ratio is learnt from all texts, the others from one half each. The
+    entry of a context alone holds the ratio of a letter that neither kind has after it.
     """
     padded = F.concat(F.lit("^" * (ORDER - 1)), "word", F.lit("$"))
-    grams = counts.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substr(padded, i, F.lit(ORDER)))).alias("gram"), "toxic", "ordinary")
-    grams = scratch.keep(grams.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    grams = counts.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substr(padded, i, F.lit(ORDER)))).alias("gram"), *COUNTS)
+    grams = scratch.keep(grams.groupBy("gram").agg(*(F.sum(c).alias(c) for c in COUNTS)))
+    grams = grams.withColumns({kind: F.col(f"{kind}_0") + F.col(f"{kind}_1") for kind in ("toxic", "ordinary")})
     context = F.expr("substr(gram, 1, length(gram) - 1)")
 
     # Shared model: an n-gram counts as often as different letters precede it.
@@ -80,15 +88,15 @@ def log_ratios(counts: DataFrame, scratch: Scratch) -> DataFrame:
         shared = joined.select("gram", ((F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("lower")) / F.col("all")).alias("lower"))
 
     own = grams.withColumn("context", context).withColumn("suffix", F.expr("substr(gram, 2)"))
-    of = own.groupBy("context").agg(*(f(kind) for kind in ("toxic", "ordinary") for f in (lambda k: F.sum(k).alias(f"{k}_all"), lambda k: F.sum((F.col(k) > 0).cast("int")).alias(f"{k}_kinds"))))
+    of = own.groupBy("context").agg(*(f(kind) for kind in ("toxic", "ordinary", *COUNTS) for f in (lambda k: F.sum(k).alias(f"{k}_all"), lambda k: F.sum((F.col(k) > 0).cast("int")).alias(f"{k}_kinds"))))
     given = lambda kind: F.when(F.col(f"{kind}_all") > 0, DISCOUNT * F.col(f"{kind}_kinds") / F.col(f"{kind}_all")).otherwise(1.0)
     chance = lambda kind: F.when(F.col(f"{kind}_all") > 0, F.greatest(F.col(kind) - DISCOUNT, F.lit(0)) / F.col(f"{kind}_all")).otherwise(0.0) + given(kind) * F.col("lower")
     seen = own.join(of, "context").join(shared.withColumnRenamed("gram", "suffix"), "suffix")
     entry = lambda gram: F.crc32(F.encode(gram, "utf-8")) % ENTRIES
-    ratios = seen.select(entry(F.col("gram")).alias("entry"), F.log(chance("toxic") / chance("ordinary")).alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("weight"))
-    unseen = of.select(entry(F.col("context")).alias("entry"), F.log(given("toxic") / given("ordinary")).alias("ratio"), (F.col("toxic_all") + F.col("ordinary_all")).alias("weight"))
+    ratios = seen.select(entry(F.col("gram")).alias("entry"), *(F.log(chance(f"toxic{half}") / chance(f"ordinary{half}")).alias(f"ratio{half}") for half in HALVES), (F.col("toxic") + F.col("ordinary")).alias("weight"))
+    unseen = of.select(entry(F.col("context")).alias("entry"), *(F.log(given(f"toxic{half}") / given(f"ordinary{half}")).alias(f"ratio{half}") for half in HALVES), (F.col("toxic_all") + F.col("ordinary_all")).alias("weight"))
     # Where n-grams share an entry, the most frequent one has it.
-    return ratios.union(unseen).groupBy("entry").agg(F.max(F.struct("weight", "ratio")).alias("x")).select("entry", F.col("x.ratio").cast("float").alias("ratio"))
+    return ratios.union(unseen).groupBy("entry").agg(F.max(F.struct("weight", *(f"ratio{half}" for half in HALVES))).alias("x")).select("entry", *(F.col(f"x.ratio{half}").cast("float").alias(f"ratio{half}") for half in HALVES))
 
 
 class WordScorer:
@@ -131,29 +139,29 @@ class ToxicityModel:
     def __init__(self, docs: DataFrame, labels: DataFrame, allowed: Column | None = None):
         """`docs` (doc_id, text) and `labels` (doc_id, toxic); only rows with `allowed`, an expression on doc_id, are learnt from.
 
-        LABELLED_ROWS of them are drawn by hash, or all if there are fewer. About
-        CALIBRATION_ROWS of these, half at most, fit the calibration, and all others
-        give the counts. Rows without text or label are not used.
+        All of them give the counts, and all fit the calibration: for that, each
+        half of the texts is measured by the counts of the other half, as unseen
+        texts will be. Rows without text or label are not used.
         """
         allowed = F.lit(True) if allowed is None else allowed
         labels = labels.where("toxic in (0, 1)").where(allowed).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         scratch = Scratch(docs.sparkSession, "toxicity")
-        # The sample has a bounded size, so the texts stay where they are.
-        labelled = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").join(F.broadcast(bounded_sample(labels, "doc_id", LABELLED_ROWS)), "doc_id")
-        labelled = scratch.keep(labelled)
-        held_out = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(0.5, CALIBRATION_ROWS / max(1, labelled.count()))
-        counts = scratch.keep(word_counts(labelled.where(~held_out)))
-        found = log_ratios(counts, scratch).toPandas()
-        table = np.full(ENTRIES, np.nan, np.float32)
-        table[found["entry"].to_numpy(np.int64)] = found["ratio"].to_numpy(np.float32)
-        self.table = docs.sparkSession.sparkContext.broadcast(table.tobytes())
-        features = self.features(labelled.where(held_out), "toxic").toPandas()
-        self.centre, self.scale, self.weights = _calibrate(np.array(features["features"].tolist(), float).reshape(-1, 6), features["toxic"].to_numpy(float))
+        texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").where(allowed)
+        labelled = scratch.keep(join_by_id(texts, labels).withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")))
+        found = log_ratios(scratch.keep(word_counts(labelled)), scratch).toPandas()
+        tables = []
+        for half in HALVES:
+            table = np.full(ENTRIES, np.nan, np.float32)
+            table[found["entry"].to_numpy(np.int64)] = found[f"ratio{half}"].to_numpy(np.float32)
+            tables.append(docs.sparkSession.sparkContext.broadcast(table.tobytes()))
+        self.table, first, second = tables
+        unseen = self.features(labelled.where("half = 0"), "toxic", second).union(self.features(labelled.where("half = 1"), "toxic", first))
+        self.weights = _calibrate(scratch.keep(unseen))
         scratch.drop(*scratch._alive)
 
-    def features(self, docs: DataFrame, name: str) -> DataFrame:
-        """(`name`, features array<double>) of each text."""
-        table = self.table
+    def features(self, docs: DataFrame, name: str, table: Broadcast | None = None) -> DataFrame:
+        """(`name`, features array<double>) of each text, by the model's table or another one."""
+        table = table or self.table
 
         def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
             scorer = _scorer(table.value)
@@ -163,31 +171,31 @@ class ToxicityModel:
 
     def score(self, features: Column) -> Column:
         """The calibrated score of the features of a text."""
-        terms = [F.lit(float(w / s)) * (features[i] - F.lit(float(c))) for i, (w, s, c) in enumerate(zip(self.weights[1:], self.scale, self.centre, strict=True))]
+        terms = [F.lit(float(w)) * features[i] for i, w in enumerate(self.weights[1:])]
         return 1 / (1 + F.exp(-(F.lit(float(self.weights[0])) + sum(terms, F.lit(0.0)))))
 
     def ordinary(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` whose text is not toxic, with all their columns; null and empty texts stay."""
-        table, model = self.table, (self.centre, self.scale, self.weights)
+        table, weights = self.table, self.weights
         place = docs.columns.index("text")
 
         def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
-            scorer, (centre, scale, weights) = _scorer(table.value), model
+            scorer = _scorer(table.value)
             found = np.array([scorer.features(t or "") for t in batch.column(place).to_pylist()])
-            score = 1 / (1 + np.exp(-(weights[0] + ((found - centre) / scale) @ weights[1:])))
+            score = 1 / (1 + np.exp(-(weights[0] + found @ weights[1:])))
             return batch.filter(pa.array(score < TOXIC_SCORE))
 
         return map_batches(docs, keep, docs.schema)
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logistic regression by Newton's method, with a small penalty. Without both kinds of rows, the ratio of the most toxic word decides."""
-    centre, scale = (x.mean(0), x.std(0) + 1e-6) if len(x) else (np.zeros(6), np.ones(6))
-    if len(set(y)) < 2:
-        return np.zeros(6), np.ones(6), np.array([-6.0, 1.0, 0, 0, 0, 0, 0])
-    z = np.column_stack([np.ones(len(x)), (x - centre) / scale])
-    weights, penalty = np.zeros(7), np.diag([1e-6, *[1.0] * 6])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
-        weights += np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + penalty, z.T @ (y - p) - penalty @ weights)
-    return centre, scale, weights
+def _calibrate(measured: DataFrame) -> np.ndarray:
+    """Intercept and weights of a logistic regression with a small penalty on `measured` (toxic, features).
+
+    Without both kinds of rows, the ratio of the most toxic word decides.
+    """
+    kinds = measured.groupBy("toxic").count().collect()
+    if len(kinds) < 2:
+        return np.array([-6.0, 1.0, 0, 0, 0, 0, 0])
+    rows = measured.select(F.col("toxic").cast("double").alias("label"), array_to_vector("features").alias("features"))
+    fitted = LogisticRegression(regParam=1 / sum(r["count"] for r in kinds), tol=1e-8).fit(rows)
+    return np.array([fitted.intercept, *fitted.coefficients])

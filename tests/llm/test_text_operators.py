@@ -163,11 +163,19 @@ def test_all_target_texts_are_counted(spark, monkeypatch):
 
 def test_toxicity_counts_all_but_the_calibration_rows(spark, monkeypatch):
     counted, count = [], toxicity.word_counts
-    monkeypatch.setattr(toxicity, "CALIBRATION_ROWS", 60)
     monkeypatch.setattr(toxicity, "word_counts", lambda texts: counted.append(texts.count()) or count(texts))
     rows = [(i, prose(10, i) + " blorgak" * (i % 4 == 0)) for i in range(600)]
     toxicity.ToxicityModel(table(spark, rows), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id bigint, toxic int"))
-    assert 500 <= counted[0] <= 580
+    assert counted[0] == 600
+
+
+def test_toxicity_calibrates_on_every_labelled_text(spark, monkeypatch):
+    seen, calibrate = [], toxicity._calibrate
+    monkeypatch.setattr(toxicity, "_calibrate", lambda measured: seen.append(measured.count()) or calibrate(measured))
+    # An invented insult.
+    rows = [(i, prose(10, i) + " blorgak" * (i % 4 == 0)) for i in range(300)]
+    toxicity.ToxicityModel(table(spark, rows), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id bigint, toxic int"))
+    assert seen == [300]
 
 
 def test_toxicity_on_unseen_documents(spark):
