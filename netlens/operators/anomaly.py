@@ -233,10 +233,11 @@ def quantile_outliers(scored: DataFrame, q: float = 0.95, accuracy: int = 10000,
     """Rows strictly above their group's q-quantile of distance.
 
     ``percentile_approx`` is a mergeable sketch, so the cut is one
-    partial-aggregated pass; all-equal distances keep nothing.
+    partial-aggregated pass; all-equal distances keep nothing.  The cuts, one
+    row per group, go to the rows: a large group is not gathered in one task.
     """
     cut = scored.groupBy(by).agg(F.percentile_approx("distance", q, accuracy).alias("_q"))
-    return scored.join(cut, by).where(F.col("distance") > F.col("_q")).drop("_q")
+    return scored.join(F.broadcast(cut), by).where(F.col("distance") > F.col("_q")).drop("_q")
 
 
 ANOMALY_COLUMNS = ["log_id", "hour_start", "pca_x", "pca_y", "cluster", "distance", "peer_ip",

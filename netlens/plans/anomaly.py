@@ -99,5 +99,10 @@ DEFAULT_CENTRES = [(5.0, 2.0), (10.0, 4.0), (20.0, 6.0)]
 
 
 def score_fixed_centres(points: DataFrame, centres=DEFAULT_CENTRES, q: float = 0.95) -> DataFrame:
-    """Score 2-D points (with hour and context) against fixed centres and report outliers."""
-    return anomalies_from_scored(A.fixed_centres(points, centres), q)
+    """Score 2-D points (with hour and context) against fixed centres and report outliers.
+
+    The scored points are written once: the cut and the report both read them,
+    and neither parses the logs again.
+    """
+    scored = A.fixed_centres(points, centres).select("log_id", "hour_start", "pca_x", "pca_y", "cluster", "distance", *CONTEXT)
+    return anomalies_from_scored(keep(scored, "scored-points"), q)

@@ -61,3 +61,24 @@ def test_quantile_cut_and_dedupe(spark):
     assert ("q", 201) in ded and sum(1 for p, _ in ded if p == "p") == 1
     same = df.withColumn("distance", F.lit(3.0))
     assert A.quantile_outliers(same).count() == 0
+
+
+def test_scored_points_are_not_parsed_or_gathered_again(spark):
+    from netlens.operators import logs as L
+    from netlens.plans.anomaly import score_fixed_centres
+
+    # Made-up logs of one hour; the last message is far longer than the others.
+    rows = [(i, "2026-02-02T10:00:00Z", '{"hostname":"r1","severity_num":2,"msg":"' + "m" * (500 if i == 99 else 50) + '"}') for i in range(100)]
+    logs = spark.createDataFrame(rows, "log_id long, doc_timestamp string, message string").selectExpr(
+        "*", "string(null) as host", "string(null) as value", "array('t') as tags")
+    points = L.fill_missing(L.parse_index_logs(logs)).withColumn("pca_x", F.col("message_length") / 10.0) \
+        .withColumn("pca_y", F.col("severity_score").cast("double"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = score_fixed_centres(points)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert [(r["log_id"], r["cluster"], r["distance"]) for r in out.collect()] == [(99, 2, (30.0**2 + 4.0**2) ** 0.5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan and "parseJson" not in plan
