@@ -30,6 +30,8 @@ ORDER = 5
 DISCOUNT = 0.75
 #: Entries of the table that scoring uses; n-grams share an entry by their CRC.
 ENTRIES = 1 << 22
+#: Entries that are put in order together.
+BLOCK = 1 << 16
 #: Scores from which on a text counts as toxic.
 TOXIC_SCORE = 0.7
 #: Words whose ratios a worker remembers before it starts afresh.
@@ -66,6 +68,7 @@ def log_ratios(counts: DataFrame, scratch: Scratch) -> DataFrame:
 
     The first ratio is learnt from all texts, the others from one half each. The
     entry of a context alone holds the ratio of a letter that neither kind has after it.
+    Each step is written, so that no query holds the plans of those before it.
     """
     padded = F.concat(F.lit("^" * (ORDER - 1)), "word", F.lit("$"))
     grams = counts.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substr(padded, i, F.lit(ORDER)))).alias("gram"), *COUNTS)
@@ -76,7 +79,7 @@ def log_ratios(counts: DataFrame, scratch: Scratch) -> DataFrame:
     # Shared model: an n-gram counts as often as different letters precede it.
     tables, now = [], grams.select("gram")
     for _ in range(ORDER - 1):
-        now = now.groupBy(F.expr("substr(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
+        now = scratch.keep(now.groupBy(F.expr("substr(gram, 2)").alias("gram")).agg(F.count("*").alias("n")))
         tables.append(now)
     shared = tables.pop().select("gram", ((F.col("n") + 1) / 1000.0).alias("lower"))
     total = shared.agg(F.sum("lower")).first()[0] or 1.0
@@ -85,10 +88,10 @@ def log_ratios(counts: DataFrame, scratch: Scratch) -> DataFrame:
         own = table.withColumn("context", context).withColumn("suffix", F.expr("substr(gram, 2)"))
         of = own.groupBy("context").agg(F.sum("n").alias("all"), F.count("*").alias("kinds"))
         joined = own.join(of, "context").join(shared.withColumnRenamed("gram", "suffix"), "suffix")
-        shared = joined.select("gram", ((F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("lower")) / F.col("all")).alias("lower"))
+        shared = scratch.keep(joined.select("gram", ((F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("lower")) / F.col("all")).alias("lower")))
 
     own = grams.withColumn("context", context).withColumn("suffix", F.expr("substr(gram, 2)"))
-    of = own.groupBy("context").agg(*(f(kind) for kind in ("toxic", "ordinary", *COUNTS) for f in (lambda k: F.sum(k).alias(f"{k}_all"), lambda k: F.sum((F.col(k) > 0).cast("int")).alias(f"{k}_kinds"))))
+    of = scratch.keep(own.groupBy("context").agg(*(f(kind) for kind in ("toxic", "ordinary", *COUNTS) for f in (lambda k: F.sum(k).alias(f"{k}_all"), lambda k: F.sum((F.col(k) > 0).cast("int")).alias(f"{k}_kinds")))))
     given = lambda kind: F.when(F.col(f"{kind}_all") > 0, DISCOUNT * F.col(f"{kind}_kinds") / F.col(f"{kind}_all")).otherwise(1.0)
     chance = lambda kind: F.when(F.col(f"{kind}_all") > 0, F.greatest(F.col(kind) - DISCOUNT, F.lit(0)) / F.col(f"{kind}_all")).otherwise(0.0) + given(kind) * F.col("lower")
     seen = own.join(of, "context").join(shared.withColumnRenamed("gram", "suffix"), "suffix")
@@ -99,6 +102,29 @@ def log_ratios(counts: DataFrame, scratch: Scratch) -> DataFrame:
     return ratios.union(unseen).groupBy("entry").agg(F.max(F.struct("weight", *(f"ratio{half}" for half in HALVES))).alias("x")).select("entry", *(F.col(f"x.ratio{half}").cast("float").alias(f"ratio{half}") for half in HALVES))
 
 
+def ratio_blocks(ratios: DataFrame) -> DataFrame:
+    """(block, ratio, ratio_0, ratio_1): the ratios of BLOCK entries in order, as 32-bit floats; an entry without a ratio has NaN."""
+    names = [f"ratio{half}" for half in HALVES]
+
+    def fill(rows: pa.Table) -> pa.Table:
+        entries, columns = rows["entry"].to_numpy(), []
+        for name in names:
+            block = np.full(BLOCK, np.nan, np.float32)
+            block[entries % BLOCK] = rows[name].to_numpy()
+            columns.append(pa.array([block.tobytes()], pa.binary()))
+        return pa.table([pa.array([int(entries[0]) // BLOCK], pa.int32()), *columns], ["block", *names])
+
+    return ratios.groupBy(F.expr(f"entry div {BLOCK}")).applyInArrow(fill, ", ".join(["block int", *(f"{name} binary" for name in names)]))
+
+
+def ratio_table(blocks: DataFrame, name: str) -> Broadcast:
+    """One column of `ratio_blocks` as one table of all ENTRIES."""
+    table = np.full((ENTRIES // BLOCK, BLOCK), np.nan, np.float32)
+    for at, values in zip(*blocks.select("block", name).toArrow().columns, strict=True):
+        table[at.as_py()] = np.frombuffer(values.as_buffer(), np.float32)
+    return blocks.sparkSession.sparkContext.broadcast(table.tobytes())
+
+
 class WordScorer:
     """Log-likelihood ratios of words, from the table of `log_ratios`."""
 
@@ -148,15 +174,14 @@ class ToxicityModel:
         scratch = Scratch(docs.sparkSession, "toxicity")
         texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").where(allowed)
         labelled = scratch.keep(join_by_id(texts, labels).withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")))
-        found = log_ratios(scratch.keep(word_counts(labelled)), scratch).toPandas()
-        tables = []
-        for half in HALVES:
-            table = np.full(ENTRIES, np.nan, np.float32)
-            table[found["entry"].to_numpy(np.int64)] = found[f"ratio{half}"].to_numpy(np.float32)
-            tables.append(docs.sparkSession.sparkContext.broadcast(table.tobytes()))
-        self.table, first, second = tables
+        blocks = scratch.keep(ratio_blocks(log_ratios(scratch.keep(word_counts(labelled)), scratch)))
+        first, second = ratio_table(blocks, "ratio_0"), ratio_table(blocks, "ratio_1")
         unseen = self.features(labelled.where("half = 0"), "toxic", second).union(self.features(labelled.where("half = 1"), "toxic", first))
-        self.weights = _calibrate(scratch.keep(unseen))
+        measured = scratch.keep(unseen)
+        first.destroy()
+        second.destroy()
+        self.weights = _calibrate(measured)
+        self.table = ratio_table(blocks, "ratio")
         scratch.drop(*scratch._alive)
 
     def features(self, docs: DataFrame, name: str, table: Broadcast | None = None) -> DataFrame:

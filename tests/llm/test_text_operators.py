@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from netlens.llm import byte_bpe, jobs, line_templates, mixing, near_duplicates, quality_rules, resampling, token_counts, toxicity
+from netlens.llm.batches import Scratch
 
 own = random.Random(3)
 VOCABULARY = [f"w{own.randrange(10**6):x}" for _ in range(3000)]
@@ -178,6 +180,19 @@ def test_toxicity_calibrates_on_every_labelled_text(spark, monkeypatch):
     assert seen == [300]
 
 
+def test_toxicity_ratios_come_from_one_small_query_in_blocks(spark):
+    scratch = Scratch(spark, "ratios")
+    # An invented insult.
+    rows = [(prose(10, i) + " blorgak" * (i % 4 == 0), int(i % 4 == 0), i // 4 % 2) for i in range(80)]
+    ratios = toxicity.log_ratios(toxicity.word_counts(spark.createDataFrame(rows, "text string, toxic int, half int")), scratch)
+    assert ratios._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 6
+    expected = {r["entry"]: (r["ratio"], r["ratio_0"], r["ratio_1"]) for r in ratios.collect()}
+    blocks = scratch.keep(toxicity.ratio_blocks(ratios))
+    tables = [np.frombuffer(toxicity.ratio_table(blocks, f"ratio{half}").value, np.float32) for half in toxicity.HALVES]
+    assert {len(t) for t in tables} == {toxicity.ENTRIES}
+    assert {i: tuple(float(t[i]) for t in tables) for i in np.flatnonzero(~np.isnan(tables[0])).tolist()} == expected
+
+
 def test_toxicity_on_unseen_documents(spark):
     # Invented insults with invented endings.
     rows = [(i, prose(40, i) + (f" blorg{'aeiou'[i % 5]}k vretch{'aeiou'[i % 3]}n " if i % 4 == 0 else " ") + prose(40, 900 + i)) for i in range(900)]
