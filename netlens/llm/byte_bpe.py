@@ -1,24 +1,29 @@
 """Byte-level byte-pair encoding of whole texts, and its exact inverse.
 
 The vocabulary is a rank file: one base64 token and its rank a line. The
-tokenizers library works on characters, so each of the 256 byte values gets a
-printable character of its own; decoding reverses that table on bytes, which
-joins characters whose bytes lie in different tokens.
+tiktoken library encodes by it. Where a token's place in the text is wanted,
+the tokenizers library does. That one works on characters, so each of the 256
+byte values gets a printable character of its own. Decoding joins the bytes of
+the tokens, as a character's bytes may lie in several.
 """
 
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from netlens.llm.batches import map_batches
-from netlens.llm.pieces import pieces
+from netlens.llm.pieces import PIECE, pieces
+
+#: How byte-level vocabularies split a text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def byte_characters() -> list[str]:
@@ -29,24 +34,37 @@ def byte_characters() -> list[str]:
 
 
 class ByteBpe:
-    """Encodes text to ranks and back. The split pattern is the one built into the byte-level splitter."""
+    """Encodes text to ranks and back."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self.token_bytes = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            self.token_bytes[rank] = token
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The same vocabulary for the tokenizers library, whose byte-level splitter has the same pattern built in."""
+        ranks = self.ranks
         characters = byte_characters()
         text = {token: "".join(characters[b] for b in token) for token in ranks}
         # Any two neighbours whose bytes together are a token may merge, the lowest rank first.
         merges = [(text[token[:i]], text[token[i:]]) for token in sorted(ranks, key=ranks.__getitem__) for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        self.tokenizer = Tokenizer(models.BPE({text[token]: rank for token, rank in ranks.items()}, merges, cache_capacity=20_000))
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        self.token_bytes = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            self.token_bytes[rank] = token
+        tokenizer = Tokenizer(models.BPE({text[token]: rank for token, rank in ranks.items()}, merges, cache_capacity=20_000))
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+        return tokenizer
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        # One part at a time: an encoding takes many times the memory of its ids.
-        return [np.concatenate([np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4") for part in pieces(text)]) for text in texts]
+        # One part at a time: a list of ids takes many times the memory of their array.
+        return [np.concatenate([np.array(self._part_ids(part), "<u4") for part in pieces(text)]) for text in texts]
+
+    def _part_ids(self, part: str) -> list[int]:
+        # A part can only be this long without a place to cut it. If that is white space, tiktoken's splitter runs out of stack.
+        if len(part) > 2 * PIECE:
+            return self.tokenizer.encode(part, add_special_tokens=False).ids
+        return self.encoding.encode_ordinary(part)
 
     def encode_with_offsets(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of each text, and the characters (start, end) that each covers; parts of one character share its place."""

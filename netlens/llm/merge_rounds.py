@@ -21,14 +21,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from netlens.llm.batches import map_batches
-from netlens.llm.byte_bpe import byte_characters
+from netlens.llm.byte_bpe import WORD_PATTERN, byte_characters
 from netlens.llm.pieces import pieces
 
 #: Characters of the words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1 << 24
 
-# How byte-level vocabularies split a text into words.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORD = regex.compile(WORD_PATTERN)
 _NONE = np.iinfo(np.int32).max
 
 

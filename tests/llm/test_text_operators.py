@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,26 @@ def test_byte_bpe_round_trip_and_digests(spark, tokenizers):
     assert offsets["starts"][0] == 0 and offsets["ends"][-1] == len("A b\nc d")
 
 
+def test_byte_bpe_takes_a_fraction_of_the_time_of_encodings_with_places(tokenizers):
+    with open(f"{tokenizers}/byte_bpe_50k.tiktoken", "rb") as file:
+        codec = byte_bpe.codec(file.read())
+    texts, seconds = [prose(2000, i) for i in range(60)], []
+    codec.encode_with_offsets(texts[:1])
+    for encode in (codec.encode, codec.encode_with_offsets):
+        began = time.process_time()
+        encode(texts)
+        seconds.append(time.process_time() - began)
+    assert seconds[0] < 0.6 * seconds[1]
+
+
+def test_byte_bpe_of_very_long_words_and_gaps(tokenizers):
+    with open(f"{tokenizers}/byte_bpe_50k.tiktoken", "rb") as file:
+        codec = byte_bpe.codec(file.read())
+    for text in ("a" + " " * 1_200_000 + "b", "\t" * 1_200_000, "x" * 300_000 + " y"):
+        ids, = codec.encode([text])
+        assert ids.tolist() == codec.tokenizer.encode(text, add_special_tokens=False).ids and codec.decode(ids) == text.encode()
+
+
 def shingles(text):
     words = [w.translate({i: i + 32 for i in range(65, 91)}) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
