@@ -17,8 +17,6 @@ from heapq import nlargest
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +101,7 @@ def log_ratios(counts: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def ratio_blocks(ratios: DataFrame) -> DataFrame:
-    """(block, ratio, ratio_0, ratio_1): the ratios of BLOCK entries in order, as 32-bit floats; an entry without a ratio has NaN."""
+    """(block, ratio, ratio_0, ratio_1): the ratios of BLOCK entries in order, as compressed 32-bit floats; an entry without a ratio has NaN."""
     names = [f"ratio{half}" for half in HALVES]
 
     def fill(rows: pa.Table) -> pa.Table:
@@ -111,18 +109,38 @@ def ratio_blocks(ratios: DataFrame) -> DataFrame:
         for name in names:
             block = np.full(BLOCK, np.nan, np.float32)
             block[entries % BLOCK] = rows[name].to_numpy()
-            columns.append(pa.array([block.tobytes()], pa.binary()))
+            columns.append(pa.array([zlib.compress(block.tobytes(), 1)], pa.binary()))
         return pa.table([pa.array([int(entries[0]) // BLOCK], pa.int32()), *columns], ["block", *names])
 
     return ratios.groupBy(F.expr(f"entry div {BLOCK}")).applyInArrow(fill, ", ".join(["block int", *(f"{name} binary" for name in names)]))
 
 
-def ratio_table(blocks: DataFrame, name: str) -> Broadcast:
-    """One column of `ratio_blocks` as one table of all ENTRIES."""
+def unpacked(blocks: tuple[tuple[int, bytes], ...]) -> np.ndarray:
+    """The ratios of all ENTRIES from compressed blocks."""
     table = np.full((ENTRIES // BLOCK, BLOCK), np.nan, np.float32)
-    for at, values in zip(*blocks.select("block", name).toArrow().columns, strict=True):
-        table[at.as_py()] = np.frombuffer(values.as_buffer(), np.float32)
-    return blocks.sparkSession.sparkContext.broadcast(table.tobytes())
+    for at, block in blocks:
+        table[at] = np.frombuffer(zlib.decompress(block), np.float32)
+    return table.ravel()
+
+
+class RatioTable:
+    """A ratio for each of all ENTRIES. It stays compressed until a worker looks at it: most entries have none."""
+
+    def __init__(self, blocks: Broadcast):
+        self.blocks = blocks
+
+    @property
+    def value(self) -> np.ndarray:
+        return unpacked(self.blocks.value)
+
+    def scorer(self) -> WordScorer:
+        return _scorer(self.blocks.value)
+
+
+def ratio_table(blocks: DataFrame, name: str) -> RatioTable:
+    """One column of `ratio_blocks` as one table."""
+    found = tuple((at, bytes(block)) for at, block in blocks.select("block", name).collect())
+    return RatioTable(blocks.sparkSession.sparkContext.broadcast(found))
 
 
 class WordScorer:
@@ -155,8 +173,8 @@ class WordScorer:
 
 
 @lru_cache(maxsize=2)
-def _scorer(table: bytes) -> WordScorer:
-    return WordScorer(np.frombuffer(table, np.float32))
+def _scorer(blocks: tuple[tuple[int, bytes], ...]) -> WordScorer:
+    return WordScorer(unpacked(blocks))
 
 
 class ToxicityModel:
@@ -178,18 +196,18 @@ class ToxicityModel:
         first, second = ratio_table(blocks, "ratio_0"), ratio_table(blocks, "ratio_1")
         unseen = self.features(labelled.where("half = 0"), "toxic", second).union(self.features(labelled.where("half = 1"), "toxic", first))
         measured = scratch.keep(unseen)
-        first.destroy()
-        second.destroy()
+        first.blocks.destroy()
+        second.blocks.destroy()
         self.weights = _calibrate(measured)
         self.table = ratio_table(blocks, "ratio")
         scratch.drop(*scratch._alive)
 
-    def features(self, docs: DataFrame, name: str, table: Broadcast | None = None) -> DataFrame:
+    def features(self, docs: DataFrame, name: str, table: RatioTable | None = None) -> DataFrame:
         """(`name`, features array<double>) of each text, by the model's table or another one."""
         table = table or self.table
 
         def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-            scorer = _scorer(table.value)
+            scorer = table.scorer()
             return pa.record_batch([batch.column(0), pa.array([scorer.features(t or "") for t in batch.column(1).to_pylist()], pa.list_(pa.float64()))], [name, "features"])
 
         return map_batches(docs.select(name, "text"), measure, f"{name} {docs.schema[name].dataType.simpleString()}, features array<double>")
@@ -205,7 +223,7 @@ class ToxicityModel:
         place = docs.columns.index("text")
 
         def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
-            scorer = _scorer(table.value)
+            scorer = table.scorer()
             found = np.array([scorer.features(t or "") for t in batch.column(place).to_pylist()])
             score = 1 / (1 + np.exp(-(weights[0] + found @ weights[1:])))
             return batch.filter(pa.array(score < TOXIC_SCORE))
@@ -216,11 +234,41 @@ class ToxicityModel:
 def _calibrate(measured: DataFrame) -> np.ndarray:
     """Intercept and weights of a logistic regression with a small penalty on `measured` (toxic, features).
 
-    Without both kinds of rows, the ratio of the most toxic word decides.
+    Newton's method: each step needs only sums over the rows, so it is one
+    small query. Without both kinds of rows, the ratio of the most toxic word
+    decides.
     """
-    kinds = measured.groupBy("toxic").count().collect()
-    if len(kinds) < 2:
+    if measured.select("toxic").distinct().count() < 2:
         return np.array([-6.0, 1.0, 0, 0, 0, 0, 0])
-    rows = measured.select(F.col("toxic").cast("double").alias("label"), array_to_vector("features").alias("features"))
-    fitted = LogisticRegression(regParam=1 / sum(r["count"] for r in kinds), tol=1e-8).fit(rows)
-    return np.array([fitted.intercept, *fitted.coefficients])
+    moments = measured.select(*(f(F.col("features")[i]) for f in (F.mean, F.stddev) for i in range(6))).first()
+    mean, spread = np.array(moments[:6]), np.array(moments[6:])
+    spread[spread == 0] = 1
+    penalty = np.array([0.0, *[1.0] * 6])
+
+    def sums(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss with its first and second derivatives."""
+
+        def add(batch: pa.RecordBatch) -> pa.RecordBatch:
+            toxic = batch.column(0).to_numpy(zero_copy_only=False)
+            rows = np.column_stack([np.ones(len(toxic)), (batch.column(1).flatten().to_numpy().reshape(-1, 6) - mean) / spread])
+            margin = rows @ weights
+            chance = (1 + np.tanh(margin / 2)) / 2
+            values = [(np.logaddexp(0, margin) - toxic * margin).sum(), *(chance - toxic) @ rows, *((rows.T * (chance * (1 - chance))) @ rows).ravel()]
+            return pa.record_batch([pa.array(range(len(values)), pa.int32()), pa.array(values, pa.float64())], ["place", "value"])
+
+        parts = map_batches(measured.select("toxic", "features"), add, "place int, value double")
+        found = np.array([r[1] for r in sorted(parts.groupBy("place").agg(F.sum("value")).collect())])
+        return found[0] + penalty @ weights**2 / 2, found[1:8] + penalty * weights, found[8:].reshape(7, 7) + np.diag(penalty)
+
+    best, least, weights = np.zeros(7), np.inf, np.zeros(7)
+    while True:
+        loss, slope, curvature = sums(weights)
+        if loss > least * (1 + 1e-9):
+            # The step was too long.
+            weights = (weights + best) / 2
+            continue
+        step = np.linalg.solve(curvature, slope)
+        best, least, weights = weights, loss, weights - step
+        if np.abs(step).max() < 1e-7:
+            break
+    return np.array([weights[0] - (weights[1:] * mean / spread).sum(), *(weights[1:] / spread)])

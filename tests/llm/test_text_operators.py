@@ -9,6 +9,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from tokenizers import Tokenizer
 
 from netlens.llm import byte_bpe, jobs, line_templates, mixing, near_duplicates, quality_rules, resampling, token_counts, toxicity
@@ -214,6 +216,24 @@ def test_toxicity_ratios_come_from_one_small_query_in_blocks(spark):
     assert {i: tuple(float(t[i]) for t in tables) for i in np.flatnonzero(~np.isnan(tables[0])).tolist()} == expected
 
 
+def test_toxicity_tables_are_small_until_a_worker_reads_them(spark):
+    ratios = spark.range(0, toxicity.ENTRIES, 5_000).selectExpr("id as entry", *(f"cast(id % 7 as float) as ratio{half}" for half in toxicity.HALVES))
+    blocks = Scratch(spark, "ratios").keep(toxicity.ratio_blocks(ratios))
+    assert sum(len(r["ratio"]) for r in blocks.collect()) < 200_000
+    table = np.frombuffer(toxicity.ratio_table(blocks, "ratio").value, np.float32)
+    assert np.flatnonzero(~np.isnan(table)).tolist() == list(range(0, toxicity.ENTRIES, 5_000)) and table[10_000] == 10_000 % 7
+
+
+def test_toxicity_calibration_is_a_logistic_regression(spark):
+    draw = random.Random(5)
+    rows = [(int(draw.random() < 0.3), [draw.gauss(0, 3), draw.gauss(5, 1), 2.0, draw.random(), draw.gauss(0, 9), 0.0]) for _ in range(500)]
+    # Nearly all rows are told apart by the first value.
+    rows = [(toxic, [x[0] + 20 * toxic, *x[1:]]) for toxic, x in rows]
+    measured = spark.createDataFrame(rows, "toxic int, features array<double>")
+    fitted = LogisticRegression(regParam=1 / 500, tol=1e-12, maxIter=1000).fit(measured.select(measured["toxic"].cast("double").alias("label"), array_to_vector("features").alias("features")))
+    assert toxicity._calibrate(measured) == pytest.approx([fitted.intercept, *fitted.coefficients], rel=1e-3, abs=1e-4)
+
+
 def test_toxicity_on_unseen_documents(spark):
     # Invented insults with invented endings.
     rows = [(i, prose(40, i) + (f" blorg{'aeiou'[i % 5]}k vretch{'aeiou'[i % 3]}n " if i % 4 == 0 else " ") + prose(40, 900 + i)) for i in range(900)]
